@@ -6,19 +6,25 @@ DataFrame; nothing is computed until the caller writes or collects it (a few job
 that publish tables write them first and return a summary read back from them).
 
 The drawdown and control totals cover one bank, taken from the Spark setting
-``spark.tieout.bank`` (default :data:`DRAWDOWN_BANK`).
+``spark.tieout.bank`` (default :data:`DRAWDOWN_BANK`). Jobs that publish tables write
+under ``spark.tieout.publish.root``, or a fresh folder in the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.plans import analytics as an
+from tieout.plans import publish
 from tieout.plans.reconcile import Reconciliation
+from tieout.session import scratch_path
+from tieout.sources import controls
 from tieout.sources.tables import FeedTables, current_ledger_feed, current_network_feed
 
 # The bank whose drawdown the daily report covers unless spark.tieout.bank says otherwise.
 DRAWDOWN_BANK = "Elmsbury Trust"
 BANK_CONF = "spark.tieout.bank"
+PUBLISH_CONF = "spark.tieout.publish.root"
 
 
 def configured_bank(spark: SparkSession) -> str:
@@ -115,3 +121,176 @@ def drawdown_all_banks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def control_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconciliation(spark, tables_dir).control_totals()
+
+
+# ---- file controls -----------------------------------------------------------------
+
+def file_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = FeedTables.from_folder(spark, tables_dir)
+    return controls.feed_file_controls(t.feed_files, t.network, t.ledger)
+
+
+def file_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = FeedTables.from_folder(spark, tables_dir)
+    return controls.daily_file_readiness(t.feed_files, t.network, t.ledger)
+
+
+# ---- publishing ----------------------------------------------------------------------
+
+def publish_root(spark: SparkSession) -> str:
+    """Where jobs publish: ``spark.tieout.publish.root``, else a fresh folder for this run."""
+    return spark.conf.get(PUBLISH_CONF, None) or scratch_path(spark, "published")
+
+
+def reconcile_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every report for every business date and return the per-date summary.
+
+    Dates whose files declare more rows than landed are reconciled too; use
+    :func:`tieout.plans.publish.reconcile_business_dates` with explicit dates to have the
+    run refuse dates whose input is not ready.
+    """
+    return publish.reconcile_business_dates(reconciliation(spark, tables_dir), publish_root(spark),
+                                            check_ready=False)
+
+
+def rerun_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return publish.rerun_business_dates(reconciliation(spark, tables_dir), publish_root(spark),
+                                        check_ready=False)
+
+
+def weekly_reconciliation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.weekly_summary(reconcile_all_dates(spark, tables_dir))
+
+
+# ---- drawdown views ------------------------------------------------------------------
+
+def drawdown_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.drawdown_rollup(reconciliation(spark, tables_dir))
+
+
+def cumulative_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.cumulative_drawdown(reconciliation(spark, tables_dir))
+
+
+def drawdown_day_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.drawdown_day_change(reconciliation(spark, tables_dir))
+
+
+def control_check_by_program(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.control_check_by_program(reconciliation(spark, tables_dir))
+
+
+# ---- profiles and rankings -----------------------------------------------------------
+
+def exception_rates_by_program(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.exception_rates_by_program(reconciliation(spark, tables_dir))
+
+
+def merchant_break_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.merchant_break_ranking(reconciliation(spark, tables_dir))
+
+
+def fee_difference_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.fee_difference_profile(reconciliation(spark, tables_dir))
+
+
+def cross_day_timing_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.cross_day_timing_breaks(reconciliation(spark, tables_dir))
+
+
+def largest_exceptions_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.largest_exceptions_per_day(reconciliation(spark, tables_dir))
+
+
+def key_imbalance_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.key_imbalance_preview(reconciliation(spark, tables_dir))
+
+
+def hourly_exception_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.hourly_exception_profile(reconciliation(spark, tables_dir))
+
+
+def repeat_exception_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.repeat_exception_cards(reconciliation(spark, tables_dir))
+
+
+def reversal_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    r = Reconciliation(FeedTables.from_folder(spark, tables_dir), bank=configured_bank(spark),
+                       ledger_extra=("reversal",))
+    return an.reversal_groups(r)
+
+
+def split_posting_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.split_posting_groups(reconciliation(spark, tables_dir))
+
+
+def clock_skew_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.clock_skew_profile(reconciliation(spark, tables_dir))
+
+
+# ---- feed audits -----------------------------------------------------------------------
+
+def settlement_date_parsing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.settlement_date_parsing(reconciliation(spark, tables_dir))
+
+
+def amount_text_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.amount_text_audit(reconciliation(spark, tables_dir))
+
+
+def program_alias_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.program_alias_effects(reconciliation(spark, tables_dir))
+
+
+def drawdown_scope_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.drawdown_scope_check(reconciliation(spark, tables_dir))
+
+
+def unknown_bin_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.unknown_bin_rows(reconciliation(spark, tables_dir))
+
+
+def ledger_posting_id_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.ledger_posting_id_repeats(reconciliation(spark, tables_dir))
+
+
+def settlement_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.settlement_lag_profile(reconciliation(spark, tables_dir))
+
+
+def late_transaction_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.late_transaction_profile(reconciliation(spark, tables_dir))
+
+
+def interchange_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.interchange_totals(reconciliation(spark, tables_dir))
+
+
+def fee_revenue_by_program(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.fee_revenue_by_program(reconciliation(spark, tables_dir))
+
+
+def batch_reposting_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.batch_reposting_summary(reconciliation(spark, tables_dir))
+
+
+def foreign_currency_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.foreign_currency_volume(reconciliation(spark, tables_dir))
+
+
+def bank_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.bank_daily_volume(reconciliation(spark, tables_dir))
+
+
+# ---- approximate statistics ---------------------------------------------------------
+
+def approx_distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.approx_distinct_cards(reconciliation(spark, tables_dir))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.approx_amount_quantiles(reconciliation(spark, tables_dir))
+
+
+def merchant_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.merchant_heavy_hitters(reconciliation(spark, tables_dir))

@@ -37,7 +37,7 @@ REJECT_OUT = [
 ]
 
 
-def _network_typed(current: DataFrame, matching_aliases: Sequence[tuple[str, str, str]]) -> DataFrame:
+def network_typed(current: DataFrame, matching_aliases: Sequence[tuple[str, str, str]]) -> DataFrame:
     amount = parse_money("amount")
     fee = parse_money("fee")
     value = amount + F.coalesce(fee, F.lit(0))
@@ -66,7 +66,7 @@ def _network_typed(current: DataFrame, matching_aliases: Sequence[tuple[str, str
 
 def network_outcomes(current: DataFrame, matching_aliases: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Every current network row with its normalisation outcome."""
-    return _network_typed(current, matching_aliases).select(
+    return network_typed(current, matching_aliases).select(
         "business_date", "file_name", "line_no", F.col("_outcome").alias("outcome"))
 
 
@@ -78,7 +78,7 @@ def normalize_network(current: DataFrame, matching_aliases: Sequence[tuple[str,
     negative for a credit, rounded half-even to cents. ``extra`` names source columns
     to carry along unchanged.
     """
-    t = _network_typed(current, matching_aliases).filter(F.col("_outcome") == "kept")
+    t = network_typed(current, matching_aliases).filter(F.col("_outcome") == "kept")
     return t.select(
         "file_name", "line_no", "business_date", "bin",
         F.col("_program").alias("program"),
@@ -94,7 +94,7 @@ def normalize_network(current: DataFrame, matching_aliases: Sequence[tuple[str,
     )
 
 
-def _ledger_typed(current: DataFrame) -> DataFrame:
+def ledger_typed(current: DataFrame) -> DataFrame:
     total = parse_money("total")
     purchases = parse_money("purchases")
     refunds = parse_money("refunds")
@@ -120,7 +120,7 @@ def _ledger_typed(current: DataFrame) -> DataFrame:
 
 def ledger_outcomes(current: DataFrame) -> DataFrame:
     """Every current ledger row with its normalisation outcome."""
-    return _ledger_typed(current).select(
+    return ledger_typed(current).select(
         "business_date", "file_name", "line_no", F.col("_outcome").alias("outcome"))
 
 
@@ -131,7 +131,7 @@ def normalize_ledger(current: DataFrame, extra: Sequence[str] = ()) -> DataFrame
     ``amount`` is abs(purchases + refunds); the trace number keeps its last six
     characters and the time its last eight. No bank filter and no alias apply.
     """
-    t = _ledger_typed(current).filter(F.col("_outcome") == "kept")
+    t = ledger_typed(current).filter(F.col("_outcome") == "kept")
     return t.select(
         "file_name", "line_no", "business_date", "bank", "program", "last_four",
         suffix("stan", 6).alias("stan"),
@@ -162,10 +162,10 @@ REJECT_REASONS = ("bad_amount", "unknown_impact", "null_key")
 def rejected_rows(network_current: DataFrame, ledger_current: DataFrame,
                   matching_aliases: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Current rows that normalisation cannot use, with the first reason that applies."""
-    net = (_network_typed(network_current, matching_aliases)
+    net = (network_typed(network_current, matching_aliases)
            .filter(F.col("_outcome").isin(*REJECT_REASONS))
            .select(*_reject_cols("network", F.col("_program"), F.col("stan"), "locDateTime", "lastFour")))
-    led = (_ledger_typed(ledger_current)
+    led = (ledger_typed(ledger_current)
            .filter(F.col("_outcome").isin(*REJECT_REASONS))
            .select(*_reject_cols("ledger", F.col("program"), suffix("stan", 6),
                                  "localtransactiondate", "last_four")))

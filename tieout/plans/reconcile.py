@@ -2,9 +2,10 @@
 
 :class:`Reconciliation` builds every intermediate table once, lazily, and hands out
 the reports. Nothing runs until an output is written or collected. When several
-reports are produced from one run, :meth:`Reconciliation.materialized` cuts the
-lineage after pairing, so the cascade is computed once and the reports read the
-checkpointed pairs.
+reports are produced the intermediate results are shared: the lineage is cut (by a
+reliable checkpoint) after the exact pass, before pairing, after pairing and after
+the merchant re-match. Only the exact pass touches the full volume; every later cut
+holds the residue, the few percent of rows that did not agree.
 
 Flow (each step's key includes ``business_date``, so one job covers many days and
 gives the same per-day results as one job per day)::
@@ -44,13 +45,14 @@ class Reconciliation:
 
     def __init__(self, tables: FeedTables, bank: str | None = None,
                  dates: Sequence[date] | None = None,
-                 network_current: DataFrame | None = None, ledger_current: DataFrame | None = None):
+                 network_current: DataFrame | None = None, ledger_current: DataFrame | None = None,
+                 ledger_extra: Sequence[str] = ()):
         self.tables = tables
         self.bank = bank
         self.dates = list(dates) if dates is not None else None
         self._network_current = network_current
         self._ledger_current = ledger_current
-        self._pairs_override: DataFrame | None = None
+        self.ledger_extra = tuple(ledger_extra)
 
     # ---- configuration -------------------------------------------------------------
     @cached_property
@@ -85,7 +87,7 @@ class Reconciliation:
 
     @cached_property
     def ledger_rows(self) -> DataFrame:
-        return nz.normalize_ledger(self.ledger_current)
+        return nz.normalize_ledger(self.ledger_current, extra=self.ledger_extra)
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -121,25 +123,28 @@ class Reconciliation:
 
     @cached_property
     def ledger_after_reversals(self) -> DataFrame:
-        return m.eliminate_reversals(self.relaxed[1])
+        return self._pairing_inputs[1]
+
+    @cached_property
+    def _pairing_inputs(self) -> tuple[DataFrame, DataFrame]:
+        """Network survivors of the relaxed pass and ledger rows left after reversals.
+
+        Checkpointed together: the pair-level joins read each side three times, and
+        this keeps their plans (and any recomputation after a failure) short.
+        """
+        n, led = self.relaxed
+        return materialize_sides(n, m.eliminate_reversals(led))
 
     @cached_property
     def pairs(self) -> DataFrame:
         """Classified pairs, network columns ``n_*`` and ledger columns ``l_*``."""
-        if self._pairs_override is not None:
-            return self._pairs_override
-        raw = m.outer_pairs(self.relaxed[0], self.ledger_after_reversals, m.PAIRING_KEY)
-        return m.classify_pairs(raw)
-
-    def materialized(self) -> Reconciliation:
-        """Checkpoint the classified pairs so every report reuses one computation."""
-        self._pairs_override = materialize(self.pairs)
-        self.__dict__.pop("breaks", None)
-        return self
+        n, led = self._pairing_inputs
+        return materialize(m.classify_pairs(m.outer_pairs(n, led, m.PAIRING_KEY)))
 
     @cached_property
     def breaks(self) -> DataFrame:
-        return m.merchant_breaks(self.pairs.filter(F.col("status") == "totals_equal"))
+        """Merchant re-match breaks of the equal-total pairs (checkpointed, like the pairs)."""
+        return materialize(m.merchant_breaks(self.pairs.filter(F.col("status") == "totals_equal")))
 
     # ---- reports -------------------------------------------------------------------
     def match_exact_rows(self) -> DataFrame:
