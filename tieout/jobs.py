@@ -13,6 +13,7 @@ under ``spark.tieout.publish.root``, or a fresh folder in the shared checkpoint
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tieout.plans import analytics as an
 from tieout.plans import publish
@@ -20,6 +21,8 @@ from tieout.plans.reconcile import Reconciliation
 from tieout.session import scratch_path
 from tieout.sources import controls
 from tieout.sources.tables import FeedTables, current_ledger_feed, current_network_feed
+from tieout.streaming import landed
+from tieout.streaming.landed import landed_stream
 
 # The bank whose drawdown the daily report covers unless spark.tieout.bank says otherwise.
 DRAWDOWN_BANK = "Elmsbury Trust"
@@ -294,3 +297,40 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merchant_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.merchant_heavy_hitters(reconciliation(spark, tables_dir))
+
+
+# ---- streaming -------------------------------------------------------------------------
+
+def _streaming(spark: SparkSession, tables_dir: str, reports=None):
+    tables = FeedTables.from_folder(spark, tables_dir)
+    bank = configured_bank(spark)
+
+    def make(state: str, published: str) -> landed.StreamingReconciliation:
+        return landed.StreamingReconciliation(spark, tables, bank, state, published, reports)
+
+    return landed.run_landed(spark, tables_dir, make, scratch_path(spark, "stream"))
+
+
+def stream_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reconcile the feeds as a stream of landed loads; return the published summary."""
+    return _streaming(spark, tables_dir).summary()
+
+
+def stream_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep the drawdown published as loads land; return it."""
+    return _streaming(spark, tables_dir, ["drawdown"]).published("drawdown")
+
+
+def stream_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows per date, side and reason, kept current as loads land."""
+    rej = _streaming(spark, tables_dir, ["rejects"]).published("rejects")
+    return rej.groupBy("business_date", "side", "reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def stream_file_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads per date and feed from the stream of announced files, with late loads and re-sends."""
+    scratch = scratch_path(spark, "arrivals")
+    monitor = landed.ArrivalMonitor(spark, f"{scratch}/state", f"{scratch}/published")
+    stream = landed_stream(spark, f"{tables_dir.rstrip('/')}/feed_files.parquet", landed.LOAD_SCHEMA)
+    monitor.run(stream, f"{scratch}/checkpoint")
+    return monitor.published()

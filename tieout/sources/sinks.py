@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,8 +45,14 @@ def publish_dates(df: DataFrame, root: str, name: str, dates: Iterable[date]) ->
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
-    """Read a published table with its known schema (so an empty table reads as empty)."""
-    return spark.read.schema(schema).parquet(table_path(root, name))
+    """Read a published table with its known schema; a table not yet written reads as empty."""
+    try:
+        df = spark.read.schema(schema).parquet(table_path(root, name))
+        return df.select(*[F.col(f"`{c}`") for c in schema.fieldNames()])
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def export_csv_per_date(df: DataFrame, path: str, order: str = "program") -> None:
