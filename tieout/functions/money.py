@@ -30,14 +30,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space removed around texts: space, tab, line feed, vertical tab, form feed, return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (tabs and newlines included)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_money_text(c: Column | str) -> Column:
-    """Strip white space and drop thousands separators between digits."""
-    return F.regexp_replace(strip_ws(c), r"(?<=[0-9]),(?=[0-9])", "")
+    """Strip white space and drop thousands separators between digits.
+
+    The separator rule needs a regular expression; it only runs on texts that hold a
+    comma, so the common case costs a trim.
+    """
+    t = strip_ws(c)
+    return F.when(t.contains(","), F.regexp_replace(t, r"(?<=[0-9]),(?=[0-9])", "")).otherwise(t)
 
 
 def parse_money(c: Column | str, pattern: str = READABLE_MONEY, to: str = MONEY) -> Column:

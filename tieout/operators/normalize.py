@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.money import CENTS, MONEY, money_unreadable, parse_money, readable_zero, round_cents
+from tieout.functions.money import CENTS, MONEY, parse_money, readable_zero, round_cents
 from tieout.functions.text import apply_aliases, suffix
 
 NETWORK_OUT = [
@@ -38,13 +38,22 @@ REJECT_OUT = [
 
 
 def network_typed(current: DataFrame, matching_aliases: Sequence[tuple[str, str, str]]) -> DataFrame:
-    amount = parse_money("amount")
-    fee = parse_money("fee")
+    """Current network rows with parsed money, aliased program, signed total and outcome.
+
+    Money texts are parsed once, in their own projection; everything else is derived
+    from the parsed columns, so each regular expression runs once per row.
+    """
+    parsed = current.withColumns({
+        "_amount": parse_money("amount"),
+        "_fee": parse_money("fee"),
+        "_program": apply_aliases(F.col("program"), matching_aliases),
+    })
+    amount, fee = F.col("_amount"), F.col("_fee")
     value = amount + F.coalesce(fee, F.lit(0))
     impact = F.col("impact")
     signed = (F.when(impact == "Debit", value).when(impact == "Credit", -value))
     reject = (
-        F.when(F.col("amount").isNull() | amount.isNull() | money_unreadable("fee"), F.lit("bad_amount"))
+        F.when(amount.isNull() | (F.col("fee").isNotNull() & fee.isNull()), F.lit("bad_amount"))
         .when(~impact.isin("Debit", "Credit"), F.lit("unknown_impact"))
         .when(F.col("program").isNull() | F.col("stan").isNull() | F.col("locDateTime").isNull(),
               F.lit("null_key"))
@@ -55,13 +64,7 @@ def network_typed(current: DataFrame, matching_aliases: Sequence[tuple[str, str,
         .when(value == 0, F.lit("zero_total"))
         .otherwise(F.lit("kept"))
     )
-    return current.withColumns({
-        "_program": apply_aliases(F.col("program"), matching_aliases),
-        "_amount": amount,
-        "_fee": fee,
-        "_signed": round_cents(signed),
-        "_outcome": outcome,
-    })
+    return parsed.withColumns({"_signed": round_cents(signed), "_outcome": outcome})
 
 
 def network_outcomes(current: DataFrame, matching_aliases: Sequence[tuple[str, str, str]]) -> DataFrame:
@@ -95,24 +98,32 @@ def normalize_network(current: DataFrame, matching_aliases: Sequence[tuple[str,
 
 
 def ledger_typed(current: DataFrame) -> DataFrame:
-    total = parse_money("total")
-    purchases = parse_money("purchases")
-    refunds = parse_money("refunds")
+    """Current ledger rows with parsed money, signed total and outcome (money parsed once)."""
+    parsed = current.withColumns({
+        "_total": parse_money("total"),
+        "_purchases": parse_money("purchases"),
+        "_refunds": parse_money("refunds"),
+        "_batch_zero": readable_zero("batchnumber"),
+    })
+    total = F.col("_total")
+
+    def unreadable(raw: str, value: str) -> F.Column:
+        return F.col(raw).isNotNull() & F.col(value).isNull()
+
     reject = (
-        F.when(money_unreadable("total") | money_unreadable("purchases") | money_unreadable("refunds"),
-               F.lit("bad_amount"))
+        F.when(unreadable("total", "_total") | unreadable("purchases", "_purchases")
+               | unreadable("refunds", "_refunds"), F.lit("bad_amount"))
         .when(F.col("program").isNull() | F.col("stan").isNull()
               | F.col("localtransactiondate").isNull(), F.lit("null_key"))
     )
     outcome = (
         F.when(F.col("total").isNull() | (total == 0), F.lit("null_or_zero_total"))
-        .when(F.col("batchnumber").isNotNull() & ~readable_zero("batchnumber"), F.lit("batched"))
+        .when(F.col("batchnumber").isNotNull() & ~F.col("_batch_zero"), F.lit("batched"))
         .when(reject.isNotNull(), reject)
         .otherwise(F.lit("kept"))
     )
-    return current.withColumns({
-        "_total": total,
-        "_amount": F.abs(purchases + refunds).cast(MONEY),
+    return parsed.withColumns({
+        "_amount": F.abs(F.col("_purchases") + F.col("_refunds")).cast(MONEY),
         "_signed": round_cents(-total),
         "_outcome": outcome,
     })

@@ -36,6 +36,13 @@ from tieout.session import materialize, materialize_sides
 from tieout.sources.tables import (FeedTables, alias_rules, current_ledger_feed,
                                    current_network_feed)
 
+# Source columns the reconciliation and the views built on it read; the current feeds
+# are built over these only, which keeps the loader-repeat removal narrow.
+NETWORK_USED = ["bin", "lastFour", "program", "amount", "fee", "impact", "stan", "locDateTime", "caName",
+                "acquirerCurrencyCode", "acquirerCurrencyAmount"]
+LEDGER_USED = ["bank", "settlementdate", "batchnumber", "program", "tranlog_id", "last_four", "merchant",
+               "stan", "localtransactiondate", "purchases", "refunds", "total", "reversal", "interchange"]
+
 MATCH_SIDE_COLUMNS = ["side", "file_name", "line_no", "business_date", "program", "last_four", "stan",
                       "local_time", "signed_total"]
 
@@ -71,15 +78,21 @@ class Reconciliation:
     # ---- inputs --------------------------------------------------------------------
     @cached_property
     def network_current(self) -> DataFrame:
+        """Current network rows (the columns in ``NETWORK_USED``), materialised once.
+
+        Every consumer (matching, rejects, drawdown) reads this table instead of
+        repeating the latest-load filter and the loader-repeat shuffle.
+        """
         if self._network_current is not None:
             return self._for_dates(self._network_current)
-        return self._for_dates(current_network_feed(self.tables.network))
+        return materialize(self._for_dates(current_network_feed(self.tables.network, NETWORK_USED)))
 
     @cached_property
     def ledger_current(self) -> DataFrame:
+        """Current ledger rows (the columns in ``LEDGER_USED``), materialised once."""
         if self._ledger_current is not None:
             return self._for_dates(self._ledger_current)
-        return self._for_dates(current_ledger_feed(self.tables.ledger))
+        return materialize(self._for_dates(current_ledger_feed(self.tables.ledger, LEDGER_USED)))
 
     @cached_property
     def network_rows(self) -> DataFrame:

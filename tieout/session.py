@@ -24,18 +24,18 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage so that several outputs reuse one computation.
 
-    With ``spark.checkpoint.dir`` set, the rows are written there by a reliable
-    checkpoint, so a lost executor does not force a recomputation of the whole
-    cascade. Without it the rows are persisted (memory, then disk) and Spark falls
-    back to recomputing lost partitions from lineage.
+    With ``spark.checkpoint.dir`` set, the rows are written once as a Parquet table in
+    a fresh folder under it and read back, so a lost executor resumes from that table
+    rather than recomputing the plan that produced it. (A reliable RDD checkpoint would
+    compute the plan twice, once to count and once to write.) Without the setting the
+    rows are persisted (memory, then disk) and Spark recomputes lost partitions from
+    lineage.
     """
     spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if root:
-        sc = spark.sparkContext
-        if sc.getCheckpointDir() is None:
-            sc.setCheckpointDir(root)
-        return df.checkpoint(eager=True)
+    if checkpoint_root(spark):
+        path = scratch_path(spark, "stage")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -9,6 +9,7 @@ each line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,38 +77,43 @@ class FeedTables:
         )
 
 
-def current_loads(df: DataFrame) -> DataFrame:
-    """Rows of the latest load of each file, one copy per ``(file_name, line_no)``.
+def current_loads(df: DataFrame, columns: Sequence[str] | None = None, date_of=None) -> DataFrame:
+    """Rows of the latest load of each file, loader repeats counted once.
 
     The latest ``loaded_at`` per file is a small aggregate (one row per file), so it is
     broadcast after a size check and the big table is filtered map-side without a
-    shuffle. Loader repeats are then removed by a hash aggregate on the load key, whose
+    shuffle; ``date_of`` (file name to business date) is evaluated on that small table
+    too and arrives with the join as ``business_date``. Loader repeats are identical
+    rows, so they are removed by a hash ``distinct`` over the kept columns, whose
     partial (map-side) step collapses any large group of copies before the shuffle.
+    ``columns`` (default: all) limits the columns read and compared; the load columns
+    are always kept.
     """
     latest = df.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
+    if date_of is not None:
+        latest = latest.withColumn("business_date", date_of("file_name"))
     latest = bounded_broadcast(latest, MAX_FILES_BROADCAST)
-    current = df.join(latest, ["file_name", "loaded_at"], "left_semi")
-    return current.dropDuplicates(LOAD_COLUMNS)
+    keep = list(dict.fromkeys([*LOAD_COLUMNS, *(df.columns if columns is None else columns)]))
+    current = df.select(*[F.col(f"`{c}`") for c in keep])
+    if date_of is None:
+        return current.join(latest, ["file_name", "loaded_at"], "left_semi").distinct()
+    return current.join(latest, ["file_name", "loaded_at"], "inner").distinct()
 
 
-def current_network_feed(network: DataFrame) -> DataFrame:
+def _current_feed(df: DataFrame, all_columns: list[str], columns, date_of) -> DataFrame:
+    cols = all_columns if columns is None else [c for c in all_columns if c in set(columns)]
+    cur = current_loads(df, cols, date_of)
+    return cur.select("business_date", "file_name", "line_no", "loaded_at", *[F.col(f"`{c}`") for c in cols])
+
+
+def current_network_feed(network: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The current network feed with its business date taken from the file name."""
-    cur = current_loads(network)
-    return cur.select(
-        network_file_date("file_name").alias("business_date"),
-        "file_name", "line_no", "loaded_at",
-        *[F.col(f"`{c}`") for c in NETWORK_COLUMNS],
-    )
+    return _current_feed(network, NETWORK_COLUMNS, columns, network_file_date)
 
 
-def current_ledger_feed(ledger: DataFrame) -> DataFrame:
+def current_ledger_feed(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The current ledger feed with its business date taken from the file name."""
-    cur = current_loads(ledger)
-    return cur.select(
-        ledger_file_date("file_name").alias("business_date"),
-        "file_name", "line_no", "loaded_at",
-        *[F.col(f"`{c}`") for c in LEDGER_COLUMNS],
-    )
+    return _current_feed(ledger, LEDGER_COLUMNS, columns, ledger_file_date)
 
 
 def alias_rules(program_aliases: DataFrame, applies_to: str) -> list[tuple[str, str, str]]:

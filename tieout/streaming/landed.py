@@ -75,7 +75,7 @@ class CurrentRowsStore:
         cols = store_schema(self.spark, self.feed).fieldNames()
         existing = self.read().filter(F.col("business_date").isin(touched))
         combined = existing.unionByName(dated.select(*[F.col(f"`{c}`") for c in cols]))
-        current = materialize(current_loads(combined).select(*[F.col(f"`{c}`") for c in cols]))
+        current = materialize(current_loads(combined, cols).select(*[F.col(f"`{c}`") for c in cols]))
         publish_dates(current, self.root, self.name, touched)
         return touched
 
