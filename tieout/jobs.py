@@ -285,6 +285,10 @@ def bank_daily_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.bank_daily_volume(reconciliation(spark, tables_dir))
 
 
+def linked_transaction_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return an.linked_transaction_clusters(reconciliation(spark, tables_dir))
+
+
 # ---- approximate statistics ---------------------------------------------------------
 
 def approx_distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:

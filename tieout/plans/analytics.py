@@ -19,6 +19,7 @@ from tieout.functions.money import (CENTS, MONEY, WIDE_CENTS, WIDE_MONEY, is_pla
                                     strip_ws, sum_cents, sum_exact)
 from tieout.functions.text import apply_aliases
 from tieout.operators import matching as m
+from tieout.operators.clusters import cluster_sizes, connected_labels
 from tieout.operators.drawdown import bank_scope
 from tieout.operators.normalize import network_typed, normalize_ledger, normalize_network
 from tieout.operators.ranking import top_k, top_k_per_group
@@ -480,3 +481,28 @@ def merchant_heavy_hitters(r: Reconciliation, share: float = 0.01) -> DataFrame:
     total = rows.count()
     return (counts.filter(F.col("_n") >= F.lit(share * total))
             .select("merchant", F.col("_n").cast("double").alias("estimated_rows")))
+
+
+# ---- linked clusters --------------------------------------------------------------------
+
+def linked_transaction_clusters(r: Reconciliation) -> DataFrame:
+    """Group normalised rows of both feeds into clusters linked by pairing or relaxed keys.
+
+    Two rows are linked when they share (business date, card, amount, time) or
+    (business date, program, card, trace number), with a known card. ``cluster_id`` is
+    the smallest member by (side, file_name, line_no), written ``side|file_name|line_no``.
+    """
+    def nodes(df: DataFrame, side: str) -> DataFrame:
+        known = F.col("last_four").isNotNull()
+        return df.select(
+            F.struct(F.lit(side).alias("side"), "file_name", "line_no").alias("id"),
+            F.when(known, F.struct("business_date", "last_four", "amount", "local_time")).alias("k_pair"),
+            F.when(known, F.struct("business_date", "program", "last_four", "stan")).alias("k_relaxed"))
+
+    all_nodes = nodes(r.network_rows, "network").unionByName(nodes(r.ledger_rows, "ledger"))
+    labelled = cluster_sizes(connected_labels(all_nodes, "id", ["k_pair", "k_relaxed"]))
+    cluster_id = F.concat_ws("|", F.col("label.side"), F.col("label.file_name"),
+                             F.col("label.line_no").cast("string"))
+    return labelled.select(F.col("id.side").alias("side"), F.col("id.file_name").alias("file_name"),
+                           F.col("id.line_no").alias("line_no"), cluster_id.alias("cluster_id"),
+                           "cluster_size")
