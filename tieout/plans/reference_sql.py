@@ -347,3 +347,259 @@ SELECT business_date, CAST(failed AS DECIMAL(38,2)) AS failed, CAST(over AS DECI
        CAST(drawdown_net AS DECIMAL(38,2)) AS drawdown_net,
        CAST(drawdown_net - (failed + over + fee_network + fee_ledger) AS DECIMAL(38,2)) AS difference_check
 FROM parts"""
+
+# ---- views on the reconciliation ---------------------------------------------------------
+
+_DD_ALL = """,
+dd_bins AS (SELECT DISTINCT bin, bank FROM bank_bins),
+dd_banks AS (SELECT DISTINCT bank FROM bank_bins),
+dda_n AS (
+  SELECT o.business_date, b.bank, o.program_d AS program,
+         CASE o.impact WHEN 'Debit' THEN o.val WHEN 'Credit' THEN -o.val WHEN 'None' THEN 0 END AS t
+  FROM net_o o JOIN dd_bins b ON o.bin = b.bin
+  WHERE o.p_amount IS NOT NULL AND NOT (o.fee IS NOT NULL AND o.p_fee IS NULL) AND o.program_d IS NOT NULL),
+dda_l AS (
+  SELECT business_date, bank, program, p_total AS t FROM led_t
+  WHERE p_total IS NOT NULL AND p_total <> 0 AND (batchnumber IS NULL OR coalesce(p_batch = 0, false))
+    AND program IS NOT NULL AND bank IN (SELECT bank FROM dd_banks)),
+dda AS (
+  SELECT coalesce(a.business_date, b.business_date) AS business_date, coalesce(a.bank, b.bank) AS bank,
+         coalesce(a.program, b.program) AS program,
+         CAST(coalesce(round_even(a.s, 2), 0) AS DECIMAL(38,2)) AS network_total,
+         CAST(coalesce(round_even(b.s, 2), 0) AS DECIMAL(38,2)) AS ledger_total
+  FROM (SELECT business_date, bank, program, sum(t) AS s FROM dda_n WHERE t IS NOT NULL AND t <> 0
+        GROUP BY ALL) a
+  FULL OUTER JOIN (SELECT business_date, bank, program, sum(t) AS s FROM dda_l GROUP BY ALL) b
+    ON a.business_date = b.business_date AND a.bank = b.bank AND a.program = b.program)
+"""
+
+DRAWDOWN_ALL_BANKS = PRELUDE + _DD_ALL + """
+SELECT business_date, bank, program, network_total, ledger_total,
+       CAST(network_total + ledger_total AS DECIMAL(38,2)) AS net FROM dda"""
+
+DRAWDOWN_ROLLUP = PRELUDE + _DD_ALL + """,
+p AS (SELECT business_date, bank, program, network_total, ledger_total,
+             CAST(network_total + ledger_total AS DECIMAL(38,2)) AS net FROM dda)
+SELECT business_date, 'program' AS level, bank, program, network_total, ledger_total, net FROM p
+UNION ALL
+SELECT business_date, 'bank', bank, NULL, sum(network_total), sum(ledger_total), sum(net) FROM p GROUP BY 1, 3
+UNION ALL
+SELECT business_date, 'day', NULL, NULL, sum(network_total), sum(ledger_total), sum(net) FROM p GROUP BY 1"""
+
+CUMULATIVE_DRAWDOWN = PRELUDE + """
+SELECT business_date, program, CAST(network_total + ledger_total AS DECIMAL(38,2)) AS net,
+       CAST(sum(network_total + ledger_total) OVER (PARTITION BY program ORDER BY business_date)
+            AS DECIMAL(38,2)) AS cumulative_net
+FROM dd"""
+
+DRAWDOWN_DAY_CHANGE = PRELUDE + """,
+x AS (SELECT business_date, program, network_total + ledger_total AS net FROM dd)
+SELECT business_date, program, CAST(net AS DECIMAL(38,2)) AS net,
+       lag(business_date) OVER w AS previous_date, CAST(lag(net) OVER w AS DECIMAL(38,2)) AS previous_net,
+       CAST(net - lag(net) OVER w AS DECIMAL(38,2)) AS change
+FROM x WINDOW w AS (PARTITION BY program ORDER BY business_date)"""
+
+CONTROL_CHECK_BY_PROGRAM = PRELUDE + """,
+parts AS (
+  SELECT business_date, program, network_total + ledger_total AS dd, NULL AS exc FROM dd
+  UNION ALL SELECT business_date, program, NULL, network_total FROM ftp
+  UNION ALL SELECT business_date, program, NULL, ledger_total FROM ovp
+  UNION ALL SELECT business_date, program, NULL, network_total FROM fees
+  UNION ALL SELECT business_date, ledger_program, NULL, ledger_total FROM fees)
+SELECT business_date, program, CAST(coalesce(sum(dd), 0) AS DECIMAL(38,2)) AS drawdown_net,
+       CAST(coalesce(sum(exc), 0) AS DECIMAL(38,2)) AS exceptions,
+       CAST(coalesce(sum(dd), 0) - coalesce(sum(exc), 0) AS DECIMAL(38,2)) AS "check"
+FROM parts GROUP BY business_date, program"""
+
+EXCEPTION_RATES_BY_PROGRAM = PRELUDE + """,
+c AS (SELECT business_date, program, count(*) AS network_rows FROM nn GROUP BY ALL),
+f AS (SELECT business_date, program, count(*) AS failed_rows FROM ftp GROUP BY ALL),
+x AS (SELECT business_date, program, count(*) AS fee_rows FROM fees GROUP BY ALL)
+SELECT c.business_date, c.program, c.network_rows, coalesce(f.failed_rows, 0) AS failed_rows,
+       coalesce(x.fee_rows, 0) AS fee_rows,
+       CAST(coalesce(f.failed_rows, 0) + coalesce(x.fee_rows, 0) AS DOUBLE) / c.network_rows AS exception_rate
+FROM c LEFT JOIN f ON f.business_date = c.business_date AND f.program IS NOT DISTINCT FROM c.program
+LEFT JOIN x ON x.business_date = c.business_date AND x.program IS NOT DISTINCT FROM c.program"""
+
+_EXC_MERCHANTS = """,
+em AS (
+  SELECT trim(merchant, ' \t\n\r\f' || chr(11)) AS merchant, abs(network_total) AS size FROM ftp
+  UNION ALL SELECT trim(merchant, ' \t\n\r\f' || chr(11)), abs(ledger_total) FROM ovp)
+"""
+
+MERCHANT_BREAK_RANKING = PRELUDE + _EXC_MERCHANTS + """,
+s AS (SELECT merchant, count(*) AS rows, CAST(sum(size) AS DECIMAL(38,2)) AS exception_amount
+      FROM em WHERE merchant IS NOT NULL GROUP BY merchant)
+SELECT CAST(row_number() OVER (ORDER BY exception_amount DESC, merchant) AS INTEGER) AS rank,
+       merchant, rows, exception_amount
+FROM s QUALIFY rank <= 20"""
+
+FEE_DIFFERENCE_PROFILE = PRELUDE + """
+SELECT business_date, program, count(*) AS pairs,
+       CAST(sum(network_total + ledger_total) AS DECIMAL(38,2)) AS total_gap,
+       CAST(min(network_total + ledger_total) AS DECIMAL(18,2)) AS min_gap,
+       CAST(max(network_total + ledger_total) AS DECIMAL(18,2)) AS max_gap
+FROM fees GROUP BY ALL"""
+
+CROSS_DAY_TIMING_BREAKS = PRELUDE + """,
+f AS (SELECT DISTINCT file_name, line_no, business_date, last_four, amount, local_time, network_total FROM ftp),
+o AS (SELECT DISTINCT file_name, line_no, business_date, last_four, amount, local_time, ledger_total FROM ovp)
+SELECT f.file_name AS network_file_name, f.line_no AS network_line_no, o.file_name AS ledger_file_name,
+       o.line_no AS ledger_line_no, f.business_date AS network_date, o.business_date AS ledger_date,
+       f.last_four, f.amount, f.network_total
+FROM f JOIN o ON o.business_date = f.business_date + 1 AND o.last_four IS NOT DISTINCT FROM f.last_four
+ AND o.amount = f.amount AND o.local_time = f.local_time AND o.ledger_total = -f.network_total"""
+
+LARGEST_EXCEPTIONS_PER_DAY = PRELUDE + """,
+r AS (
+  SELECT DISTINCT business_date, 'failed_to_post' AS report, file_name, line_no,
+         NULL::VARCHAR AS ledger_file_name, NULL::BIGINT AS ledger_line_no,
+         CAST(abs(network_total) AS DECIMAL(18,2)) AS size FROM ftp
+  UNION ALL
+  SELECT DISTINCT business_date, 'overposts', file_name, line_no, NULL, NULL,
+         CAST(abs(ledger_total) AS DECIMAL(18,2)) FROM ovp
+  UNION ALL
+  SELECT DISTINCT business_date, 'fee_differences', network_file_name, network_line_no, ledger_file_name,
+         ledger_line_no, CAST(abs(network_total + ledger_total) AS DECIMAL(18,2)) FROM fees)
+SELECT business_date, report, CAST(row_number() OVER (PARTITION BY business_date, report
+         ORDER BY size DESC, file_name, line_no, ledger_file_name NULLS FIRST, ledger_line_no NULLS FIRST)
+         AS INTEGER) AS rank, file_name, line_no, ledger_file_name, ledger_line_no, size
+FROM r QUALIFY rank <= 5"""
+
+KEY_IMBALANCE_PREVIEW = PRELUDE + """,
+k AS (
+  SELECT business_date, program, last_four, stan,
+         CAST(coalesce(sum(signed_total) FILTER (WHERE side = 'network'), 0) AS DECIMAL(38,2)) AS network_total,
+         CAST(coalesce(sum(signed_total) FILTER (WHERE side = 'ledger'), 0) AS DECIMAL(38,2)) AS ledger_total
+  FROM ex GROUP BY ALL)
+SELECT business_date, CAST(row_number() OVER (PARTITION BY business_date
+         ORDER BY abs(network_total - ledger_total) DESC, program, last_four NULLS FIRST, stan) AS INTEGER) AS rank,
+       program, last_four, stan, network_total, ledger_total,
+       CAST(network_total - ledger_total AS DECIMAL(38,2)) AS net
+FROM k WHERE network_total <> ledger_total QUALIFY rank <= 5"""
+
+HOURLY_EXCEPTION_PROFILE = PRELUDE + """,
+h AS (
+  SELECT business_date, local_time, 'f' AS k FROM ftp UNION ALL
+  SELECT business_date, local_time, 'o' FROM ovp UNION ALL
+  SELECT business_date, local_time, 'x' FROM fees)
+SELECT business_date,
+       CASE WHEN regexp_full_match(substr(local_time, 1, 2), '[01][0-9]|2[0-3]')
+            THEN CAST(substr(local_time, 1, 2) AS INTEGER) END AS hour,
+       count(*) FILTER (WHERE k = 'f') AS failed_rows, count(*) FILTER (WHERE k = 'o') AS overpost_rows,
+       count(*) FILTER (WHERE k = 'x') AS fee_rows
+FROM h GROUP BY ALL"""
+
+REPEAT_EXCEPTION_CARDS = PRELUDE + """
+SELECT bin, last_four, count(DISTINCT business_date) AS dates, count(*) AS rows,
+       CAST(sum(network_total) AS DECIMAL(38,2)) AS total, min(business_date) AS first_date,
+       max(business_date) AS last_date
+FROM ftp WHERE last_four IS NOT NULL GROUP BY bin, last_four HAVING count(DISTINCT business_date) >= 3"""
+
+REVERSAL_GROUPS = PRELUDE + """
+SELECT l.business_date, l.program, l.last_four, l.stan, l.local_time, count(*) AS rows,
+       CAST(coalesce(sum(l.signed_total) FILTER (WHERE l.signed_total > 0), 0) AS DECIMAL(38,2)) AS posted,
+       CAST(coalesce(sum(l.signed_total) FILTER (WHERE l.signed_total < 0), 0) AS DECIMAL(38,2)) AS reversed,
+       count(*) FILTER (WHERE c.reversal = 'Y') AS reversal_flags
+FROM rx_l_all l JOIN cur_led c ON c.file_name = l.file_name AND c.line_no = l.line_no
+GROUP BY l.business_date, l.program, l.last_four, l.stan, l.local_time
+HAVING sum(l.signed_total) = 0"""
+
+_RELAXED_GROUPS = """,
+rg AS (
+  SELECT business_date, program, last_four, stan,
+         count(*) FILTER (WHERE side = 'network') AS network_rows,
+         count(*) FILTER (WHERE side = 'ledger') AS ledger_rows,
+         CAST(coalesce(sum(signed_total) FILTER (WHERE side = 'network'), 0) AS DECIMAL(38,2)) AS total,
+         sum(CASE side WHEN 'network' THEN signed_total ELSE -signed_total END) AS net,
+         min(local_time) FILTER (WHERE side = 'network') AS n_time,
+         min(local_time) FILTER (WHERE side = 'ledger') AS l_time
+  FROM ex GROUP BY ALL)
+"""
+
+SPLIT_POSTING_GROUPS = PRELUDE + _RELAXED_GROUPS + """
+SELECT business_date, program, last_four, stan, network_rows, ledger_rows, total
+FROM rg WHERE net = 0 AND network_rows >= 1 AND ledger_rows >= 2"""
+
+
+def _seconds(t: str) -> str:
+    return (f"(CASE WHEN regexp_full_match({t}, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') THEN "
+            f"CAST(substr({t}, 1, 2) AS INTEGER) * 3600 + CAST(substr({t}, 4, 2) AS INTEGER) * 60 "
+            f"+ CAST(substr({t}, 7, 2) AS INTEGER) END)")
+
+
+CLOCK_SKEW_PROFILE = PRELUDE + _RELAXED_GROUPS + f""",
+sk AS (SELECT business_date, CAST(abs({_seconds('n_time')} - {_seconds('l_time')}) AS BIGINT) AS skew
+       FROM rg WHERE net = 0 AND network_rows = 1 AND ledger_rows = 1 AND n_time <> l_time)
+SELECT business_date, count(*) AS pairs, max(skew) AS max_skew_seconds,
+       count(*) FILTER (WHERE skew > 60) AS pairs_over_60s
+FROM sk WHERE skew IS NOT NULL GROUP BY business_date"""
+
+SETTLEMENT_DATE_PARSING = PRELUDE + f""",
+s AS (SELECT settlementdate, count(*) AS rows FROM cur_led WHERE settlementdate IS NOT NULL GROUP BY 1)
+SELECT settlementdate, {settlement('settlementdate')} AS settlement_date,
+       strftime({settlement('settlementdate')}, '%-m/%-d/%y') AS formatted, rows FROM s"""
+
+AMOUNT_TEXT_AUDIT = PRELUDE + f""",
+t AS (
+  SELECT 'network' AS feed, 'amount' AS column_name, amount AS raw_text FROM cur_net
+  UNION ALL SELECT 'network', 'fee', fee FROM cur_net
+  UNION ALL SELECT 'ledger', 'purchases', purchases FROM cur_led
+  UNION ALL SELECT 'ledger', 'refunds', refunds FROM cur_led
+  UNION ALL SELECT 'ledger', 'total', total FROM cur_led),
+g AS (SELECT feed, column_name, raw_text, count(*) AS rows FROM t
+      WHERE raw_text IS NOT NULL AND NOT regexp_full_match(raw_text, '-?[0-9]+\\.[0-9]{{2}}')
+      GROUP BY ALL)
+SELECT feed, column_name, raw_text, {money('raw_text')} AS parsed, {money('raw_text')} IS NOT NULL AS readable,
+       rows FROM g"""
+
+UNKNOWN_BIN_ROWS = PRELUDE + """
+SELECT business_date, bin, count(*) AS rows, count(DISTINCT program) AS programs,
+       CAST(coalesce(sum(signed_total) FILTER (WHERE outcome = 'kept'), 0) AS DECIMAL(38,2)) AS settled_total
+FROM net_o WHERE bin NOT IN (SELECT bin FROM bank_bins) GROUP BY business_date, bin"""
+
+LEDGER_POSTING_ID_REPEATS = PRELUDE + """
+SELECT tranlog_id, count(*) AS rows, count(DISTINCT business_date) AS business_dates,
+       count(DISTINCT total) AS distinct_totals, arg_min(file_name, (file_name, line_no)) AS first_file_name,
+       arg_min(line_no, (file_name, line_no)) AS first_line_no
+FROM cur_led WHERE tranlog_id IS NOT NULL GROUP BY tranlog_id HAVING count(*) >= 2"""
+
+SETTLEMENT_LAG_PROFILE = PRELUDE + f"""
+SELECT business_date, CAST(business_date - {settlement('settlementdate')} AS INTEGER) AS lag_days,
+       count(*) AS rows FROM cur_led GROUP BY ALL"""
+
+INTERCHANGE_TOTALS = PRELUDE + """,
+i AS (
+  SELECT n.business_date, n.bank, n.program,
+         CASE WHEN regexp_full_match(trim(c.interchange, ' \t\n\r\f' || chr(11)), '-?[0-9]+(\\.[0-9]{1,4})?')
+              THEN TRY_CAST(trim(c.interchange, ' \t\n\r\f' || chr(11)) AS DECIMAL(18,4)) END AS v
+  FROM nl n JOIN cur_led c ON c.file_name = n.file_name AND c.line_no = n.line_no)
+SELECT business_date, bank, program, count(*) AS postings,
+       CAST(coalesce(sum(v), 0) AS DECIMAL(38,4)) AS interchange,
+       CAST(coalesce(round_even(sum(v), 2), 0) AS DECIMAL(38,2)) AS interchange_cents
+FROM i GROUP BY ALL"""
+
+FEE_REVENUE_BY_PROGRAM = PRELUDE + """
+SELECT business_date, program, count(*) AS rows, count(*) FILTER (WHERE fee IS NOT NULL AND fee <> 0) AS fee_rows,
+       CAST(sum(coalesce(fee, 0)) AS DECIMAL(38,3)) AS fee_total,
+       CAST(round_even(sum(coalesce(fee, 0)), 2) AS DECIMAL(38,2)) AS fee_total_cents
+FROM nn GROUP BY ALL"""
+
+BATCH_REPOSTING_SUMMARY = PRELUDE + """
+SELECT business_date, trim(batchnumber, ' \t\n\r\f' || chr(11)) AS batch_number, count(*) AS rows,
+       CAST(coalesce(round_even(sum(p_total), 2), 0) AS DECIMAL(38,2)) AS total
+FROM led_t WHERE batchnumber IS NOT NULL AND NOT coalesce(p_batch = 0, false) GROUP BY ALL"""
+
+BANK_DAILY_VOLUME = PRELUDE + """,
+banks AS (SELECT DISTINCT bank FROM bank_bins),
+bins AS (SELECT DISTINCT bin, bank FROM bank_bins),
+days AS (SELECT business_date FROM nn UNION SELECT business_date FROM nl),
+n AS (SELECT nn.business_date, b.bank, count(*) AS c, sum(nn.signed_total) AS s
+      FROM nn JOIN bins b ON nn.bin = b.bin GROUP BY ALL),
+l AS (SELECT business_date, bank, count(*) AS c, sum(signed_total) AS s FROM nl GROUP BY ALL)
+SELECT d.business_date, k.bank, coalesce(n.c, 0) AS network_rows,
+       CAST(coalesce(n.s, 0) AS DECIMAL(38,2)) AS network_total, coalesce(l.c, 0) AS ledger_rows,
+       CAST(coalesce(l.s, 0) AS DECIMAL(38,2)) AS ledger_total
+FROM days d CROSS JOIN banks k
+LEFT JOIN n ON n.business_date = d.business_date AND n.bank = k.bank
+LEFT JOIN l ON l.business_date = d.business_date AND l.bank = k.bank"""
