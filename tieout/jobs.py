@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.plans import analytics as an
-from tieout.plans import publish
+from tieout.plans import investigation, publish
 from tieout.plans.reconcile import Reconciliation
 from tieout.session import scratch_path
 from tieout.sources import controls
@@ -289,6 +289,18 @@ def linked_transaction_clusters(spark: SparkSession, tables_dir: str) -> DataFra
     return an.linked_transaction_clusters(reconciliation(spark, tables_dir))
 
 
+def fee_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return investigation.fee_anomaly_scores(reconciliation(spark, tables_dir))
+
+
+def open_breaks_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return investigation.open_breaks_rollforward(reconciliation(spark, tables_dir))
+
+
+def exception_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return investigation.exception_risk_model(reconciliation(spark, tables_dir))
+
+
 # ---- approximate statistics ---------------------------------------------------------
 
 def approx_distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:
