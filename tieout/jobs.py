@@ -145,6 +145,12 @@ def publish_root(spark: SparkSession) -> str:
     return spark.conf.get(PUBLISH_CONF, None) or scratch_path(spark, "published")
 
 
+def full_run(spark: SparkSession, tables_dir: str) -> Reconciliation:
+    """A reconciliation that shares its current feeds between all the reports it makes."""
+    return Reconciliation(FeedTables.from_folder(spark, tables_dir), bank=configured_bank(spark),
+                          reuse_inputs=True)
+
+
 def reconcile_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every report for every business date and return the per-date summary.
 
@@ -152,12 +158,12 @@ def reconcile_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     :func:`tieout.plans.publish.reconcile_business_dates` with explicit dates to have the
     run refuse dates whose input is not ready.
     """
-    return publish.reconcile_business_dates(reconciliation(spark, tables_dir), publish_root(spark),
+    return publish.reconcile_business_dates(full_run(spark, tables_dir), publish_root(spark),
                                             check_ready=False)
 
 
 def rerun_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish.rerun_business_dates(reconciliation(spark, tables_dir), publish_root(spark),
+    return publish.rerun_business_dates(full_run(spark, tables_dir), publish_root(spark),
                                         check_ready=False)
 
 

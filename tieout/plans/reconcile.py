@@ -53,13 +53,14 @@ class Reconciliation:
     def __init__(self, tables: FeedTables, bank: str | None = None,
                  dates: Sequence[date] | None = None,
                  network_current: DataFrame | None = None, ledger_current: DataFrame | None = None,
-                 ledger_extra: Sequence[str] = ()):
+                 ledger_extra: Sequence[str] = (), reuse_inputs: bool = False):
         self.tables = tables
         self.bank = bank
         self.dates = list(dates) if dates is not None else None
         self._network_current = network_current
         self._ledger_current = ledger_current
         self.ledger_extra = tuple(ledger_extra)
+        self.reuse_inputs = reuse_inputs
 
     # ---- configuration -------------------------------------------------------------
     @cached_property
@@ -78,21 +79,24 @@ class Reconciliation:
     # ---- inputs --------------------------------------------------------------------
     @cached_property
     def network_current(self) -> DataFrame:
-        """Current network rows (the columns in ``NETWORK_USED``), materialised once.
+        """Current network rows (the columns in ``NETWORK_USED``).
 
-        Every consumer (matching, rejects, drawdown) reads this table instead of
-        repeating the latest-load filter and the loader-repeat shuffle.
+        With ``reuse_inputs`` (runs that produce several reports) the table is
+        materialised once, so matching, rejects and the drawdown do not each repeat the
+        latest-load filter and the loader-repeat shuffle.
         """
         if self._network_current is not None:
             return self._for_dates(self._network_current)
-        return materialize(self._for_dates(current_network_feed(self.tables.network, NETWORK_USED)))
+        cur = self._for_dates(current_network_feed(self.tables.network, NETWORK_USED))
+        return materialize(cur) if self.reuse_inputs else cur
 
     @cached_property
     def ledger_current(self) -> DataFrame:
-        """Current ledger rows (the columns in ``LEDGER_USED``), materialised once."""
+        """Current ledger rows (the columns in ``LEDGER_USED``); see :attr:`network_current`."""
         if self._ledger_current is not None:
             return self._for_dates(self._ledger_current)
-        return materialize(self._for_dates(current_ledger_feed(self.tables.ledger, LEDGER_USED)))
+        cur = self._for_dates(current_ledger_feed(self.tables.ledger, LEDGER_USED))
+        return materialize(cur) if self.reuse_inputs else cur
 
     @cached_property
     def network_rows(self) -> DataFrame:
@@ -120,7 +124,11 @@ class Reconciliation:
         of both sides are checkpointed together here, which keeps later plans small
         and lets a lost executor resume from the residue instead of the raw feeds.
         """
-        return materialize_sides(*m.net_match(self.network_rows, self.ledger_rows, m.EXACT_KEY))
+        n, led = self.network_rows, self.ledger_rows
+        if not self.reuse_inputs:
+            # The pass reads each side twice (key sums, then rows); build them once.
+            n, led = materialize_sides(n, led)
+        return materialize_sides(*m.net_match(n, led, m.EXACT_KEY))
 
     @cached_property
     def flagged(self) -> tuple[DataFrame, DataFrame]:
