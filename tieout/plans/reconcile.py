@@ -42,6 +42,12 @@ NETWORK_USED = ["bin", "lastFour", "program", "amount", "fee", "impact", "stan",
                 "acquirerCurrencyCode", "acquirerCurrencyAmount"]
 LEDGER_USED = ["bank", "settlementdate", "batchnumber", "program", "tranlog_id", "last_four", "merchant",
                "stan", "localtransactiondate", "purchases", "refunds", "total", "reversal", "interchange"]
+# What matching and the drawdown read, for runs that build a feed per consumer.
+NETWORK_MATCHING = ["bin", "lastFour", "program", "amount", "fee", "impact", "stan", "locDateTime", "caName"]
+LEDGER_MATCHING = ["bank", "settlementdate", "batchnumber", "program", "tranlog_id", "last_four", "merchant",
+                   "stan", "localtransactiondate", "purchases", "refunds", "total"]
+NETWORK_DRAWDOWN = ["bin", "program", "amount", "fee", "impact"]
+LEDGER_DRAWDOWN = ["bank", "batchnumber", "program", "total"]
 
 MATCH_SIDE_COLUMNS = ["side", "file_name", "line_no", "business_date", "program", "last_four", "stan",
                       "local_time", "signed_total"]
@@ -98,21 +104,44 @@ class Reconciliation:
         cur = self._for_dates(current_ledger_feed(self.tables.ledger, LEDGER_USED))
         return materialize(cur) if self.reuse_inputs else cur
 
+    def _current(self, side: str, columns: Sequence[str]) -> DataFrame:
+        """The current feed for one consumer: the shared feed, or one over ``columns`` only.
+
+        A run that shares its inputs (or was given them) reads one wide feed; a single
+        report builds a feed over just the columns it reads, so the loader-repeat
+        shuffle carries nothing else.
+        """
+        if self.reuse_inputs or self._network_current is not None or self._ledger_current is not None:
+            return self.network_current if side == "network" else self.ledger_current
+        if side == "network":
+            return self._for_dates(current_network_feed(self.tables.network, columns))
+        return self._for_dates(current_ledger_feed(self.tables.ledger, columns))
+
+    @cached_property
+    def network_matching_current(self) -> DataFrame:
+        return self._current("network", NETWORK_MATCHING)
+
+    @cached_property
+    def ledger_matching_current(self) -> DataFrame:
+        return self._current("ledger", [*LEDGER_MATCHING, *self.ledger_extra])
+
     @cached_property
     def network_rows(self) -> DataFrame:
-        return nz.normalize_network(self.network_current, self.matching_aliases)
+        return nz.normalize_network(self.network_matching_current, self.matching_aliases)
 
     @cached_property
     def ledger_rows(self) -> DataFrame:
-        return nz.normalize_ledger(self.ledger_current, extra=self.ledger_extra)
+        return nz.normalize_ledger(self.ledger_matching_current, extra=self.ledger_extra)
 
     @cached_property
     def rejects(self) -> DataFrame:
-        return nz.rejected_rows(self.network_current, self.ledger_current, self.matching_aliases)
+        return nz.rejected_rows(self.network_matching_current, self.ledger_matching_current,
+                                self.matching_aliases)
 
     @cached_property
     def filtered_summary(self) -> DataFrame:
-        return nz.filtered_rows_summary(self.network_current, self.ledger_current, self.matching_aliases)
+        return nz.filtered_rows_summary(self.network_matching_current, self.ledger_matching_current,
+                                        self.matching_aliases)
 
     # ---- matching cascade ----------------------------------------------------------
     @cached_property
@@ -216,21 +245,30 @@ class Reconciliation:
         bank = bank or self.bank
         if bank is None:
             raise ValueError("the drawdown needs a bank")
-        return drawdown_by_bank(self.network_current, self.ledger_current, self.tables.bank_bins,
+        return drawdown_by_bank(self._current("network", NETWORK_DRAWDOWN),
+                                self._current("ledger", LEDGER_DRAWDOWN), self.tables.bank_bins,
                                 self.drawdown_aliases, [bank]).drop("bank")
 
     def drawdown_all_banks(self) -> DataFrame:
-        return drawdown_by_bank(self.network_current, self.ledger_current, self.tables.bank_bins,
+        return drawdown_by_bank(self._current("network", NETWORK_DRAWDOWN),
+                                self._current("ledger", LEDGER_DRAWDOWN), self.tables.bank_bins,
                                 self.drawdown_aliases)
 
     def business_dates(self) -> DataFrame:
         """Business dates present in either current feed."""
-        return (self.network_current.select("business_date")
-                .unionByName(self.ledger_current.select("business_date")).distinct())
+        return (self._current("network", []).select("business_date")
+                .unionByName(self._current("ledger", []).select("business_date")).distinct())
 
     def control_totals(self, drawdown: DataFrame | None = None) -> DataFrame:
         """Per business date: the exception totals, the drawdown net and the check figure."""
-        dd = drawdown if drawdown is not None else self.drawdown()
+        if drawdown is None:
+            # Read the matching feeds (a superset of the drawdown's columns), so the plan
+            # shares one current-feed exchange per side with the exception reports.
+            if self.bank is None:
+                raise ValueError("the drawdown needs a bank")
+            drawdown = drawdown_by_bank(self.network_matching_current, self.ledger_matching_current,
+                                        self.tables.bank_bins, self.drawdown_aliases, [self.bank]).drop("bank")
+        dd = drawdown
         measures = ["failed", "over", "fee_network", "fee_ledger", "drawdown_net"]
 
         def part(df: DataFrame, **vals) -> DataFrame:
