@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tieout.functions.money import WIDE_CENTS
 from tieout.plans.reconcile import Reconciliation
 from tieout.session import materialize
-from tieout.sources.controls import daily_file_readiness, require_ready
+from tieout.sources.controls import daily_file_readiness, feed_file_controls, require_ready
 from tieout.sources.sinks import export_csv_per_date, publish_dates, read_published, table_path
+from tieout.sources.tables import current_ledger_feed, current_network_feed
 
 # Report tables and the measure summed into the returned amount.
 REPORTS = {
@@ -56,13 +57,30 @@ def run_dates(r: Reconciliation) -> list[date]:
                   if row.business_date is not None)
 
 
+def publish_inputs(r: Reconciliation, root: str, dates: Sequence[date]) -> None:
+    """Publish the current feeds (every column) and the file controls for ``dates``."""
+    t = r.tables
+    # The dates present come from a narrow plan (load columns only), not the full feed.
+    publish_dates(current_network_feed(t.network), root, "current_network", dates,
+                  current_network_feed(t.network, []).select("business_date"))
+    publish_dates(current_ledger_feed(t.ledger), root, "current_ledger", dates,
+                  current_ledger_feed(t.ledger, []).select("business_date"))
+    publish_dates(materialize(feed_file_controls(t.feed_files, t.network, t.ledger)), root,
+                  "feed_file_controls", dates)
+
+
 def publish_reconciliation(r: Reconciliation, root: str, check_ready: bool = True,
-                           drawdown_csv: str | None = None) -> list[date]:
-    """Compute and publish all reports of ``r`` under ``root``; return the dates published."""
+                           drawdown_csv: str | None = None, with_inputs: bool = False) -> list[date]:
+    """Compute and publish all reports of ``r`` under ``root``; return the dates published.
+
+    ``with_inputs`` also publishes the current feeds and file controls of those dates.
+    """
     dates = run_dates(r)
     if check_ready:
         t = r.tables
         require_ready(daily_file_readiness(t.feed_files, t.network, t.ledger), dates)
+    if with_inputs:
+        publish_inputs(r, root, dates)
     for name, frame in report_frames(r).items():
         frame = materialize(frame)
         publish_dates(frame, root, name, dates)
@@ -94,7 +112,7 @@ def reconcile_business_dates(r: Reconciliation, root: str, check_ready: bool = T
     """Publish every report for the requested dates and return the per-date summary."""
     schemas = {name: frame.schema for name, frame in report_frames(r).items()}
     dates = publish_reconciliation(r, root, check_ready=check_ready,
-                                   drawdown_csv=table_path(root, "drawdown_csv"))
+                                   drawdown_csv=table_path(root, "drawdown_csv"), with_inputs=True)
     return published_summary(r.tables.network.sparkSession, root, dates, schemas)
 
 

@@ -25,15 +25,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def publish_dates(df: DataFrame, root: str, name: str, dates: Iterable[date]) -> None:
+def publish_dates(df: DataFrame, root: str, name: str, dates: Iterable[date],
+                  present_dates: DataFrame | None = None) -> None:
     """Make table ``name`` under ``root`` hold exactly ``df``'s rows for each of ``dates``.
 
-    ``df`` should be cheap to read twice (materialised), since the dates it covers are
-    read before it is written.
+    The dates that have rows are read before writing: from ``present_dates`` (a
+    one-column DataFrame, for inputs costly to compute twice) or else from ``df``,
+    which should then be cheap to read twice (materialised).
     """
     wanted = sorted(set(dates))
     rows = df.filter(F.col(PARTITION).isin(wanted))
-    present = {r[0] for r in rows.select(PARTITION).distinct().collect()}
+    source = present_dates if present_dates is not None else rows.select(PARTITION)
+    present = {r[0] for r in source.filter(F.col(PARTITION).isin(wanted)).distinct().collect()}
     path = table_path(root, name)
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
