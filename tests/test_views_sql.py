@@ -34,6 +34,7 @@ CASES = [
     (jobs.fee_revenue_by_program, ref.FEE_REVENUE_BY_PROGRAM),
     (jobs.batch_reposting_summary, ref.BATCH_REPOSTING_SUMMARY),
     (jobs.bank_daily_volume, ref.BANK_DAILY_VOLUME),
+    (jobs.resent_file_changes, ref.RESENT_FILE_CHANGES),
 ]
 
 

@@ -138,6 +138,11 @@ def file_readiness(spark: SparkSession, tables_dir: str) -> DataFrame:
     return controls.daily_file_readiness(t.feed_files, t.network, t.ledger)
 
 
+def resent_file_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = FeedTables.from_folder(spark, tables_dir)
+    return controls.resent_file_changes(t.network, t.ledger)
+
+
 # ---- publishing ----------------------------------------------------------------------
 
 def publish_root(spark: SparkSession) -> str:

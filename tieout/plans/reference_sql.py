@@ -603,3 +603,34 @@ SELECT d.business_date, k.bank, coalesce(n.c, 0) AS network_rows,
 FROM days d CROSS JOIN banks k
 LEFT JOIN n ON n.business_date = d.business_date AND n.bank = k.bank
 LEFT JOIN l ON l.business_date = d.business_date AND l.bank = k.bank"""
+
+
+def _resent(table: str, feed: str, columns: list[str]) -> str:
+    cols = ", ".join(f'"{c}"' for c in columns)
+    return f"""
+SELECT * FROM (
+WITH loads AS (SELECT DISTINCT file_name, loaded_at FROM {table}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY loaded_at DESC) AS rk,
+                  count(*) OVER (PARTITION BY file_name) AS n FROM loads),
+latest AS (SELECT DISTINCT t.file_name, t.line_no, {', '.join('t.' + chr(34) + c + chr(34) for c in columns)}
+           FROM {table} t JOIN ranked r USING (file_name, loaded_at) WHERE r.rk = 1 AND r.n >= 2),
+prev AS (SELECT DISTINCT t.file_name, t.line_no, {', '.join('t.' + chr(34) + c + chr(34) for c in columns)}
+         FROM {table} t JOIN ranked r USING (file_name, loaded_at) WHERE r.rk = 2 AND r.n >= 2),
+cmp AS (
+  SELECT coalesce(a.file_name, b.file_name) AS file_name, a.line_no IS NOT NULL AS in_new,
+         b.line_no IS NOT NULL AS in_old,
+         (a.line_no IS NOT NULL AND b.line_no IS NOT NULL
+          AND {' AND '.join(f'a."{c}" IS NOT DISTINCT FROM b."{c}"' for c in columns)}) AS same
+  FROM latest a FULL OUTER JOIN prev b ON a.file_name = b.file_name AND a.line_no = b.line_no),
+stamps AS (SELECT file_name, max(loaded_at) FILTER (WHERE rk = 2) AS previous_loaded_at,
+                  max(loaded_at) FILTER (WHERE rk = 1) AS latest_loaded_at FROM ranked WHERE n >= 2 GROUP BY 1)
+SELECT s.file_name, '{feed}' AS feed, s.previous_loaded_at, s.latest_loaded_at,
+       count(*) FILTER (WHERE in_new AND in_old AND same) AS unchanged,
+       count(*) FILTER (WHERE in_new AND in_old AND NOT same) AS changed,
+       count(*) FILTER (WHERE in_new AND NOT in_old) AS added,
+       count(*) FILTER (WHERE in_old AND NOT in_new) AS removed
+FROM stamps s LEFT JOIN cmp c ON c.file_name = s.file_name GROUP BY 1, 2, 3, 4)"""
+
+
+RESENT_FILE_CHANGES = (_resent("network_txns", "network", NETWORK_SOURCE) + "\nUNION ALL\n"
+                       + _resent("ledger_postings", "ledger", LEDGER_SOURCE))

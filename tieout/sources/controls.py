@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import ledger_file_date, network_file_date
+from tieout.session import bounded_broadcast
 
 FEEDS = ("network", "ledger")
 
@@ -88,3 +89,46 @@ def require_ready(readiness: DataFrame, dates: Iterable[date]) -> None:
     problems = [f"{d.isoformat()} {feed}" for d in wanted for feed in FEEDS if not status.get((d, feed), False)]
     if problems:
         raise FeedNotReady("feed files missing or incomplete for: " + ", ".join(problems))
+
+
+def _resent_changes(df: DataFrame, feed: str) -> DataFrame:
+    loads = df.select("file_name", "loaded_at").distinct()
+    order = Window.partitionBy("file_name").orderBy(F.col("loaded_at").desc())
+    ranked = (loads.withColumn("_rank", F.row_number().over(order))
+              .withColumn("_loads", F.count(F.lit(1)).over(Window.partitionBy("file_name")))
+              .filter((F.col("_rank") <= 2) & (F.col("_loads") >= 2)))
+    pick = bounded_broadcast(ranked.select("file_name", "loaded_at", (F.col("_rank") == 1).alias("_latest")),
+                             MAX_LOADS_BROADCAST)
+    value_cols = [c for c in df.columns if c != "loaded_at"]
+    rows = (df.join(pick, ["file_name", "loaded_at"]).distinct()
+            .select("file_name", "line_no", "_latest", F.struct(*[F.col(f"`{c}`") for c in value_cols]).alias("_v")))
+    per_line = rows.groupBy("file_name", "line_no").agg(
+        F.max(F.when(F.col("_latest"), F.col("_v"))).alias("_new"),
+        F.max(F.when(~F.col("_latest"), F.col("_v"))).alias("_old"),
+        F.max(F.col("_latest").cast("int")).alias("_in_new"),
+        F.max((~F.col("_latest")).cast("int")).alias("_in_old"))
+    both = (F.col("_in_new") == 1) & (F.col("_in_old") == 1)
+    counts = per_line.groupBy("file_name").agg(
+        F.count(F.when(both & F.col("_new").eqNullSafe(F.col("_old")), 1)).alias("unchanged"),
+        F.count(F.when(both & ~F.col("_new").eqNullSafe(F.col("_old")), 1)).alias("changed"),
+        F.count(F.when((F.col("_in_new") == 1) & (F.col("_in_old") == 0), 1)).alias("added"),
+        F.count(F.when((F.col("_in_new") == 0) & (F.col("_in_old") == 1), 1)).alias("removed"))
+    stamps = ranked.groupBy("file_name").agg(
+        F.max(F.when(F.col("_rank") == 2, F.col("loaded_at"))).alias("previous_loaded_at"),
+        F.max(F.when(F.col("_rank") == 1, F.col("loaded_at"))).alias("latest_loaded_at"))
+    return (stamps.join(counts, "file_name", "left")
+            .select("file_name", F.lit(feed).alias("feed"), "previous_loaded_at", "latest_loaded_at",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("unchanged", "changed", "added", "removed")]))
+
+
+# One row per load of a file; broadcast below this many loads.
+MAX_LOADS_BROADCAST = 2_000_000
+
+
+def resent_file_changes(network: DataFrame, ledger: DataFrame) -> DataFrame:
+    """For every re-sent file: lines the latest load added, removed or changed against the one before.
+
+    Loader repeats count once; a line is unchanged when every column but loaded_at agrees.
+    """
+    return _resent_changes(network, "network").unionByName(_resent_changes(ledger, "ledger"))
