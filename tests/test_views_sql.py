@@ -41,3 +41,17 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+MORE = [
+    (jobs.late_transaction_profile, ref.LATE_TRANSACTION_PROFILE),
+    (jobs.foreign_currency_volume, ref.FOREIGN_CURRENCY_VOLUME),
+    (jobs.drawdown_scope_check, ref.DRAWDOWN_SCOPE_CHECK),
+    (jobs.file_controls, ref.FEED_FILE_CONTROLS),
+    (jobs.file_readiness, ref.DAILY_FILE_READINESS),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_more_match_reference_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001)

@@ -634,3 +634,78 @@ FROM stamps s LEFT JOIN cmp c ON c.file_name = s.file_name GROUP BY 1, 2, 3, 4)"
 
 RESENT_FILE_CHANGES = (_resent("network_txns", "network", NETWORK_SOURCE) + "\nUNION ALL\n"
                        + _resent("ledger_postings", "ledger", LEDGER_SOURCE))
+
+LATE_TRANSACTION_PROFILE = PRELUDE + """,
+x AS (
+  SELECT business_date,
+         CASE WHEN regexp_full_match(substr(locDateTime, 1, 5), '[0-9]{2}/[0-9]{2}') THEN
+           TRY_CAST(try_strptime(concat(year(business_date), '-', substr(locDateTime, 1, 2), '-',
+                                        substr(locDateTime, 4, 2)), '%Y-%m-%d') AS DATE) END AS this_year,
+         CASE WHEN regexp_full_match(substr(locDateTime, 1, 5), '[0-9]{2}/[0-9]{2}') THEN
+           TRY_CAST(try_strptime(concat(year(business_date) - 1, '-', substr(locDateTime, 1, 2), '-',
+                                        substr(locDateTime, 4, 2)), '%Y-%m-%d') AS DATE) END AS last_year
+  FROM cur_net)
+SELECT business_date,
+       CAST(business_date - CASE WHEN this_year > business_date THEN last_year ELSE this_year END AS INTEGER)
+         AS days_before,
+       count(*) AS rows
+FROM x GROUP BY ALL"""
+
+FOREIGN_CURRENCY_VOLUME = PRELUDE + f"""
+SELECT n.business_date, c.acquirerCurrencyCode, count(*) AS rows,
+       CAST(coalesce(sum(n.signed_total), 0) AS DECIMAL(38,2)) AS settled,
+       CAST(coalesce(sum({money('c.acquirerCurrencyAmount')}), 0) AS DECIMAL(38,3)) AS acquirer_amount,
+       count(*) FILTER (WHERE c.acquirerCurrencyAmount IS NOT NULL AND {money('c.acquirerCurrencyAmount')} IS NULL)
+         AS unreadable
+FROM nn n JOIN cur_net c ON c.file_name = n.file_name AND c.line_no = n.line_no
+GROUP BY n.business_date, c.acquirerCurrencyCode"""
+
+DRAWDOWN_SCOPE_CHECK = PRELUDE + """,
+banks AS (SELECT DISTINCT bank FROM bank_bins),
+bins AS (SELECT DISTINCT bin, bank FROM bank_bins)
+SELECT d.business_date, k.bank,
+       (SELECT count(*) FROM cur_net n JOIN bins b ON n.bin = b.bin
+        WHERE b.bank = k.bank AND n.business_date = d.business_date) AS network_rows,
+       (SELECT count(*) FROM cur_led l WHERE l.bank = k.bank AND l.business_date = d.business_date) AS ledger_rows,
+       (SELECT count(*) FROM cur_led l WHERE l.business_date = d.business_date AND l.bank <> k.bank
+          AND lower(trim(l.bank, ' \t\n\r\f' || chr(11))) = lower(trim(k.bank, ' \t\n\r\f' || chr(11))))
+         AS ledger_case_variants
+FROM dates d CROSS JOIN banks k"""
+
+FEED_FILE_CONTROLS = """
+WITH a AS (
+  SELECT file_name, loaded_at, 'network' AS feed, count(DISTINCT line_no) AS n,
+         CAST(strptime(regexp_extract(file_name, '([0-9]{8})', 1), '%Y%m%d') AS DATE) AS d
+  FROM network_txns GROUP BY file_name, loaded_at
+  UNION ALL
+  SELECT file_name, loaded_at, 'ledger', count(DISTINCT line_no),
+         CAST(strptime(regexp_extract(file_name, '([0-9]{4}_[0-9]{2}_[0-9]{2})', 1), '%Y_%m_%d') AS DATE)
+  FROM ledger_postings GROUP BY file_name, loaded_at),
+f AS (SELECT DISTINCT file_name, loaded_at, feed, business_date, declared_rows FROM feed_files),
+rows AS (
+  SELECT f.file_name, f.loaded_at, f.feed, f.business_date, f.declared_rows, coalesce(a.n, 0) AS actual_rows
+  FROM f LEFT JOIN a ON a.file_name = f.file_name AND a.loaded_at = f.loaded_at AND a.feed = f.feed
+  UNION ALL
+  SELECT a.file_name, a.loaded_at, a.feed, a.d, NULL, a.n FROM a
+  WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.file_name = a.file_name AND f.loaded_at = a.loaded_at))
+SELECT file_name, loaded_at, feed, business_date, declared_rows, actual_rows,
+       actual_rows - declared_rows AS difference,
+       CASE WHEN declared_rows IS NULL THEN 'unlisted' WHEN actual_rows = declared_rows THEN 'ok'
+            ELSE 'mismatch' END AS status,
+       loaded_at = max(loaded_at) OVER (PARTITION BY file_name) AS is_current
+FROM rows"""
+
+DAILY_FILE_READINESS = "WITH controls AS (" + FEED_FILE_CONTROLS + """),
+span AS (SELECT unnest(generate_series(min(business_date), max(business_date), INTERVAL 1 DAY)) AS d
+         FROM feed_files),
+grid AS (SELECT CAST(d AS DATE) AS business_date, feed FROM span, (VALUES ('network'), ('ledger')) v(feed)),
+per_file AS (
+  SELECT f.business_date, f.feed, f.file_name, count(*) AS loads, max(f.loaded_at) AS last,
+         bool_and(c.status = 'ok') AS ok
+  FROM feed_files f LEFT JOIN controls c ON c.file_name = f.file_name AND c.is_current
+  GROUP BY 1, 2, 3)
+SELECT g.business_date, g.feed, count(p.file_name) AS files, coalesce(sum(p.loads), 0) AS loads,
+       count(*) FILTER (WHERE p.loads > 1) AS resent_files, max(p.last) AS last_loaded_at,
+       count(p.file_name) > 0 AND coalesce(bool_and(coalesce(p.ok, false)), false) AS ready
+FROM grid g LEFT JOIN per_file p ON p.business_date = g.business_date AND p.feed = g.feed
+GROUP BY 1, 2"""
