@@ -55,3 +55,17 @@ MORE = [
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
 def test_more_match_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+RUNS = [
+    (jobs.reconcile_all_dates, ref.RECONCILE_SUMMARY),
+    (jobs.weekly_reconciliation_summary, ref.WEEKLY_RECONCILIATION_SUMMARY),
+    (jobs.stream_rejects, ref.STREAM_REJECTS_MONITOR),
+    (jobs.stream_file_arrivals, ref.STREAM_FILE_ARRIVAL_MONITOR),
+    (jobs.program_alias_effects, ref.PROGRAM_ALIAS_EFFECTS),
+]
+
+
+@pytest.mark.parametrize("job,sql", RUNS, ids=[c[0].__name__ for c in RUNS])
+def test_runs_match_reference_sql(spark, sf001, job, sql):
+    assert_same(job(spark, sf001), sql, sf001)

@@ -709,3 +709,52 @@ SELECT g.business_date, g.feed, count(p.file_name) AS files, coalesce(sum(p.load
        count(p.file_name) > 0 AND coalesce(bool_and(coalesce(p.ok, false)), false) AS ready
 FROM grid g LEFT JOIN per_file p ON p.business_date = g.business_date AND p.feed = g.feed
 GROUP BY 1, 2"""
+
+RECONCILE_SUMMARY = PRELUDE + """,
+reports AS (SELECT * FROM (VALUES ('failed_to_post'), ('overposts'), ('fee_differences'),
+                                  ('network_duplicates'), ('rejects'), ('drawdown')) v(report)),
+rej AS (
+  SELECT business_date, signed_total FROM net_o WHERE outcome IN ('bad_amount', 'unknown_impact', 'null_key')
+  UNION ALL
+  SELECT business_date, signed_total FROM led_o WHERE outcome IN ('bad_amount', 'unknown_impact', 'null_key')),
+parts AS (
+  SELECT business_date, 'failed_to_post' AS report, network_total AS v FROM ftp
+  UNION ALL SELECT business_date, 'overposts', ledger_total FROM ovp
+  UNION ALL SELECT business_date, 'fee_differences', network_total + ledger_total FROM fees
+  UNION ALL SELECT n_business_date, 'network_duplicates', n_signed_total FROM eq WHERE n_is_duplicate
+  UNION ALL SELECT business_date, 'rejects', signed_total FROM rej
+  UNION ALL SELECT business_date, 'drawdown', network_total + ledger_total FROM dd),
+sums AS (SELECT business_date, report, count(*) AS rows, sum(v) AS amount FROM parts GROUP BY ALL)
+SELECT d.business_date, r.report, coalesce(s.rows, 0) AS rows,
+       CAST(coalesce(s.amount, 0) AS DECIMAL(38,2)) AS amount
+FROM dates d CROSS JOIN reports r
+LEFT JOIN sums s ON s.business_date = d.business_date AND s.report = r.report"""
+
+WEEKLY_RECONCILIATION_SUMMARY = ("SELECT CAST(date_trunc('week', business_date) AS DATE) AS week_start, report, "
+                                 "count(DISTINCT business_date) AS days, sum(rows) AS rows, "
+                                 "CAST(sum(amount) AS DECIMAL(38,2)) AS amount FROM ("
+                                 + RECONCILE_SUMMARY + ") GROUP BY 1, 2")
+
+STREAM_REJECTS_MONITOR = ("SELECT business_date, side, reason, count(*) AS rows FROM ("
+                          + REJECTED_ROWS + ") GROUP BY ALL")
+
+STREAM_FILE_ARRIVAL_MONITOR = """
+WITH loads AS (SELECT DISTINCT * FROM feed_files),
+per_file AS (
+  SELECT business_date, feed, file_name, count(*) AS loads,
+         count(*) FILTER (WHERE loaded_at >= CAST(business_date AS TIMESTAMP) + INTERVAL 48 HOUR) AS late,
+         min(loaded_at) AS first, max(loaded_at) AS last
+  FROM loads GROUP BY ALL)
+SELECT business_date, feed, sum(loads) AS loads, count(*) AS files, sum(late) AS late_loads,
+       count(*) FILTER (WHERE loads > 1) AS resent_files, min(first) AS first_loaded_at,
+       max(last) AS last_loaded_at
+FROM per_file GROUP BY ALL"""
+
+PROGRAM_ALIAS_EFFECTS = PRELUDE + """,
+progs AS (SELECT program, count(*) AS rows FROM cur_net WHERE program IS NOT NULL GROUP BY 1),
+r AS (
+  SELECT a.rule_id, a.applies_to, p.program,
+         CASE WHEN a.match_kind = 'substring' THEN replace(p.program, a.from_value, a.to_value)
+              WHEN p.program = a.from_value THEN a.to_value ELSE p.program END AS renamed_to, p.rows
+  FROM program_aliases a CROSS JOIN progs p)
+SELECT rule_id, applies_to, program, renamed_to, rows FROM r WHERE renamed_to <> program"""
