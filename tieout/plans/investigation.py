@@ -27,7 +27,7 @@ def fee_anomaly_scores(r: Reconciliation, min_peers: int = 3) -> DataFrame:
     differences of the same program and merchant (trimmed text) over all dates; with
     fewer than ``min_peers`` of them, the program's fee differences are the peers.
     score = |gap - peer mean| / peer standard deviation (0 when the peers agree
-    exactly). Reviewers read the highest scores first.
+    exactly). Analysts read the highest scores first.
     """
     fees = r.fee_differences().withColumns({
         "gap": (F.col("network_total") + F.col("ledger_total")).cast("decimal(19,2)"),
