@@ -23,20 +23,6 @@ from pyspark.sql import functions as F
 from tieout.functions.money import CENTS, MONEY, parse_money, readable_zero, round_cents
 from tieout.functions.text import apply_aliases, suffix
 
-NETWORK_OUT = [
-    "file_name", "line_no", "business_date", "bin", "program", "last_four", "stan", "local_time",
-    "merchant", "impact", "amount", "fee", "signed_total",
-]
-LEDGER_OUT = [
-    "file_name", "line_no", "business_date", "bank", "program", "last_four", "stan", "local_time",
-    "merchant", "posting_id", "amount", "ledger_total", "signed_total", "settlementdate",
-]
-REJECT_OUT = [
-    "side", "file_name", "line_no", "business_date", "reason", "program", "last_four", "stan",
-    "local_time", "signed_total",
-]
-
-
 def network_typed(current: DataFrame, matching_aliases: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Current network rows with parsed money, aliased program, signed total and outcome.
 

@@ -37,7 +37,9 @@ CONTROL_TABLE = "control_totals"
 def report_frames(r: Reconciliation) -> dict[str, DataFrame]:
     """The published form of every report of a reconciliation."""
     drawdown = r.drawdown()
-    control = r.control_totals(drawdown).withColumn("run_at", F.current_timestamp())
+    now = F.current_timestamp()
+    control = r.control_totals(drawdown).withColumns({
+        "run_at": now, "run_stamp": F.date_format(now, "MM_dd_yyyy_HH_mm_ss")})
     return {
         "failed_to_post": r.failed_to_post(),
         "overposts": r.overposts(),

@@ -31,11 +31,9 @@ from tieout.plans.publish import published_summary, report_frames
 from tieout.plans.reconcile import Reconciliation
 from tieout.session import materialize
 from tieout.sources.sinks import publish_dates, read_published, table_path
-from tieout.sources.tables import (LEDGER_COLUMNS, NETWORK_COLUMNS, FeedTables, current_loads,
-                                   ledger_schema, network_schema)
+from tieout.sources.tables import FeedTables, current_loads, ledger_schema, network_schema
 
 FEED_DATE = {"network": network_file_date, "ledger": ledger_file_date}
-FEED_COLUMNS = {"network": NETWORK_COLUMNS, "ledger": LEDGER_COLUMNS}
 
 
 def _schema(spark: SparkSession, ddl: str) -> StructType:
