@@ -83,8 +83,9 @@ def publish_reconciliation(r: Reconciliation, root: str, check_ready: bool = Tru
         require_ready(daily_file_readiness(t.feed_files, t.network, t.ledger), dates)
     if with_inputs:
         publish_inputs(r, root, dates)
+    # Each report reads materialised inputs (current feeds, pairs, merchant breaks), so
+    # reading it twice (dates present, then rows) costs no recomputation of the cascade.
     for name, frame in report_frames(r).items():
-        frame = materialize(frame)
         publish_dates(frame, root, name, dates)
         if name == "drawdown" and drawdown_csv:
             export_csv_per_date(frame.filter(F.col("business_date").isin(dates)), drawdown_csv)
@@ -112,6 +113,7 @@ def published_summary(spark: SparkSession, root: str, dates: Sequence[date],
 
 def reconcile_business_dates(r: Reconciliation, root: str, check_ready: bool = True) -> DataFrame:
     """Publish every report for the requested dates and return the per-date summary."""
+    r.share_inputs()
     schemas = {name: frame.schema for name, frame in report_frames(r).items()}
     dates = publish_reconciliation(r, root, check_ready=check_ready,
                                    drawdown_csv=table_path(root, "drawdown_csv"), with_inputs=True)
@@ -120,6 +122,7 @@ def reconcile_business_dates(r: Reconciliation, root: str, check_ready: bool = T
 
 def rerun_business_dates(r: Reconciliation, root: str, check_ready: bool = True) -> DataFrame:
     """Re-run the requested dates into existing published tables; return rows per table and date."""
+    r.share_inputs()
     schemas = {name: frame.schema for name, frame in report_frames(r).items()}
     dates = publish_reconciliation(r, root, check_ready=check_ready)
     spark = r.tables.network.sparkSession

@@ -82,6 +82,17 @@ class Reconciliation:
             return df
         return df.filter(F.col("business_date").isin(self.dates))
 
+    def share_inputs(self) -> Reconciliation:
+        """Switch to one materialised feed per side shared by all reports (for multi-report runs)."""
+        if not self.reuse_inputs:
+            self.reuse_inputs = True
+            for name in ("network_current", "ledger_current", "network_matching_current",
+                         "ledger_matching_current", "network_rows", "ledger_rows", "rejects",
+                         "filtered_summary", "exact", "flagged", "relaxed", "_pairing_inputs",
+                         "ledger_after_reversals", "pairs", "breaks"):
+                self.__dict__.pop(name, None)
+        return self
+
     # ---- inputs --------------------------------------------------------------------
     @cached_property
     def network_current(self) -> DataFrame:
