@@ -293,10 +293,10 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
                 sums = [zlib.crc32(ids[e - n:e].astype("<u4").tobytes()) for e, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
                 columns = [part.column("shard"), part.column("doc_id"), part.column("n_tokens"), pa.array(sums, pa.int64())]
                 if with_ids:
-                    columns.append(pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids.astype(np.int64)))
+                    columns.append(pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(columns, ["shard", "doc_id", "n_tokens", "ids_crc32", "ids"][:len(columns)])
 
-    schema = "shard long, doc_id long, n_tokens long, ids_crc32 long" + ", ids array<long>" * with_ids
+    schema = "shard long, doc_id long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
     rows = spark.read.parquet(f"{path}/blocks").mapInArrow(run, schema)
     totals = spark.read.parquet(f"{path}/blocks").groupBy("shard").agg(F.sum("n_tokens").alias("_n"))
     before = totals.select("shard", F.coalesce(F.sum("_n").over(

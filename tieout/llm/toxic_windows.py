@@ -229,6 +229,14 @@ def score_documents(documents: DataFrame, model: ToxicityModel, keep: tuple[str,
                              lambda batch: [model.score(batch.column("text"))])
 
 
+def drop_toxic(documents: DataFrame, model: ToxicityModel, least_score: float = LEAST_SCORE) -> DataFrame:
+    """``documents`` without the rows that score at least ``least_score``."""
+    names = documents.columns
+    inner = [c if c == "text" else f"_{i}" for i, c in enumerate(names)]  # no name can clash with the score
+    kept = score_documents(documents.toDF(*inner), model, tuple(inner)).where(F.col("score") < least_score)
+    return kept.drop("score").toDF(*names)
+
+
 def fit_from_tables(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The model learnt from ``labels.toxic``, without the fold kept for measuring it."""
     rows, y = labelled_texts(documents, labels, "toxic", TRAINING_TEXTS_PER_CLASS, (FOLDS, HELD_OUT_FOLD))
