@@ -34,8 +34,8 @@ from tieout.llm import wordbytes as wb
 from tieout.llm.components import connected_components
 from tieout.session import bounded_broadcast, materialize
 
-#: Regions up to this many sets are joined in one task.
-LEAF_SETS = 256
+#: Regions whose sets have up to this many shingles in all are joined in one task.
+LEAF_SHINGLES = 500_000
 #: Pivots for a region that is split.
 PIVOTS = 8
 #: A split must leave at most this share of a region in each cell, else blocks are used.
@@ -152,47 +152,48 @@ def _join_region(sets: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def _split(members: DataFrame, sets: DataFrame, percent: int, level: int) -> DataFrame:
-    """Members of the Voronoi cells of large regions: ``region``, ``a`` and ``parent_sets``."""
+    """Members of the Voronoi cells of large regions: ``region``, ``a``, ``size`` and ``parent``, the load of the region split."""
     rank = F.pmod(F.xxhash64("a", F.lit(level)), F.lit(1 << 40))
     pivots = (members.where(rank < F.lit(PIVOTS * float(1 << 40)) / F.col("n")).join(sets, "a")
               .select("region", F.col("a").alias("pivot"), F.col("shingles").alias("around")))
     common = F.size(F.array_intersect("shingles", "around"))
     near = (members.join(sets, "a").join(pivots, "region").select(
-        "region", "n", "a", "pivot", (1 - common / (F.size("shingles") + F.size("around") - common)).alias("distance")))
+        "region", "load", "a", "size", "pivot", (1 - common / (F.size("shingles") + F.size("around") - common)).alias("distance")))
     near = materialize(near)
     home = near.groupBy("region", "a").agg(F.min("distance").alias("home"))
     window = 2 * (1 - percent / 100) + 1e-9
     return (near.join(home, ["region", "a"]).where(F.col("distance") <= F.col("home") + window)
-            .select(F.xxhash64("region", "pivot").alias("region"), "a", F.col("n").alias("parent_sets")))
+            .select(F.xxhash64("region", "pivot").alias("region"), "a", "size", F.col("load").alias("parent")))
 
 
 def _deal(members: DataFrame) -> DataFrame:
     """Every two blocks of a region meet in a region of their own."""
-    blocks = F.ceil(F.col("n") * 2 / LEAF_SETS)
+    blocks = F.ceil(F.col("load") * 2 / LEAF_SHINGLES)
     own = F.pmod(F.xxhash64("a", F.lit("block")), blocks)
     return (members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
             .select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"), "a"))
 
 
 def region_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (u, v) between the sets of each region. ``members`` has ``region`` and ``a``."""
+    """Links (u, v) between the sets of each region. ``members`` has ``region``, ``a`` and ``size``."""
     def join(small: DataFrame) -> DataFrame:
         return (small.select("region", "a").join(sets, "a").groupBy("region")
                 .applyInPandas(lambda x: _join_region(x, percent), "u string, v string"))
 
     def with_sizes(rows: DataFrame) -> DataFrame:
-        return rows.join(rows.groupBy("region").agg(F.count(F.lit(1)).alias("n")), "region")
+        return rows.join(rows.groupBy("region").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("load")), "region")
 
-    rows = materialize(with_sizes(members.withColumn("parent_sets", F.lit(None).cast("long"))))
-    links, level = join(rows.where(F.col("n") <= LEAF_SETS)), 0
+    fits = F.col("load") <= LEAF_SHINGLES
+    rows = materialize(with_sizes(members.withColumn("parent", F.lit(None).cast("long"))))
+    links, level = join(rows.where(fits)), 0
     while True:
-        large = rows.where(F.col("n") > LEAF_SETS)
-        stuck = F.coalesce(F.col("n") > LEAST_SHRINK * F.col("parent_sets"), F.lit(False))
+        large = rows.where(~fits)
+        stuck = F.coalesce(F.col("load") > LEAST_SHRINK * F.col("parent"), F.lit(False))
         if large.isEmpty():
             return links
         links = links.unionAll(join(_deal(large.where(stuck))))
         rows = materialize(with_sizes(_split(large.where(~stuck), sets, percent, level)))
-        links, level = links.unionAll(join(rows.where(F.col("n") <= LEAF_SETS))), level + 1
+        links, level = links.unionAll(join(rows.where(fits))), level + 1
 
 
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -203,10 +204,10 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     A null doc_id counts as the largest.
     """
     profile = materialize(profile_sets(documents, n, percent).withColumn("set_id", F.concat_ws("-", F.hex("a"), F.hex("b"))))
-    keys = profile.select("a", F.explode("keys").alias("key"))
+    keys = profile.select("a", F.col("n_shingles").alias("size"), F.explode("keys").alias("key"))
     shared = materialize(keys.groupBy("key").agg(F.min("a").alias("region"), F.max("a").alias("last"))
                          .where(F.col("region") < F.col("last")).drop("last"))
-    members = materialize(keys.join(bounded_broadcast(shared, BROADCAST_ROWS), "key").select("region", "a").distinct())
+    members = materialize(keys.join(bounded_broadcast(shared, BROADCAST_ROWS), "key").select("region", "a", "size").distinct())
     live = profile.join(bounded_broadcast(members.select("a").distinct(), BROADCAST_ROWS), "a", "left_semi")
     texts = materialize(live.groupBy("set_id").agg(F.min("text_key").alias("text_key")).select("text_key").distinct())
 
