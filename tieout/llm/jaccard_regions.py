@@ -197,11 +197,11 @@ def region_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame
 
 
 def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, text_key, ``n_shingles`` and ``component_id`` (smallest doc_id reachable by links) for every row.
+    """doc_id, text_key, ``n_shingles``, ``component_id`` (smallest doc_id reachable by links) and ``group`` for every row.
 
     Two texts link when the Jaccard similarity of their sets of ``n``-word shingles is at
     least ``percent``. Texts without words link with nothing. Equal rows share a component.
-    A null doc_id counts as the largest.
+    ``group`` names it even where all its ids are null; it is null for texts without words.
     """
     profile = materialize(profile_sets(documents, n, percent).withColumn("set_id", F.concat_ws("-", F.hex("a"), F.hex("b"))))
     keys = profile.select("a", F.col("n_shingles").alias("size"), F.explode("keys").alias("key"))
@@ -224,9 +224,10 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     roots = connected_components(region_links(members, sets, percent))
     classes = profile.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     rooted = classes.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("set_id", "component_id")
+    named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("set_id", "root", "component_id")
     return profile.join(named, "set_id", "left").select(
-        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.col("root").alias("group"))
 
 
 def keep_first(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -235,10 +236,10 @@ def keep_first(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     Texts without words all stay, as they are similar to nothing.
     """
     found = materialize(similar_documents(documents, n, percent).where("n_shingles > 0"))
-    each = found.groupBy("component_id", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows"))
-    first = each.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
-    same = F.col("component_id").eqNullSafe(F.col("c")) & F.struct("doc_id", "text_key").eqNullSafe(F.col("first"))
-    judged = materialize(each.join(first.withColumnRenamed("component_id", "c"), same, "left")
+    each = found.groupBy("group", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows"))
+    first = each.groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
+    same = (F.col("group") == F.col("g")) & F.struct("doc_id", "text_key").eqNullSafe(F.col("first"))
+    judged = materialize(each.join(first.withColumnRenamed("group", "g"), same, "left")
                          .select(F.col("doc_id").alias("_d"), F.col("text_key").alias("_t"), F.col("first").isNull().alias("drop"), "rows")
                          .where("drop or rows > 1"))
     here = F.col("doc_id").eqNullSafe(F.col("_d")) & (F.xxhash64("text") == F.col("_t"))
