@@ -214,7 +214,7 @@ def fit_toxicity(texts: pa.Array, y: np.ndarray, toxic_share: float, least_steps
             real = steps < length[some]
             _step(model, units[np.where(real, first[some] + steps, 0)], real, y[text[some]].astype(np.float32), moments,
                   rate * (1 - done / passes))
-        telling = model.score_windows(units, bounds)[3]
+        telling = np.concatenate([model.score_windows(u, b)[3] for u, b in parts])  # part by part, to bound memory
     model._kept = {}
     model.prior = odds(np.clip(toxic_share, 0.001, 0.999)) - odds(y.mean())
     return model
