@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from tests.fixtures import golden_tables
+from tieout.operators.clusters import connected_labels
 from tieout.plans.analytics import linked_transaction_clusters
 from tieout.plans.reconcile import Reconciliation
 
@@ -50,3 +51,9 @@ def test_clusters_match_union_find(spark):
            for x in linked_transaction_clusters(r).collect()}
     assert got == want
     assert max(size for _, size in got.values()) > 1
+
+
+def test_a_chain_of_a_hundred_links_is_one_cluster(spark):
+    rows = [(i, i // 2, (i + 1) // 2) for i in range(101)]
+    nodes = spark.createDataFrame(rows, "id long, a long, b long")
+    assert {r.label for r in connected_labels(nodes, "id", ["a", "b"]).collect()} == {0}

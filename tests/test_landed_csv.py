@@ -34,3 +34,13 @@ def test_ledger_round_trip_several_files(spark):
     _write(day2, folder, "ledger_detail_2019_03_06_s000.csv", LEDGER_COLUMNS[::2] + LEDGER_COLUMNS[1::2])
     got = read_landed_csv(spark, folder, "ledger", loaded_at=dt.datetime(2019, 3, 6, 2, 0, 0))
     assert normalized(got.collect()) == normalized(day1.unionByName(day2).collect())
+
+
+def test_columns_beyond_many_others_are_read(spark):
+    folder = tempfile.mkdtemp(prefix="tieout-landed-")
+    wide = network_frame(spark, GOLDEN_NETWORK).toPandas()[NETWORK_COLUMNS]
+    for i in range(300):
+        wide.insert(0, f"unused_{i}", "x")
+    wide.to_csv(os.path.join(folder, "NSF_SETTLE_20190305_S000.CSV"), index=False)
+    got = read_landed_csv(spark, folder, "network", loaded_at=LOADED)
+    assert normalized(got.collect()) == normalized(network_frame(spark, GOLDEN_NETWORK).collect())

@@ -37,9 +37,9 @@ def parse_settlement_date(text: Column | str) -> Column:
     text must match one of the forms, else the result is null.
     """
     t = F.replace(_col(text), F.lit("-"), F.lit("/"))
-    ymd = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
-    mdy4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-    mdy2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+    ymd = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})\z"
+    mdy4 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+    mdy2 = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
     return (
         F.when(t.rlike(ymd), _ymd(F.regexp_extract(t, ymd, 1), F.regexp_extract(t, ymd, 2),
                                   F.regexp_extract(t, ymd, 3)))
@@ -75,7 +75,7 @@ def local_date_before(business_date: Column | str, month_day: Column | str) -> C
     """
     bd = _col(business_date)
     md = F.substring(_col(month_day), 1, 5)
-    pat = r"^([0-9]{2})/([0-9]{2})$"
+    pat = r"^([0-9]{2})/([0-9]{2})\z"
     m = F.regexp_extract(md, pat, 1)
     d = F.regexp_extract(md, pat, 2)
     this_year = _ymd(F.year(bd).cast("string"), m, d)

@@ -21,9 +21,9 @@ WIDE_CENTS = "decimal(38,2)"
 WIDE_MONEY = "decimal(38,3)"
 
 # A money text in its canonical two-decimal form.
-PLAIN_TWO_DECIMALS = r"^-?[0-9]+\.[0-9]{2}$"
+PLAIN_TWO_DECIMALS = r"^-?[0-9]+\.[0-9]{2}\z"
 # What a cleaned money text must look like to be read at all.
-READABLE_MONEY = r"^-?[0-9]+(\.[0-9]{1,3})?$"
+READABLE_MONEY = r"^-?[0-9]+(\.[0-9]{1,3})?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from tieout.session import materialize
 
-# Rounds needed grow with the longest chain of links; stop well past any real chain.
-MAX_ROUNDS = 64
-
 
 def connected_labels(nodes: DataFrame, id_col: str, keys: Sequence[str]) -> DataFrame:
     """``nodes`` with ``label``: the smallest ``id_col`` value in the node's component.
@@ -29,7 +26,7 @@ def connected_labels(nodes: DataFrame, id_col: str, keys: Sequence[str]) -> Data
     linked when they hold the same non-null value in the same key column.
     """
     current = materialize(nodes.withColumn("label", F.col(id_col)))
-    for _ in range(MAX_ROUNDS):
+    while True:
         best = F.col("label")
         joined = current
         for i, k in enumerate(keys):
@@ -40,10 +37,12 @@ def connected_labels(nodes: DataFrame, id_col: str, keys: Sequence[str]) -> Data
         step = joined.select(*nodes.columns, F.col("label").alias("_old"), best.alias("label"))
         step = materialize(step)
         changed = step.filter(F.col("label") != F.col("_old")).limit(1).count()
-        current = step.drop("_old")
         if changed == 0:
-            return current
-    raise RuntimeError(f"link chains longer than {MAX_ROUNDS} rounds")
+            return step.drop("_old")
+        # A label is itself a node: taking over that node's label shortens long chains.
+        ahead = step.groupBy(F.col(id_col).alias("_node")).agg(F.min("label").alias("_next"))
+        current = (step.join(ahead, F.col("label") == F.col("_node"), "left")
+                   .select(*nodes.columns, F.coalesce("_next", "label").alias("label")))
 
 
 def cluster_sizes(labelled: DataFrame) -> DataFrame:

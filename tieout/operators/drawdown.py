@@ -66,14 +66,16 @@ def drawdown_by_bank(network_current: DataFrame, ledger_current: DataFrame, bank
     (0.00 for a missing side); ``net`` is their sum, the ledger being in its own sign.
     """
     scope = bounded_broadcast(bank_scope(bank_bins, banks))
-    names = bounded_broadcast(bank_scope(bank_bins, banks).select("bank").distinct())
     net = (network_drawdown_rows(network_current, drawdown_aliases)
            .join(scope, "bin")
            .select("business_date", "bank", "program", F.col("total").alias("_n"),
                    F.lit(None).cast("decimal(18,3)").alias("_l")))
-    led = (ledger_drawdown_rows(ledger_current)
-           .join(names, "bank")
-           .select("business_date", "bank", "program", F.lit(None).cast("decimal(18,3)").alias("_n"),
+    led = ledger_drawdown_rows(ledger_current)
+    if banks is None:
+        led = led.join(bounded_broadcast(scope.select("bank").distinct()), "bank")
+    else:  # a requested bank counts even without a listed BIN
+        led = led.filter(F.col("bank").isin(list(banks)))
+    led = (led.select("business_date", "bank", "program", F.lit(None).cast("decimal(18,3)").alias("_n"),
                    F.col("total").alias("_l")))
     sums = net.unionByName(led).groupBy("business_date", "bank", "program").agg(
         F.sum("_n").alias("_n"), F.sum("_l").alias("_l"))

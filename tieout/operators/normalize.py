@@ -26,8 +26,8 @@ from tieout.functions.text import apply_aliases, suffix
 def network_typed(current: DataFrame, matching_aliases: Sequence[tuple[str, str, str]]) -> DataFrame:
     """Current network rows with parsed money, aliased program, signed total and outcome.
 
-    Money texts are parsed once, in their own projection; everything else is derived
-    from the parsed columns, so each regular expression runs once per row.
+    Money texts are parsed in their own projection; everything else is derived from the
+    parsed columns. The signed total of an unreadable amount or fee is null.
     """
     parsed = current.withColumns({
         "_amount": parse_money("amount"),
@@ -35,7 +35,7 @@ def network_typed(current: DataFrame, matching_aliases: Sequence[tuple[str, str,
         "_program": apply_aliases(F.col("program"), matching_aliases),
     })
     amount, fee = F.col("_amount"), F.col("_fee")
-    value = amount + F.coalesce(fee, F.lit(0))
+    value = amount + F.when(F.col("fee").isNull(), F.lit(0)).otherwise(fee)  # null with an unreadable fee
     impact = F.col("impact")
     signed = (F.when(impact == "Debit", value).when(impact == "Credit", -value))
     reject = (

@@ -122,8 +122,9 @@ net_o AS (
          WHEN program IS NULL OR stan IS NULL OR locDateTime IS NULL THEN 'null_key'
          WHEN p_amount + coalesce(p_fee, 0) = 0 THEN 'zero_total'
          ELSE 'kept' END AS outcome,
-    CAST(round_even(CASE impact WHEN 'Debit' THEN p_amount + coalesce(p_fee, 0)
-                                WHEN 'Credit' THEN -(p_amount + coalesce(p_fee, 0)) END, 2)
+    CAST(round_even(CASE WHEN fee IS NOT NULL AND p_fee IS NULL THEN NULL
+                         WHEN impact = 'Debit' THEN p_amount + coalesce(p_fee, 0)
+                         WHEN impact = 'Credit' THEN -(p_amount + coalesce(p_fee, 0)) END, 2)
          AS DECIMAL(18,2)) AS signed_total
   FROM net_t),
 nn AS (

@@ -27,8 +27,6 @@ from tieout.sources.tables import LEDGER_COLUMNS, NETWORK_COLUMNS
 
 # One row per file block (or per file); broadcast below this many.
 MAX_BLOCKS_BROADCAST = 1_000_000
-# Most fields a landed line may hold; fields beyond it are ignored.
-MAX_FIELDS = 256
 
 
 def numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -54,10 +52,14 @@ def read_landed_csv(spark: SparkSession, paths: str | Sequence[str], feed: str,
     ``loaded_at`` defaults to each file's modification time.
     """
     columns = NETWORK_COLUMNS if feed == "network" else LEDGER_COLUMNS
-    ddl = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
-    lines = numbered_lines(spark, paths).withColumn(
+    lines = numbered_lines(spark, paths)
+    # Fields are bound by the header's names, so none beyond the widest header is needed.
+    commas = F.length("value") - F.length(F.replace("value", F.lit(",")))
+    width = (lines.filter(F.col("line_no") == 1).agg(F.max(commas)).first()[0] or 0) + 1
+    ddl = ", ".join(f"f{i} string" for i in range(width))
+    lines = lines.withColumn(
         "_fields", F.from_csv("value", ddl, {"mode": "PERMISSIVE", "nullValue": ""}))
-    as_array = F.array(*[F.col(f"_fields.f{i}") for i in range(MAX_FIELDS)])
+    as_array = F.array(*[F.col(f"_fields.f{i}") for i in range(width)])
     headers = lines.filter(F.col("line_no") == 1).select("_path", as_array.alias("_header"))
     rows = (lines.filter((F.col("line_no") > 1) & (F.col("value") != ""))
             .join(bounded_broadcast(headers, MAX_BLOCKS_BROADCAST), "_path")

@@ -64,6 +64,6 @@ def export_csv_per_date(df: DataFrame, path: str, order: str = "program") -> Non
     Each date goes to one task (the drawdown has a handful of rows per date), which is
     what makes it a single file per date folder.
     """
-    (df.repartition(PARTITION).sortWithinPartitions(order)
+    (df.repartition(PARTITION).sortWithinPartitions(PARTITION, order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
      .partitionBy(PARTITION).csv(path))
