@@ -5,8 +5,9 @@ be close to it. Unrelated texts, however, are all at a distance of about 1, wher
 tells them apart. The join therefore begins with regions that only related texts share:
 
 1. A set is dealt into slices by its shingles' hashes. Two sets that link differ in at most
-   D shingles, so with more than D slices at least one is equal in both. Sets that share an
-   equal slice form a region around its smallest set, the pivot. No link is lost.
+   D shingles, so with over twice as many slices more than half of them are equal in both. A
+   set with fewer slices that others share links with nothing and is set aside. The others
+   form regions: sets that share a slice, around the smallest one, the pivot. No link is lost.
 2. A region that is too large for one task gets pivots of its own. Each set goes to the
    Voronoi cell of its nearest pivot and, as a copy, to every cell whose pivot is at most
    twice the link distance farther: by the triangle inequality all links stay inside a cell.
@@ -21,7 +22,7 @@ as one spanning star per group, so a group of copies never becomes a list of all
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -40,8 +41,12 @@ LEAF_SHINGLES = 500_000
 PIVOTS = 8
 #: A split must leave at most this share of a region in each cell, else blocks are used.
 LEAST_SHRINK = 0.7
-#: Slices beyond the greatest difference, so that an equal slice is hardly ever an empty one.
+#: Slices beyond twice the greatest difference, so that an equal slice is hardly ever an empty one.
 SPARE_SLICES = 3
+#: Slice keys are compared in buckets, one for so many shingles of the whole table.
+BUCKET_SHINGLES = 4_000_000
+#: Bytes kept of a key within its bucket.
+KEY_BYTES = 5
 #: Tables up to this many rows are broadcast; larger ones are joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 _RING = 1.5
@@ -72,23 +77,24 @@ def _totals(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return sums[bounds[1:]] - sums[bounds[:-1]]
 
 
-def slice_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of each text's slices, and the texts' bounds among them.
+def slice_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Slicings, one after another: their keys, their bounds among these, their texts, and how many keys must be shared.
 
-    Two sets that link have a key in common. How many slices there are depends on the size
-    of the smaller set, so a set is sliced once for each size class its partner may have.
+    How many slices there are depends on the size of the smaller set, so a set is sliced once
+    for each size class its partner may have. Sets that link have a slicing in which both
+    share at least the number of keys given.
     """
     sizes = np.diff(bounds)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     edges = np.unique(np.ceil(_RING ** np.arange(60)).astype(np.int64))
     smallest = np.searchsorted(edges, -(-percent * sizes // 100), side="right") - 1
     largest = np.searchsorted(edges, sizes, side="right") - 1
-    keys, texts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    keys, counts, texts, least = ([np.zeros(0, t)] for t in (np.uint64, np.int64, np.int64, np.int64))
     spread, value = wb.mix(grams), wb.mix(grams + np.uint64(7))
     for step in range(int((largest - smallest).max(initial=0)) + 1):
         ring = smallest + step
         differ = (100 - percent) * (edges[ring + 1] - 1) // percent
-        slices = np.where((ring <= largest) & (sizes > 0) & (differ > 0), differ + 1 + SPARE_SLICES, 0)
+        slices = np.where((ring <= largest) & (sizes > 0) & (differ > 0), 2 * differ + 1 + SPARE_SLICES, 0)
         first = np.cumsum(slices) - slices
         used = slices[owner] > 0
         at = first[owner[used]] + (spread[used] % slices[owner[used]].astype(np.uint64)).astype(np.int64)
@@ -97,13 +103,14 @@ def slice_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
         filled = np.bincount(at, minlength=len(total)) > 0
         text = np.repeat(np.arange(len(sizes)), slices)
         empty = slices - np.bincount(text[filled], minlength=len(sizes))
-        give = filled | (empty > SPARE_SLICES)[text]  # an empty slice counts only where all equal ones may be empty
+        give = filled | (empty >= slices - differ)[text]  # an empty slice counts only where all equal ones may be empty
         number = np.arange(len(total)) - first[text]
         keys.append(wb.mix(total + wb.mix((number * 64 + ring[text]).astype(np.uint64)))[give])
-        texts.append(text[give])
-    text = np.concatenate(texts)
-    order = np.argsort(text, kind="stable")
-    return np.concatenate(keys)[order], np.searchsorted(text[order], np.arange(len(sizes) + 1))
+        sliced = np.flatnonzero(slices)
+        texts.append(sliced)
+        counts.append(np.bincount(text[give], minlength=len(sizes))[sliced])
+        least.append(np.maximum(counts[-1] - differ[sliced], 1))
+    return np.concatenate(keys), np.cumsum(np.concatenate([[0], *counts])), np.concatenate(texts), np.concatenate(least)
 
 
 def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -115,17 +122,91 @@ def _set_names(grams: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
     return [wb.mix(_totals(wb.mix(grams + np.uint64(salt)), bounds)).view(np.int64) for salt in (1, 2)]
 
 
-def profile_sets(documents: DataFrame, n: int, percent: int) -> DataFrame:
-    """doc_id, text_key, ``n_shingles``, the set's names ``a`` and ``b``, and its slice ``keys`` for every row."""
+def profile_sets(documents: DataFrame, n: int) -> DataFrame:
+    """doc_id, text_key, ``n_shingles`` and the set's names ``a`` and ``b`` for every row."""
     def compute(batch: pa.RecordBatch) -> list:
         grams, bounds = shingle_sets(batch.column("text"), n)
-        return [np.diff(bounds), *_set_names(grams, bounds), _lists(*slice_keys(grams, bounds, percent))]
+        return [np.diff(bounds), *_set_names(grams, bounds)]
 
-    fields = [StructField(c, LongType()) for c in ("n_shingles", "a", "b")] + [StructField("keys", ArrayType(LongType()))]
+    fields = [StructField(c, LongType()) for c in ("n_shingles", "a", "b")]
     return wb.derive_columns(documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), ("doc_id", "text_key"),
                              "text", fields, compute)
 
 
+def _short_keys(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Keys cut to their bucket and ``KEY_BYTES`` bytes. Keys that differ may rarely become equal: that costs a comparison."""
+    bits = np.uint64(8 * KEY_BYTES)
+    return (((keys >> bits) % np.uint64(buckets) << bits) | (keys & ((np.uint64(1) << bits) - np.uint64(1)))).view(np.int64)
+
+
+def shared_keys(documents: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+    """Slice keys that different sets have in common: ``key`` and the smallest of those sets, ``region``.
+
+    Keys travel packed, a row for each bucket and run of texts. A run gives only the smallest
+    and the largest set of each key, so a key that very many texts share stays small.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            for start, end in wb.runs(texts):
+                grams, bounds = shingle_sets(texts.slice(start, end - start), n)
+                keys, key_bounds, text, _ = slice_keys(grams, bounds, percent)
+                if not len(keys):
+                    continue
+                keys, names = _short_keys(keys, buckets), np.repeat(_set_names(grams, bounds)[0][text], np.diff(key_bounds))
+                order = np.lexsort((names, keys))
+                keys, names = keys[order], names[order]
+                edge = np.append(True, keys[1:] != keys[:-1])
+                ends = np.append(edge[1:], True) & ~(edge & np.append(edge[1:], True))
+                keys, names = keys[edge | ends], names[edge | ends]
+                bucket = keys >> (8 * KEY_BYTES)
+                order = np.lexsort((names, bucket))  # runs of equal names take little room in a shuffle
+                keys, names, bucket = keys[order], names[order], bucket[order]
+                cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(keys))
+                packed = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(bucket[cuts[:-1]]), pa.array([packed[i:j].tobytes() for i, j in zip(cuts, cuts[1:], strict=False)]),
+                    pa.ListArray.from_arrays(cuts.astype(np.int32), names)], ["bucket", "keys", "names"])
+
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        packed = np.frombuffer(b"".join(rows["keys"]), np.uint8).reshape(-1, KEY_BYTES)
+        keys = np.zeros((len(packed), 8), np.uint8)
+        keys[:, :KEY_BYTES] = packed
+        keys, names = keys.view(np.int64).ravel(), np.concatenate(rows["names"].to_list())
+        order = np.lexsort((names, keys))
+        keys, names = keys[order], names[order]
+        edge = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        low, high = names[edge], names[np.append(edge[1:], len(keys)) - 1]
+        several = low < high
+        return pd.DataFrame({"key": keys[edge][several] + (int(rows["bucket"].iloc[0]) << 8 * KEY_BYTES), "region": low[several]})
+
+    return (documents.select("text").mapInArrow(pack, "bucket long, keys binary, names array<long>")
+            .groupBy("bucket").applyInPandas(find, "key long, region long"))
+
+
+def region_members(documents: DataFrame, n: int, percent: int, shingles: int) -> DataFrame:
+    """The regions of all sets that may link with another: ``region``, ``a`` and ``size``."""
+    buckets = 1 + shingles // BUCKET_SHINGLES
+
+    def slicings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text")
+            for start, end in wb.runs(texts):
+                grams, bounds = shingle_sets(texts.slice(start, end - start), n)
+                keys, key_bounds, text, least = slice_keys(grams, bounds, percent)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_set_names(grams, bounds)[0][text]), pa.array(np.diff(bounds)[text]), pa.array(least),
+                     _lists(_short_keys(keys, buckets), key_bounds)], ["a", "size", "least", "keys"])
+
+    keys = (documents.select("text").mapInArrow(slicings, "a long, size long, least long, keys array<long>")
+            .withColumn("slicing", F.monotonically_increasing_id()).withColumn("key", F.explode("keys")).drop("keys"))
+    shared = materialize(shared_keys(documents, n, percent, buckets))
+    found = keys.join(bounded_broadcast(shared, BROADCAST_ROWS), "key")
+    enough = F.count(F.lit(1)) >= F.max("least")
+    return materialize(found.groupBy("slicing", "a", "size").agg(F.collect_set("region").alias("regions"), enough.alias("enough"))
+                       .where("enough").select(F.explode("regions").alias("region"), "a", "size").distinct())
+
+
 def _join_region(sets: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links inside one region, as (u, v) with v the smallest set that u is connected with here."""
     sets = sets.drop_duplicates(["a", "b"]).sort_values(["a", "b"])
@@ -203,11 +284,9 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     least ``percent``. Texts without words link with nothing. Equal rows share a component.
     ``group`` names it even where all its ids are null; it is null for texts without words.
     """
-    profile = materialize(profile_sets(documents, n, percent).withColumn("set_id", F.concat_ws("-", F.hex("a"), F.hex("b"))))
-    keys = profile.select("a", F.col("n_shingles").alias("size"), F.explode("keys").alias("key"))
-    shared = materialize(keys.groupBy("key").agg(F.min("a").alias("region"), F.max("a").alias("last"))
-                         .where(F.col("region") < F.col("last")).drop("last"))
-    members = materialize(keys.join(bounded_broadcast(shared, BROADCAST_ROWS), "key").select("region", "a", "size").distinct())
+    profile = materialize(profile_sets(documents, n).withColumn("set_id", F.concat_ws("-", F.hex("a"), F.hex("b"))))
+    shingles = profile.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    members = region_members(documents, n, percent, shingles)
     live = profile.join(bounded_broadcast(members.select("a").distinct(), BROADCAST_ROWS), "a", "left_semi")
     texts = materialize(live.groupBy("set_id").agg(F.min("text_key").alias("text_key")).select("text_key").distinct())
 
