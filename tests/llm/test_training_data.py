@@ -244,3 +244,8 @@ def test_token_files_round_trip(spark, documents, empty, tmp_path):
     assert [r.doc_id for r in rows if r.doc_id is not None] == sorted(r.doc_id for r in rows if r.doc_id is not None)
     coded_tokens.write_tokens(empty, f"{tmp_path}/none", path)
     assert coded_tokens.read_tokens(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_runs_without_phrases_keep_the_column_types():
+    columns = [license_diagonals._phrase_columns(pa.RecordBatch.from_pydict({"text": [text]})) for text in ("no phrase", "mit license")]
+    assert columns[0][-1].type == columns[1][-1].type == pa.list_(pa.string())

@@ -73,7 +73,8 @@ def _phrase_columns(batch: pa.RecordBatch) -> list:
     np.minimum.at(first, owner, place)
     np.maximum.at(last, owner, place)
     none = count == 0
-    return [np.diff(words.bounds), count, pa.array(first, mask=none), pa.array(last, mask=none), [sorted(x) for x in found]]
+    return [np.diff(words.bounds), count, pa.array(first, mask=none), pa.array(last, mask=none),
+            pa.array([sorted(x) for x in found], pa.list_(pa.string()))]
 
 
 def scan_phrases(documents: DataFrame, keep: tuple[str, ...]) -> DataFrame:
