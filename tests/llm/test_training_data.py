@@ -141,6 +141,15 @@ def test_similar_texts_match_brute_force(documents, monkeypatch, n, percent, lea
     assert kept.count() == len({k for s, k in zip(sets, root) if s}) + sum(not s for s in sets)
 
 
+def test_every_large_region_is_split_around_a_pivot(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_regions, "LEAF_SHINGLES", 20)
+    monkeypatch.setattr(jaccard_regions, "PIVOTS", 1)
+    rows = [(i // 3, i, i, 10, str(i), [*range(9), 9 + i % 3]) for i in range(120)]
+    sets = spark.createDataFrame(rows, "region long, a long, b long, size long, set_id string, shingles array<long>")
+    links = jaccard_regions.region_links(sets.select("region", "a", "size"), sets.select("a", "b", "set_id", "shingles"), 80)
+    assert {int(r.u) for r in links.collect()} == {i for i in range(120) if i % 3}
+
+
 def test_no_documents_have_no_groups(empty):
     assert jaccard_regions.similar_documents(empty).count() == 0
 

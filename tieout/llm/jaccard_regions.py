@@ -27,7 +27,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField
 
@@ -234,8 +234,8 @@ def _join_region(sets: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 def _split(members: DataFrame, sets: DataFrame, percent: int, level: int) -> DataFrame:
     """Members of the Voronoi cells of large regions: ``region``, ``a``, ``size`` and ``parent``, the load of the region split."""
-    rank = F.pmod(F.xxhash64("a", F.lit(level)), F.lit(1 << 40))
-    pivots = (members.where(rank < F.lit(PIVOTS * float(1 << 40)) / F.col("n")).join(sets, "a")
+    rank = F.row_number().over(Window.partitionBy("region").orderBy(F.xxhash64("a", F.lit(level)), "a"))
+    pivots = (members.withColumn("rank", rank).where(F.col("rank") <= PIVOTS).join(sets, "a")
               .select("region", F.col("a").alias("pivot"), F.col("shingles").alias("around")))
     common = F.size(F.array_intersect("shingles", "around"))
     near = (members.join(sets, "a").join(pivots, "region").select(
