@@ -150,6 +150,21 @@ def test_every_large_region_is_split_around_a_pivot(spark, monkeypatch):
     assert {int(r.u) for r in links.collect()} == {i for i in range(120) if i % 3}
 
 
+@pytest.mark.parametrize("size", [4, 8, 12])
+def test_linked_sets_share_as_many_slices_as_asked(size):
+    """Each set and its partner with one more shingle, also where few slices hold all shingles."""
+    pairs = 5000
+    grams = np.random.default_rng(5).integers(0, 1 << 63, (pairs, size + 1)).astype(np.uint64)
+    sizes = np.tile([size, size + 1], pairs)
+    both = np.concatenate([np.concatenate([g[:-1], g]) for g in grams])
+    keys, bounds, texts, least = jaccard_regions.slice_keys(both, np.concatenate([[0], np.cumsum(sizes)]), 80)
+    slicings = [[] for _ in sizes]
+    for i, text in enumerate(texts):
+        slicings[text].append((set(keys[bounds[i]:bounds[i + 1]].tolist()), least[i]))
+    for a, b in zip(slicings[::2], slicings[1::2], strict=True):
+        assert any(len(x & y) >= max(m, n) for x, m in a for y, n in b)
+
+
 def test_no_documents_have_no_groups(empty):
     assert jaccard_regions.similar_documents(empty).count() == 0
 

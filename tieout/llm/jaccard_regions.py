@@ -103,13 +103,15 @@ def slice_keys(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
         filled = np.bincount(at, minlength=len(total)) > 0
         text = np.repeat(np.arange(len(sizes)), slices)
         empty = slices - np.bincount(text[filled], minlength=len(sizes))
-        give = filled | (empty >= slices - differ)[text]  # an empty slice counts only where all equal ones may be empty
+        sparse = empty >= slices - differ  # an empty slice counts only where all equal ones may be empty
+        give = filled | sparse[text]
         number = np.arange(len(total)) - first[text]
         keys.append(wb.mix(total + wb.mix((number * 64 + ring[text]).astype(np.uint64)))[give])
         sliced = np.flatnonzero(slices)
         texts.append(sliced)
         counts.append(np.bincount(text[give], minlength=len(sizes))[sliced])
-        least.append(np.maximum(counts[-1] - differ[sliced], 1))
+        # the partner of a sparse set may give no keys for empty slices, so one filled slice must do
+        least.append(np.where(sparse[sliced], 1, np.maximum(counts[-1] - differ[sliced], 1)))
     return np.concatenate(keys), np.cumsum(np.concatenate([[0], *counts])), np.concatenate(texts), np.concatenate(least)
 
 
