@@ -246,6 +246,22 @@ def test_archives_round_trip_with_revisits(spark, tmp_path):
         assert (got[page].payload_bytes, got[page].payload_digest) == (len(data), hashlib.sha256(data).hexdigest())
 
 
+def archive_record(kind, name, block, *headers):
+    lines = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: {name}", *headers, f"Content-Length: {len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_payloads_begin_after_http_headers_of_any_length():
+    """The cookies are made up for the test."""
+    http = "Content-Type: application/http; msgtype=response"
+    head = b"HTTP/1.1 200 OK\r\n" + b"Set-Cookie: made=up\r\n" * 500
+    archive = archive_record("response", "<r:1>", head + b"\r\nbody\r\n\r\nend", http) + archive_record("response", "<r:2>", head, http)
+    batch = pa.RecordBatch.from_pydict({"content": [archive]})
+    rows = [r for b in warc_captures._parse(iter([batch]), True) for r in b.to_pylist()]
+    assert [r["payload"] for r in rows] == [b"body\r\n\r\nend", b""]
+    assert rows[0]["digest"] == hashlib.sha256(b"body\r\n\r\nend").hexdigest() and rows[0]["payload_bytes"] == 11
+
+
 @pytest.mark.parametrize("counts", [[], [5], [3, 0, 1], [2 ** i for i in range(40)], [1] * 3000])
 def test_code_lengths_are_limited_and_complete(counts):
     lengths = coded_tokens.code_lengths(np.array(counts, dtype=np.int64))

@@ -97,8 +97,8 @@ def _parse(batches: Iterator[pa.RecordBatch], with_payload: bool) -> Iterator[pa
         for headers, block in _records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
             payload, size, digest = block, len(block), None
             if headers.get("content-type", "").startswith("application/http"):
-                head, _, _ = bytes(block[:4096]).partition(b"\r\n\r\n")
-                payload = block[len(head) + 4:]
+                blank = re.search(rb"\r\n\r\n", block)
+                head, payload = (block[:blank.start()], block[blank.end():]) if blank else (block, block[len(block):])
                 size = len(payload)
             if headers["warc-type"] == "revisit":
                 digest = headers.get("warc-payload-digest", "").removeprefix("sha256:")
