@@ -262,6 +262,17 @@ def test_payloads_begin_after_http_headers_of_any_length():
     assert rows[0]["digest"] == hashlib.sha256(b"body\r\n\r\nend").hexdigest() and rows[0]["payload_bytes"] == 11
 
 
+def test_captures_find_companions_that_either_record_names(spark, tmp_path):
+    to = "WARC-Concurrent-To: {}".format
+    (tmp_path / "made.txt").write_bytes(b"".join([
+        archive_record("response", "<r:1>", b"", to("<q:1>"), to("<m:1>")), archive_record("request", "<q:1>", b""),
+        archive_record("metadata", "<m:1>", b""), archive_record("response", "<r:2>", b""),
+        archive_record("request", "<q:2>", b"", to("<r:2>")), archive_record("response", "<r:3>", b"")]))
+    found = warc_captures.assemble_captures(warc_captures.read_archives(spark, str(tmp_path)))
+    got = {tuple(r) for r in found.select("record_id", "request.record_id", "metadata.record_id").collect()}
+    assert got == {("<r:1>", "<q:1>", "<m:1>"), ("<r:2>", "<q:2>", None), ("<r:3>", None, None)}
+
+
 @pytest.mark.parametrize("counts", [[], [5], [3, 0, 1], [2 ** i for i in range(40)], [1] * 3000])
 def test_code_lengths_are_limited_and_complete(counts):
     lengths = coded_tokens.code_lengths(np.array(counts, dtype=np.int64))

@@ -27,7 +27,7 @@ PAGES_PER_ARCHIVE = 4000
 BROADCAST_GROUPS = 200_000
 _CRLF = "\r\n"
 
-_RECORD_SCHEMA = ("record_id string, type string, concurrent_to string, refers_to string, uri string, date string, "
+_RECORD_SCHEMA = ("record_id string, type string, concurrent_to array<string>, refers_to string, uri string, date string, "
                   "digest string, payload_bytes long, payload binary")
 
 
@@ -83,14 +83,16 @@ def _records(archive: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
     while (start := archive.find(b"WARC/", at)) >= 0:
         end = archive.index(b"\r\n\r\n", start)
         lines = archive[start:end].decode("utf-8", "replace").split(_CRLF)[1:]
-        headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
+        fields = [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines)]
+        headers = dict(fields)
+        headers["warc-concurrent-to"] = " ".join(v for k, v in fields if k == "warc-concurrent-to")  # the one that may be repeated
         at = end + 4 + int(headers["content-length"])
         yield headers, view[end + 4:at]
 
 
 def _parse(batches: Iterator[pa.RecordBatch], with_payload: bool) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in _RECORD_SCHEMA.split(", ")]
-    kinds = [pa.string()] * 7 + [pa.int64(), pa.binary()]
+    kinds = [pa.string()] * 2 + [pa.list_(pa.string())] + [pa.string()] * 4 + [pa.int64(), pa.binary()]
     for content in (x for batch in batches for x in batch.column("content")):
         data = content.as_py()
         rows = []
@@ -106,7 +108,7 @@ def _parse(batches: Iterator[pa.RecordBatch], with_payload: bool) -> Iterator[pa
             elif headers["warc-type"] == "response":
                 digest = hashlib.sha256(payload).hexdigest()
             keep = with_payload or headers["warc-type"] == "metadata"
-            rows.append((headers["warc-record-id"], headers["warc-type"], headers.get("warc-concurrent-to"), headers.get("warc-refers-to"),
+            rows.append((headers["warc-record-id"], headers["warc-type"], headers["warc-concurrent-to"].split(), headers.get("warc-refers-to"),
                          headers.get("warc-target-uri"), headers.get("warc-date"), digest, size, bytes(payload) if keep else None))
             if len(rows) == 500:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], names)
@@ -124,15 +126,20 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
 def assemble_captures(records: DataFrame) -> DataFrame:
     """One row per response or revisit record, with its request and metadata nested beside it.
 
-    Records that appear twice under one name count once as a companion. A capture without
-    a request or metadata record has null there.
+    Either of two records may name the other as concurrent. Records that appear twice under
+    one name count once as a companion. A capture without a request or metadata record has
+    null there.
     """
     fields = F.struct("record_id", "uri", "date", "payload_bytes", "payload")
+    responses = records.where(F.col("type").isin("response", "revisit"))
+    named = responses.select(F.col("record_id").alias("capture"), F.explode("concurrent_to").alias("record_id")).distinct()
     def companion(kind: str) -> DataFrame:
-        return (records.where((F.col("type") == kind) & F.col("concurrent_to").isNotNull())
-                .groupBy(F.col("concurrent_to").alias("record_id")).agg(F.min(fields).alias(kind)))
+        found = records.where(F.col("type") == kind)
+        naming = found.select(F.explode("concurrent_to").alias("capture"), fields.alias(kind))
+        return (naming.unionAll(found.join(named, "record_id").select("capture", fields.alias(kind)))
+                .groupBy(F.col("capture").alias("record_id")).agg(F.min(kind).alias(kind)))
     response = F.struct("record_id", "type", "uri", "date", "refers_to", "digest", "payload_bytes", "payload").alias("response")
-    captures = records.where(F.col("type").isin("response", "revisit")).select("record_id", response)
+    captures = responses.select("record_id", response)
     return captures.join(companion("request"), "record_id", "left").join(companion("metadata"), "record_id", "left")
 
 
@@ -142,8 +149,9 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     pages = spark.read.parquet(f"{tables}/pages.parquet")
     write_archives(pages, path)
     page_id = F.regexp_extract(F.col("metadata.payload").cast("string"), r"page-id: (-?\d+)", 1)
+    records = materialize(read_archives(spark, path, with_payload=False))
     captures = materialize(
-        assemble_captures(read_archives(spark, path, with_payload=False)).select(
+        assemble_captures(records).select(
             F.when(page_id != "", page_id).cast(pages.schema["page_id"].dataType).alias("page_id"), "record_id",
             "response.payload_bytes", "response.digest", "response.type", "response.refers_to"))
     first = captures.where(F.col("type") == "response").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page")).distinct()
