@@ -212,6 +212,15 @@ def test_targets_fill_up_and_taken_words_follow(spark, documents, empty):
     assert source_mixture.mix_documents(empty).count() == 0
 
 
+def test_small_sources_reach_their_targets(spark):
+    rows = [(1, "w " * 50, "a"), (2, "w " * 300, "b"), (3, "w " * 9000, "c")]
+    packed = source_mixture.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    targets = source_mixture.source_targets(packed)
+    taken = source_mixture.taken_spans(packed, source_mixture.fill_slots(targets)).groupBy("source").agg(F.sum("n").alias("n"))
+    got = {r.source: (r.target, r.n) for r in targets.join(taken, "source", "left").collect()}
+    assert got["a"] == (100, 100) and got["b"] == (600, 600) and abs(got["c"][0] - got["c"][1]) <= 256
+
+
 def test_preferences_share_their_longest_prefix(spark):
     schema = "pair_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", None), (3, 0, "user", "only here")]

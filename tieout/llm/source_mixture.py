@@ -74,9 +74,13 @@ def pack(documents: DataFrame) -> DataFrame:
 
 
 def fill_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """One row per block slot of the mix: ``shard``, ``source``, ``repeat`` (0 at first use) and ``block``."""
-    slots = F.round(F.col("target") / block_words).cast("long")
+    """One row per block slot of the mix: ``shard``, ``source``, ``repeat`` (0 at first use) and ``block``.
+
+    A source's last block may be short, so its slots are counted by the mean size of its
+    blocks. A source with any target gets at least one.
+    """
     blocks = F.ceil(F.col("source_size") / block_words)
+    slots = F.when(F.col("target") > 0, F.greatest(F.lit(1.0), F.round(F.col("target") * blocks / F.col("source_size")))).cast("long")
     total = F.sum("slots").over(Window.partitionBy())
     runs = (targets.withColumn("slots", slots).withColumn("blocks", blocks)
             .withColumn("shards", F.ceil(total / SHARD_BLOCKS)).where(F.col("slots") > 0)
