@@ -221,6 +221,18 @@ def test_small_sources_reach_their_targets(spark):
     assert got["a"] == (100, 100) and got["b"] == (600, 600) and abs(got["c"][0] - got["c"][1]) <= 256
 
 
+def test_each_partition_of_the_mix_is_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(source_mixture, "SHARD_BLOCKS", 25)
+    texts = {i: " ".join(f"{i}-{k}" for k in range(i * 7 % 40 + 1)) for i in range(60)}
+    rows = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in texts.items()], "doc_id long, text string, source string")
+    packed = source_mixture.pack(rows)
+    slots = source_mixture.fill_slots(source_mixture.source_targets(packed), 8)
+    spans = source_mixture.taken_spans(packed, slots, 8).join(packed.select("source", "start", "doc_id", "size").where("size > 0"), ["source", "start"])
+    want = Counter((r.shard, f"{r.doc_id}-{k}") for r in spans.collect() for k in range(r.first, r.first + r.n))
+    mixed = source_mixture.mix_documents(rows, 8).withColumn("shard", F.spark_partition_id()).collect()
+    assert Counter((r.shard, w) for r in mixed for w in r.text.split()) == want and len({s for s, _ in want}) > 3
+
+
 def test_preferences_share_their_longest_prefix(spark):
     schema = "pair_id long, turn long, role string, text string"
     chosen = [(1, 0, "user", "hi"), (1, 1, "assistant", "yes"), (2, 0, "user", None), (3, 0, "user", "only here")]

@@ -73,8 +73,8 @@ def pack(documents: DataFrame) -> DataFrame:
             .drop("_s", "_r", "_run", "_before", "_within"))
 
 
-def fill_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """One row per block slot of the mix: ``shard``, ``source``, ``repeat`` (0 at first use) and ``block``.
+def count_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """``targets`` with each source's ``blocks`` and ``slots``, and the number of ``shards`` of the mix.
 
     A source's last block may be short, so its slots are counted by the mean size of its
     blocks. A source with any target gets at least one.
@@ -82,8 +82,12 @@ def fill_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     blocks = F.ceil(F.col("source_size") / block_words)
     slots = F.when(F.col("target") > 0, F.greatest(F.lit(1.0), F.round(F.col("target") * blocks / F.col("source_size")))).cast("long")
     total = F.sum("slots").over(Window.partitionBy())
-    runs = (targets.withColumn("slots", slots).withColumn("blocks", blocks)
-            .withColumn("shards", F.ceil(total / SHARD_BLOCKS)).where(F.col("slots") > 0)
+    return targets.withColumn("slots", slots).withColumn("blocks", blocks).withColumn("shards", F.ceil(total / SHARD_BLOCKS))
+
+
+def fill_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """One row per block slot of the mix: ``shard``, ``source``, ``repeat`` (0 at first use) and ``block``."""
+    runs = (count_slots(targets, block_words).where(F.col("slots") > 0)
             .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_SLOT_RUN).cast("long"))))
             .repartition("source", "first"))
     each = runs.withColumn("slot", F.explode(F.sequence("first", F.least(F.col("first") + _SLOT_RUN, F.col("slots")) - 1)))
@@ -108,25 +112,31 @@ def taken_spans(packed: DataFrame, slots: DataFrame, block_words: int = BLOCK_WO
 
 
 def mix_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix as documents: for each use of a document, a row whose text has just the words taken.
+    """The mix as documents: for each use of a document in a shard, a row whose text has just the words taken.
 
-    Fully taken documents keep their text as it is. Columns are those of ``documents``.
+    Fully taken documents keep their text as it is. Columns are those of ``documents``. Each
+    partition is one shard, so a writer makes a file of each.
     """
     names = documents.columns
     row = documents.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"))
     packed = materialize(pack(row))
-    slots = fill_slots(source_targets(packed), block_words)
-    uses = (taken_spans(packed, slots, block_words).groupBy("source", "start", "repeat")
-            .agg(F.array_sort(F.collect_list(F.struct("first", "n"))).alias("spans"), F.sum("n").alias("taken")))
-    uses = uses.withColumnRenamed("source", "_s").withColumnRenamed("start", "_b")
+    targets = materialize(source_targets(packed))
+    shards = count_slots(targets, block_words).agg(F.max("shards")).first()[0] or 1
+    uses = (taken_spans(packed, fill_slots(targets, block_words), block_words).groupBy("source", "start", "repeat", "shard")
+            .agg(F.array_sort(F.collect_list(F.struct("first", "n"))).alias("spans"), F.sum("n").alias("taken"))
+            .groupBy(F.col("source").alias("_s"), F.col("start").alias("_b"))
+            .agg(F.collect_list(F.struct("shard", "spans", "taken")).alias("_uses"), F.min("taken").alias("_least")))
     used = packed.where(F.col("size") > 0).join(uses, (F.col("start") == F.col("_b")) & F.col("source").eqNullSafe(F.col("_s")))
     space = separator_pattern(WHITE_SPACE)
     pieces = F.regexp_extract_all("text", F.lit(f"{space.replace('[', '[^', 1)}+{space}*"), F.lit(0))
-    cut = F.array_join(F.flatten(F.transform("spans", lambda x: F.slice(
+    cut = F.array_join(F.flatten(F.transform("_use.spans", lambda x: F.slice(
         F.col("_pieces"), (x["first"] + 1).cast("int"), x["n"].cast("int")))), "")
-    partly = F.col("taken") < F.col("size")
-    return (used.withColumn("_pieces", F.when(partly, pieces)).withColumn("_text", F.when(partly, cut).otherwise(F.col("text")))
-            .select(*[F.col("_text").alias(c) if c == "text" else F.col("_row").getField(c).alias(c) for c in names]))
+    # a text is split into words once, before its uses become rows
+    used = used.withColumn("_pieces", F.when(F.col("_least") < F.col("size"), pieces)).withColumn("_use", F.explode("_uses"))
+    text = F.when(F.col("_use.taken") < F.col("size"), cut).otherwise(F.col("text"))
+    mixed = used.select(F.struct(*[text.alias(c) if c == "text" else F.col("_row").getField(c).alias(c) for c in names]).alias("_row"),
+                        F.col("_use.shard").cast("int").alias("_shard"))
+    return mixed.repartitionById(shards, "_shard").select("_row.*")
 
 
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
