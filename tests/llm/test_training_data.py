@@ -228,9 +228,34 @@ def test_each_partition_of_the_mix_is_a_shard(spark, monkeypatch):
     packed = source_mixture.pack(rows)
     slots = source_mixture.fill_slots(source_mixture.source_targets(packed), 8)
     spans = source_mixture.taken_spans(packed, slots, 8).join(packed.select("source", "start", "doc_id", "size").where("size > 0"), ["source", "start"])
-    want = Counter((r.shard, f"{r.doc_id}-{k}") for r in spans.collect() for k in range(r.first, r.first + r.n))
+    uses = {}
+    for r in spans.collect():
+        uses.setdefault((r.doc_id, r.repeat), []).append((r.first, r.n, r.shard))
+    # a use of a document is one text, in the shard drawn for its first words
+    want = Counter((min(u)[2], " ".join(f"{i}-{k}" for first, n, _ in sorted(u) for k in range(first, first + n))) for (i, _), u in uses.items())
     mixed = source_mixture.mix_documents(rows, 8).withColumn("shard", F.spark_partition_id()).collect()
-    assert Counter((r.shard, w) for r in mixed for w in r.text.split()) == want and len({s for s, _ in want}) > 3
+    assert Counter((r.shard, r.text.strip()) for r in mixed) == want and len({s for s, _ in want}) > 3
+
+
+def test_tokens_keep_the_order_and_the_shards_of_a_written_mix(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(source_mixture, "SHARD_BLOCKS", 25)
+    monkeypatch.setattr(coded_tokens, "SHARD_DOCUMENTS", 20)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = {i: " ".join(f"{i}-{k}" for k in range(i * 7 % 40 + 1)) for i in range(60)}
+    rows = spark.createDataFrame([(i, t, "ab"[i % 2]) for i, t in texts.items()], "doc_id long, text string, source string")
+    source_mixture.mix_documents(rows, 8).write.parquet(f"{tmp_path}/mix")
+    place = {"file": F.col("_metadata.file_name"), "row": F.col("_metadata.row_index")}
+    mix = spark.read.parquet(f"{tmp_path}/mix")
+    coded_tokens.write_tokens(mix, f"{tmp_path}/out", path, order=place)
+    want = sorted(tuple(r) for r in mix.select(place["file"], place["row"], "text").collect())
+    tokenizer = Tokenizer.from_file(path)
+    got = coded_tokens.read_tokens(spark, f"{tmp_path}/out").orderBy("start").collect()
+    assert [r.ids for r in got] == [[*tokenizer.encode(t, add_special_tokens=False).ids, 2] for _, _, t in want]
+    blocks = spark.read.parquet(f"{tmp_path}/out/blocks").orderBy("shard", "first").collect()
+    parts = {}
+    for block, (file, *_) in zip(blocks, want, strict=True):
+        parts.setdefault(file, set()).add(block.shard)
+    assert len({b.shard for b in blocks}) > 1 and all(len(p) == 1 for p in parts.values())
 
 
 def test_preferences_share_their_longest_prefix(spark):
@@ -318,6 +343,20 @@ def test_token_files_round_trip(spark, documents, empty, tmp_path):
     assert coded_tokens.read_tokens(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_ids_equal_those_of_the_library(monkeypatch):
+    """Special tokens within texts, and a store of pieces that starts over."""
+    monkeypatch.setattr(coded_tokens.Pieces, "MOST", 300)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        known = coded_tokens.Pieces(f.read())
+    rng = random.Random(5)
+    parts = ["<|endoftext|>", " <|endoftext|> ", "a", " b", "  ", "\n", "don't", " é", "\u3000", "<|end", "12", " $"]
+    for _ in range(20):
+        texts = ["".join(rng.choice([*parts, f" {rng.randrange(10_000)}"]) for _ in range(rng.randrange(40))) for _ in range(20)]
+        ids, bounds = coded_tokens.token_ids(pa.array(texts), known, 2)
+        got = [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])]
+        assert got == [[*known.tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+
+
 def test_runs_without_phrases_keep_the_column_types():
     columns = [license_diagonals._phrase_columns(pa.RecordBatch.from_pydict({"text": [text]})) for text in ("no phrase", "mit license")]
     assert columns[0][-1].type == columns[1][-1].type == pa.list_(pa.string())

@@ -1,4 +1,4 @@
-"""Token-ID output: texts as Huffman-coded token ids, in order of document id.
+"""Token-ID output: texts as Huffman-coded token ids, in a given order.
 
 A first pass counts the ids of all texts. From the counts comes a canonical prefix code
 with a limited code length, so a reader needs only each id's code length and decodes by
@@ -6,32 +6,36 @@ one table look-up per id. Every document is a block of its own that starts on a
 the bit offset of every ``CHECKPOINT_IDS``-th id noted beside it: a reader can start at
 any of them, and decodes all stretches of a batch side by side.
 
-Layout under the output folder: ``codebook`` (id, length) and ``blocks`` (shard, doc_id,
-n_tokens, bits, offsets), both Parquet. Shards hold ranges of document ids.
+Layout under the output folder: ``codebook`` (id, length) and ``blocks`` (shard, ``first``:
+ids of the same shard before this block, doc_id, n_tokens, bits, offsets), both Parquet. A
+shard is a range of the order in which the rows are written, so readers of the files need
+not bring them into order again.
 """
 
 from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField
 from tokenizers import Tokenizer
 
 from tieout.llm import wordbytes as wb
-from tieout.session import scratch_path
+from tieout.session import bounded_broadcast, scratch_path
 
 MOST_BITS = 20
 CHECKPOINT_IDS = 1024
 #: Shards hold about so many documents.
 SHARD_DOCUMENTS = 20_000
+#: One row for each shard is broadcast up to this number, beyond it joined by shuffle.
+MOST_SHARDS = 1_000_000
 END_ID = 2
 #: Rows coded or decoded side by side.
 ROWS = 500
@@ -84,37 +88,49 @@ def canonical_codes(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Pieces:
     """Token ids of the distinct pieces of text that this process has met.
 
-    Natural text repeats most of its words, so few pieces ever reach the tokenizer. Beyond
-    ``MOST`` pieces the store starts over.
+    Natural text repeats most of its words, so few pieces ever reach the tokenizer. New
+    pieces form a store of their own; a store is merged with the one before it once it has
+    grown to half its size, so there are few stores and each piece is seldom copied. Beyond
+    ``MOST`` pieces all start over.
     """
 
     MOST = 3_000_000
 
     def __init__(self, spec: str) -> None:
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.clear()
 
     def clear(self) -> None:
-        self.hashes, self.start, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
+        self.stores: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # sorted hashes, start and size of their ids
+        self.ids, self.n_ids = np.zeros(1 << 16, np.int32), 0
+
+    def _add(self, hashes: np.ndarray, texts: list[str]) -> None:
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        size = np.fromiter(map(len, lists), np.int64, len(lists))
+        start, end = self.n_ids + np.cumsum(size) - size, self.n_ids + int(size.sum())
+        if end > len(self.ids):
+            self.ids = np.concatenate([self.ids[:self.n_ids], np.zeros(2 * end - self.n_ids, np.int32)])
+        self.ids[self.n_ids:end], self.n_ids = np.fromiter(chain.from_iterable(lists), np.int32, end - self.n_ids), end
+        self.stores.append((hashes, start, size))
+        while len(self.stores) > 1 and len(self.stores[-2][0]) < 2 * len(self.stores[-1][0]):
+            last, before = self.stores.pop(), self.stores.pop()
+            order = np.argsort(np.concatenate([before[0], last[0]]), kind="stable")
+            self.stores.append(tuple(np.concatenate(pair)[order] for pair in zip(before, last, strict=True)))
 
     def look_up(self, hashes: np.ndarray, text: Callable[[int], str]) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``ids`` each piece's ids begin and how many they are; ``text(i)`` is piece ``i``, ``hashes`` are sorted."""
-        if len(self.hashes) > self.MOST:
+        if sum(len(known) for known, _, _ in self.stores) > self.MOST:
             self.clear()
-        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True, kind="sort"))
-        if len(new):
-            lists = [e.ids for e in self.tokenizer.encode_batch_fast([text(i) for i in new.tolist()], add_special_tokens=False)]
-            size = np.fromiter(map(len, lists), np.int64, len(lists))
-            start = len(self.ids) + np.cumsum(size) - size
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(lists), np.int32, int(size.sum()))])
-            merged = np.concatenate([self.hashes, hashes[new]])
-            order = np.argsort(merged, kind="stable")
-            self.hashes = merged[order]
-            self.start, self.size = np.concatenate([self.start, start])[order], np.concatenate([self.size, size])[order]
-        at = np.searchsorted(self.hashes, hashes)
-        return self.start[at], self.size[at]
+        begin, size, rest = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64), np.arange(len(hashes))
+        for new in (False, True):
+            if new and len(rest):
+                self._add(hashes[rest], [text(i) for i in rest.tolist()])
+            for known, starts, sizes in self.stores:
+                at = np.minimum(np.searchsorted(known, hashes[rest]), len(known) - 1)
+                found = known[at] == hashes[rest]
+                begin[rest[found]], size[rest[found]] = starts[at[found]], sizes[at[found]]
+                rest = rest[~found]
+        return begin, size
 
 
 @lru_cache(maxsize=1)
@@ -197,14 +213,14 @@ def decode(blocks: list[bytes], offsets: list[np.ndarray], n_tokens: np.ndarray,
 
 
 def tokenize(documents: DataFrame, spec: str, end_id: int = END_ID) -> DataFrame:
-    """doc_id, n_tokens and ``ids`` (packed little-endian, 16 bits each where the vocabulary allows, else 32) of every row."""
+    """``documents`` with n_tokens and ``ids`` (packed little-endian, 16 bits each where the vocabulary allows, else 32) for the text."""
     def run(batch: pa.RecordBatch) -> list:
         known = _pieces(spec)
         ids, bounds = token_ids(batch.column("text"), known, end_id)
         packed = ids.astype(_packing(known.tokenizer.get_vocab_size()))
         return [np.diff(bounds), pa.array([packed[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())]
 
-    return wb.derive_columns(documents.select(F.col("doc_id").cast("long"), "text"), ["doc_id"], "text",
+    return wb.derive_columns(documents, [c for c in documents.columns if c != "text"], "text",
                              [StructField("n_tokens", LongType()), StructField("ids", BinaryType())], run)
 
 
@@ -237,46 +253,54 @@ def count_ids(tokenized: DataFrame) -> np.ndarray:
     return counts
 
 
-def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
+def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID,
+                 order: Mapping[str, Column] | None = None) -> None:
     """Write ``documents`` (doc_id, text) as coded token ids under ``path``.
 
-    Null and empty texts hold only the end id. Repeated ids are kept as blocks of their own;
-    null ids come first.
+    Rows are written in ascending ``order``, by default that of their ids, nulls first. Rows
+    that agree in its first column are never parted by the end of a shard. Null and empty
+    texts hold only the end id. Repeated ids are kept as blocks of their own.
     """
     spark = documents.sparkSession
     with open(tokenizer_file, encoding="utf-8") as f:
         spec = f.read()
+    order = order or {"_order": F.col("doc_id")}
     plain = scratch_path(spark, "ids")
-    tokenize(documents, spec, end_id).write.option("compression", "zstd").parquet(plain)
+    (tokenize(documents.select("doc_id", "text", *[c.alias(name) for name, c in order.items()]), spec, end_id)
+     .write.option("compression", "zstd").parquet(plain))
     tokenized = spark.read.parquet(plain)
     lengths = code_lengths(count_ids(tokenized))
     used = np.flatnonzero(lengths)
     (spark.createDataFrame(pa.table({"id": pa.array(used), "length": pa.array(lengths[used])}))
      .coalesce(1).write.parquet(f"{path}/codebook"))
-    shards = tokenized.count() // SHARD_DOCUMENTS + 1
-    cuts = np.array(tokenized.approxQuantile("doc_id", [i / shards for i in range(1, shards)], 0.1 / shards) if shards > 1 else [])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, _ = canonical_codes(lengths)
+        written = 0
         for batch in batches:
             for a in range(0, batch.num_rows, ROWS):
                 part = batch.slice(a, ROWS)
-                doc, sizes = part.column("doc_id"), part.column("n_tokens").to_numpy()
-                blocks, offsets = encode(_unpack(part.column("ids"), sizes), np.concatenate([[0], np.cumsum(sizes)]), lengths, codes)
-                shard = np.searchsorted(cuts, np.asarray(doc.fill_null(np.iinfo(np.int64).min)), side="right")
+                sizes = part.column("n_tokens").to_numpy()
+                bounds = np.concatenate([[0], np.cumsum(sizes)])
+                blocks, offsets = encode(_unpack(part.column("ids"), sizes), bounds, lengths, codes)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shard), doc, part.column("n_tokens"), pa.array(blocks, pa.binary()), pa.array(offsets, pa.list_(pa.int64()))],
-                    ["shard", "doc_id", "n_tokens", "bits", "offsets"])
+                    [part.column("shard"), pa.array(written + bounds[:-1]), part.column("doc_id"), part.column("n_tokens"),
+                     pa.array(blocks, pa.binary()), pa.array(offsets, pa.list_(pa.int64()))],
+                    ["shard", "first", "doc_id", "n_tokens", "bits", "offsets"])
+                written += int(bounds[-1])
 
-    coded = tokenized.mapInArrow(run, "shard long, doc_id long, n_tokens long, bits binary, offsets array<long>")
-    coded.repartition(shards, "shard").sortWithinPartitions("shard", "doc_id", "n_tokens", "bits").write.parquet(f"{path}/blocks")
+    names = list(order)
+    sorted_rows = (tokenized.repartitionByRange(tokenized.count() // SHARD_DOCUMENTS + 1, names[0])
+                   .sortWithinPartitions(*names, "n_tokens", "ids").withColumn("shard", F.spark_partition_id().cast("long")))
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    sorted_rows.mapInArrow(run, f"shard long, first long, doc_id {id_type}, n_tokens long, bits binary, offsets array<long>").write.parquet(f"{path}/blocks")
 
 
 def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
-    """Decode what ``write_tokens`` wrote: doc_id, ``start`` (ids of all documents before it), n_tokens, ids_crc32 and ids.
+    """Decode what ``write_tokens`` wrote: doc_id, ``start`` (ids of all rows before it), n_tokens, ids_crc32 and ids.
 
     ``with_ids=False`` leaves out the ids themselves. The checksum covers them as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers. Every block is decoded where it is read.
     """
     book = spark.read.parquet(f"{path}/codebook").toArrow()
     lengths = np.zeros(max(book["id"].to_pylist(), default=0) + 1, np.int64)
@@ -291,19 +315,18 @@ def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFr
                 ids = decode(part.column("bits").to_pylist(), [np.asarray(x.values) for x in part.column("offsets")], sizes, table)
                 ends = np.cumsum(sizes)
                 sums = [zlib.crc32(ids[e - n:e].astype("<u4").tobytes()) for e, n in zip(ends.tolist(), sizes.tolist(), strict=True)]
-                columns = [part.column("shard"), part.column("doc_id"), part.column("n_tokens"), pa.array(sums, pa.int64())]
+                columns = [part.column("doc_id"), part.column("start"), part.column("n_tokens"), pa.array(sums, pa.int64())]
                 if with_ids:
                     columns.append(pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays(columns, ["shard", "doc_id", "n_tokens", "ids_crc32", "ids"][:len(columns)])
-
-    schema = "shard long, doc_id long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
-    rows = spark.read.parquet(f"{path}/blocks").mapInArrow(run, schema)
-    totals = spark.read.parquet(f"{path}/blocks").groupBy("shard").agg(F.sum("n_tokens").alias("_n"))
-    before = totals.select("shard", F.coalesce(F.sum("_n").over(
-        Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("shard").orderBy("doc_id", "n_tokens", "ids_crc32").rowsBetween(Window.unboundedPreceding, -1)
-    start = (F.col("_before") + F.coalesce(F.sum("n_tokens").over(within), F.lit(0))).alias("start")
-    return rows.join(before, "shard").select("doc_id", start, "n_tokens", "ids_crc32", *["ids"] * with_ids)
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32", "ids"][:len(columns)])
+
+    blocks = spark.read.parquet(f"{path}/blocks")
+    totals = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("_n"))
+    before = F.coalesce(F.sum("_n").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = (blocks.join(bounded_broadcast(totals.select("shard", before.alias("_before")), MOST_SHARDS), "shard")
+              .select("doc_id", (F.col("_before") + F.col("first")).alias("start"), "n_tokens", "bits", "offsets"))
+    id_type = blocks.schema["doc_id"].dataType.simpleString()
+    return placed.mapInArrow(run, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids)
 
 
 def coded_documents(spark: SparkSession, tables: str) -> DataFrame:

@@ -111,32 +111,50 @@ def taken_spans(packed: DataFrame, slots: DataFrame, block_words: int = BLOCK_WO
             .select("source", "start", "shard", "repeat", "first", "n"))
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """``rows`` with ``_copy``, which tells rows of the same ``doc_id`` and ``_key`` apart."""
+    return rows.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id", "_key").orderBy(F.lit(0))))
+
+
+def document_uses(packed: DataFrame, slots: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """Each use of a document in the mix: source, document ``start``, ``repeat``, ``shard``, ``spans`` (first, n) and ``taken`` words.
+
+    The words taken at one repeat stay together, in the shard that the first of them was drawn for.
+    """
+    return taken_spans(packed, slots, block_words).groupBy("source", "start", "repeat").agg(
+        F.min(F.struct("first", "shard"))["shard"].alias("shard"), F.array_sort(F.collect_list(F.struct("first", "n"))).alias("spans"),
+        F.sum("n").alias("taken"))
+
+
 def mix_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix as documents: for each use of a document in a shard, a row whose text has just the words taken.
+    """The mix as documents: for each use of a document, a row whose text has just the words taken.
 
     Fully taken documents keep their text as it is. Columns are those of ``documents``. Each
-    partition is one shard, so a writer makes a file of each.
+    partition is one shard in a pseudorandom order, so a writer makes a file of each.
     """
     names = documents.columns
-    row = documents.select("doc_id", "text", "source", F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"))
-    packed = materialize(pack(row))
+    packed = materialize(_numbered(pack(documents.select("doc_id", "source", "text")).select(
+        "doc_id", "source", "size", "start", F.xxhash64("text", "source").alias("_key"))).where(F.col("size") > 0))
     targets = materialize(source_targets(packed))
     shards = count_slots(targets, block_words).agg(F.max("shards")).first()[0] or 1
-    uses = (taken_spans(packed, fill_slots(targets, block_words), block_words).groupBy("source", "start", "repeat", "shard")
-            .agg(F.array_sort(F.collect_list(F.struct("first", "n"))).alias("spans"), F.sum("n").alias("taken"))
-            .groupBy(F.col("source").alias("_s"), F.col("start").alias("_b"))
-            .agg(F.collect_list(F.struct("shard", "spans", "taken")).alias("_uses"), F.min("taken").alias("_least")))
-    used = packed.where(F.col("size") > 0).join(uses, (F.col("start") == F.col("_b")) & F.col("source").eqNullSafe(F.col("_s")))
+    uses = document_uses(packed, fill_slots(targets, block_words), block_words).withColumnsRenamed({"source": "_s", "start": "_b"})
+    uses = (packed.join(uses, (F.col("start") == F.col("_b")) & F.col("source").eqNullSafe(F.col("_s")))
+            .groupBy(F.col("doc_id").alias("_d"), F.col("_key").alias("_k"), F.col("_copy").alias("_c"), F.col("size").alias("_size"))
+            .agg(F.collect_list(F.struct("shard", "repeat", "spans", "taken")).alias("_uses"), F.min("taken").alias("_least")))
+    rows = _numbered(documents.select("doc_id", F.xxhash64("text", "source").alias("_key"), "text", F.struct(
+        *[F.col(f"`{c}`") for c in names if c != "text"]).alias("_row")))
+    used = rows.join(uses, F.col("doc_id").eqNullSafe(F.col("_d")) & (F.col("_key") == F.col("_k")) & (F.col("_copy") == F.col("_c")))
     space = separator_pattern(WHITE_SPACE)
     pieces = F.regexp_extract_all("text", F.lit(f"{space.replace('[', '[^', 1)}+{space}*"), F.lit(0))
     cut = F.array_join(F.flatten(F.transform("_use.spans", lambda x: F.slice(
         F.col("_pieces"), (x["first"] + 1).cast("int"), x["n"].cast("int")))), "")
     # a text is split into words once, before its uses become rows
-    used = used.withColumn("_pieces", F.when(F.col("_least") < F.col("size"), pieces)).withColumn("_use", F.explode("_uses"))
-    text = F.when(F.col("_use.taken") < F.col("size"), cut).otherwise(F.col("text"))
-    mixed = used.select(F.struct(*[text.alias(c) if c == "text" else F.col("_row").getField(c).alias(c) for c in names]).alias("_row"),
-                        F.col("_use.shard").cast("int").alias("_shard"))
-    return mixed.repartitionById(shards, "_shard").select("_row.*")
+    used = used.withColumn("_pieces", F.when(F.col("_least") < F.col("_size"), pieces)).withColumn("_use", F.explode("_uses"))
+    text = F.when(F.col("_use.taken") < F.col("_size"), cut).otherwise(F.col("text"))
+    mixed = used.select(F.col("_use.shard").cast("int").alias("_shard"), F.xxhash64("_key", "doc_id", "_copy", "_use.repeat").alias("_at"),
+                        text.alias("_text"), "_row")
+    return (mixed.repartitionById(shards, "_shard").sortWithinPartitions("_at")
+            .select(*[(F.col("_text") if c == "text" else F.col("_row").getField(c)).alias(c) for c in names]))
 
 
 def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
