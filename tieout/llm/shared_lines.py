@@ -6,8 +6,9 @@ hold counts as shared. Its lines go everywhere but in the document with the larg
 and the others are put together again by position.
 
 Only hashes, ids and positions of long lines are shuffled to find shared ones, and they are
-counted per document first, so a line that stands in most documents is no hot key. Each
-text moves once, to meet the positions that it loses.
+counted per document first, so a line that stands in most documents is no hot key. To mark
+the lines, every shared key is copied ``SPREAD`` times and meets its lines in as many tasks.
+Each text moves once, to meet the positions that it loses.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from tieout.llm.nativewords import WHITE_SPACE, lower_ascii
 
 LEAST_DOCUMENTS = 5
 LEAST_CHARACTERS = 40
+SPREAD = 16
 
 
 def _rows(documents: DataFrame) -> DataFrame:
@@ -35,8 +37,9 @@ def shared_lines(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS,
     lines = lines.where(F.length(key) >= least_characters).select(
         "doc_id", "_text", "_at", F.xxhash64(lower_ascii(key)).alias("_a"), F.xxhash64(F.lit(1), lower_ascii(key)).alias("_b"))
     shared = (lines.groupBy("_a", "_b").agg(F.countDistinct("doc_id").alias("_n"), F.max("doc_id").alias("_keeper"))
-              .where(F.col("_n") >= least_documents))
-    return (lines.join(shared, ["_a", "_b"]).where(F.col("doc_id") != F.col("_keeper"))
+              .where(F.col("_n") >= least_documents).withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+    spread = lines.withColumn("_share", F.pmod(F.xxhash64("doc_id", F.lit("share")), F.lit(SPREAD)).cast("int"))
+    return (spread.join(shared, ["_a", "_b", "_share"]).where(F.col("doc_id") != F.col("_keeper"))
             .groupBy("doc_id", "_text").agg(F.collect_set("_at").alias("_dropped")))
 
 
