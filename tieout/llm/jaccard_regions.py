@@ -203,7 +203,7 @@ def region_members(documents: DataFrame, n: int, percent: int, shingles: int) ->
     keys = (documents.select("text").mapInArrow(slicings, "a long, size long, least long, keys array<long>")
             .withColumn("slicing", F.monotonically_increasing_id()).withColumn("key", F.explode("keys")).drop("keys"))
     shared = materialize(shared_keys(documents, n, percent, buckets))
-    found = keys.join(bounded_broadcast(shared, BROADCAST_ROWS), "key")
+    found = keys.join(shared.hint("merge"), "key")  # many keys: joined by shuffle at every size
     enough = F.count(F.lit(1)) >= F.max("least")
     return materialize(found.groupBy("slicing", "a", "size").agg(F.collect_set("region").alias("regions"), enough.alias("enough"))
                        .where("enough").select(F.explode("regions").alias("region"), "a", "size").distinct())
