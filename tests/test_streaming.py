@@ -7,10 +7,15 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
+from tests.fixtures import golden_tables
 from tieout.plans.publish import reconcile_business_dates
 from tieout.plans.reconcile import Reconciliation
+from tieout.sources.sinks import publish_dates
 from tieout.sources.tables import FeedTables, ledger_schema, network_schema
+from tieout.streaming import landed
 from tieout.streaming.landed import StreamingReconciliation, landed_stream
 
 
@@ -27,7 +32,7 @@ def _loads(table):
     return sorted(pairs, key=lambda p: (p[1].value, p[0]))
 
 
-def test_stream_matches_batch_across_restart(spark, sf0001):
+def test_stream_matches_batch_across_restart(spark, sf0001, monkeypatch):
     work = tempfile.mkdtemp(prefix="tieout-stream-")
     net = pq.read_table(os.path.join(sf0001, "network_txns.parquet"))
     led = pq.read_table(os.path.join(sf0001, "ledger_postings.parquet"))
@@ -50,9 +55,31 @@ def test_stream_matches_batch_across_restart(spark, sf0001):
     # Later loads land after a stop, including re-sent files that supersede earlier loads.
     _land(net, net_dir, net_loads[half_n:])
     _land(led, led_dir, led_loads[half_l:])
+
+    def stop(df, root, name, dates):
+        if name == "overposts":
+            raise RuntimeError("stopped halfway")
+        publish_dates(df, root, name, dates)
+
+    # This run stops after it has stored its rows and published some of its reports.
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped halfway"):
+        patch.setattr(landed, "publish_dates", stop)
+        run()
     run()
 
     streamed = sorted(job.summary().collect())
     batch = sorted(reconcile_business_dates(Reconciliation(tables, bank="Elmsbury Trust"),
                                             os.path.join(work, "batch"), check_ready=False).collect())
     assert streamed == batch
+
+
+def test_a_stream_of_drawdowns_matches_nothing(spark, tmp_path, monkeypatch):
+    """Only the reports asked for are computed."""
+    t = golden_tables(spark)
+    for name, rows in (("network", t.network), ("ledger", t.ledger)):
+        rows.write.parquet(f"{tmp_path}/{name}")
+    monkeypatch.setattr(Reconciliation, "exact", property(lambda self: pytest.fail("the feeds were matched")))
+    job = StreamingReconciliation(spark, t, "BankA", f"{tmp_path}/state", f"{tmp_path}/out", ["drawdown"])
+    job.run(landed_stream(spark, f"{tmp_path}/network", network_schema()),
+            landed_stream(spark, f"{tmp_path}/ledger", ledger_schema()), f"{tmp_path}/checkpoint")
+    assert sorted(job.published("drawdown").collect()) == sorted(Reconciliation(t, bank="BankA").drawdown().collect())

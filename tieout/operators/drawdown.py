@@ -88,9 +88,3 @@ def drawdown_by_bank(network_current: DataFrame, ledger_current: DataFrame, bank
         (n_total + l_total).cast(WIDE_CENTS).alias("net"),
     )
 
-
-def drawdown_for_bank(network_current: DataFrame, ledger_current: DataFrame, bank_bins: DataFrame,
-                      drawdown_aliases: Sequence[tuple[str, str, str]], bank: str) -> DataFrame:
-    """The drawdown of one bank: one row per business date and program."""
-    return drawdown_by_bank(network_current, ledger_current, bank_bins, drawdown_aliases,
-                            [bank]).drop("bank")

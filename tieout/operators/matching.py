@@ -106,16 +106,6 @@ def eliminate_reversals(ledger: DataFrame, keys: Sequence[str] = REVERSAL_KEY) -
     return keep_keys(ledger, sums, keys)
 
 
-def reversal_sums(ledger: DataFrame, keys: Sequence[str] = REVERSAL_KEY) -> DataFrame:
-    """Per reversal key: rows, positive and negative sums, and the total."""
-    return ledger.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("signed_total") > 0, F.col("signed_total"))).alias("posted"),
-        F.sum(F.when(F.col("signed_total") < 0, F.col("signed_total"))).alias("reversed"),
-        F.sum("signed_total").alias("total"),
-    )
-
-
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(prefix + c) for c in df.columns],
                      F.lit(True).alias(prefix + "here"))

@@ -9,15 +9,17 @@ re-sent, leaves those dates exactly as a fresh run would.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tieout.functions.money import WIDE_CENTS
 from tieout.plans.reconcile import Reconciliation
-from tieout.session import materialize
+from tieout.session import collect_bounded, materialize
 from tieout.sources.controls import daily_file_readiness, feed_file_controls, require_ready
 from tieout.sources.sinks import export_csv_per_date, publish_dates, read_published, table_path
 from tieout.sources.tables import current_ledger_feed, current_network_feed
@@ -33,22 +35,55 @@ REPORTS = {
 }
 CONTROL_TABLE = "control_totals"
 
+# Columns of the published tables. Readers need them where a table has no rows yet.
+SCHEMAS = {
+    "failed_to_post": "business_date date, file_name string, line_no bigint, bin bigint, program string, "
+                      "last_four string, stan string, local_time string, merchant string, amount decimal(18,3), "
+                      "fee decimal(18,3), network_total decimal(18,2)",
+    "overposts": "business_date date, file_name string, line_no bigint, bank string, program string, "
+                 "posting_id string, last_four string, stan string, local_time string, merchant string, "
+                 "amount decimal(18,3), ledger_total decimal(18,2), settlement_date string",
+    "fee_differences": "business_date date, network_file_name string, network_line_no bigint, "
+                       "ledger_file_name string, ledger_line_no bigint, program string, ledger_program string, "
+                       "last_four string, stan string, ledger_stan string, local_time string, "
+                       "amount decimal(18,3), merchant string, ledger_merchant string, "
+                       "network_total decimal(18,2), ledger_total decimal(18,2), settlement_date string",
+    "network_duplicates": "business_date date, file_name string, line_no bigint, bin bigint, program string, "
+                          "last_four string, stan string, local_time string, merchant string, "
+                          "amount decimal(18,3), network_total decimal(18,2)",
+    "rejects": "side string, file_name string, line_no bigint, business_date date, reason string, "
+               "program string, last_four string, stan string, local_time string, signed_total decimal(18,2)",
+    "drawdown": "business_date date, program string, network_total decimal(38,2), ledger_total decimal(38,2), "
+                "net decimal(38,2)",
+    CONTROL_TABLE: "business_date date, failed decimal(38,2), over decimal(38,2), fee_network decimal(38,2), "
+                   "fee_ledger decimal(38,2), total_difference decimal(38,2), drawdown_net decimal(38,2), "
+                   "difference_check decimal(38,2), run_at timestamp, run_stamp string",
+}
+
+log = logging.getLogger(__name__)
+
 
-def report_frames(r: Reconciliation) -> dict[str, DataFrame]:
-    """The published form of every report of a reconciliation."""
-    drawdown = r.drawdown()
+def _stamped_control_totals(r: Reconciliation) -> DataFrame:
     now = F.current_timestamp()
-    control = r.control_totals(drawdown).withColumns({
+    return r.control_totals(r.drawdown()).withColumns({
         "run_at": now, "run_stamp": F.date_format(now, "MM_dd_yyyy_HH_mm_ss")})
-    return {
-        "failed_to_post": r.failed_to_post(),
-        "overposts": r.overposts(),
-        "fee_differences": r.fee_differences(),
-        "network_duplicates": r.network_duplicates(),
-        "rejects": r.rejects,
-        "drawdown": drawdown,
-        CONTROL_TABLE: control,
-    }
+
+
+# How each table is made. Nothing of a reconciliation runs for tables that are not asked for.
+FRAMES = {
+    "failed_to_post": Reconciliation.failed_to_post,
+    "overposts": Reconciliation.overposts,
+    "fee_differences": Reconciliation.fee_differences,
+    "network_duplicates": Reconciliation.network_duplicates,
+    "rejects": lambda r: r.rejects,
+    "drawdown": Reconciliation.drawdown,
+    CONTROL_TABLE: _stamped_control_totals,
+}
+
+
+def published_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A published report table; one not yet written is empty."""
+    return read_published(spark, root, name, StructType.fromDDL(SCHEMAS[name]))
 
 
 def run_dates(r: Reconciliation) -> list[date]:
@@ -63,14 +98,25 @@ def publish_inputs(r: Reconciliation, root: str, dates: Sequence[date]) -> None:
     """Publish the current feeds (every column) and the file controls for ``dates``."""
     t = r.tables
     # The dates present come from a narrow plan (load columns only), not the full feed.
-    publish_dates(current_network_feed(t.network), root, "current_network", dates,
-                  current_network_feed(t.network, []).select("business_date"))
-    publish_dates(current_ledger_feed(t.ledger), root, "current_ledger", dates,
-                  current_ledger_feed(t.ledger, []).select("business_date"))
+    publish_dates(current_network_feed(t.network, dates=r.dates), root, "current_network", dates,
+                  current_network_feed(t.network, [], r.dates).select("business_date"))
+    publish_dates(current_ledger_feed(t.ledger, dates=r.dates), root, "current_ledger", dates,
+                  current_ledger_feed(t.ledger, [], r.dates).select("business_date"))
     publish_dates(materialize(feed_file_controls(t.feed_files, t.network, t.ledger)), root,
                   "feed_file_controls", dates)
 
 
+def check_readiness(r: Reconciliation) -> None:
+    """Refuse requested dates whose files are missing or incomplete; only report them where every date runs."""
+    t = r.tables
+    readiness = daily_file_readiness(t.feed_files, t.network, t.ledger)
+    if r.dates is not None:
+        require_ready(readiness, r.dates)
+        return
+    for row in collect_bounded(readiness.filter(~F.col("ready")).select("business_date", "feed").orderBy("business_date", "feed")):
+        log.warning("%s: %s files are missing or incomplete", row.business_date, row.feed)
+
+
 def publish_reconciliation(r: Reconciliation, root: str, check_ready: bool = True,
                            drawdown_csv: str | None = None, with_inputs: bool = False) -> list[date]:
     """Compute and publish all reports of ``r`` under ``root``; return the dates published.
@@ -79,27 +125,26 @@ def publish_reconciliation(r: Reconciliation, root: str, check_ready: bool = Tru
     """
     dates = run_dates(r)
     if check_ready:
-        t = r.tables
-        require_ready(daily_file_readiness(t.feed_files, t.network, t.ledger), dates)
+        check_readiness(r)
     if with_inputs:
         publish_inputs(r, root, dates)
     # Each report reads materialised inputs (current feeds, pairs, merchant breaks), so
     # reading it twice (dates present, then rows) costs no recomputation of the cascade.
-    for name, frame in report_frames(r).items():
-        publish_dates(frame, root, name, dates)
+    for name, frame in FRAMES.items():
+        rows = frame(r)
+        publish_dates(rows, root, name, dates)
         if name == "drawdown" and drawdown_csv:
-            export_csv_per_date(frame.filter(F.col("business_date").isin(dates)), drawdown_csv)
+            export_csv_per_date(rows.filter(F.col("business_date").isin(dates)), drawdown_csv)
     return dates
 
 
-def published_summary(spark: SparkSession, root: str, dates: Sequence[date],
-                      schemas: dict[str, object]) -> DataFrame:
+def published_summary(spark: SparkSession, root: str, dates: Sequence[date]) -> DataFrame:
     """Rows and amount per requested date and report, read from the published tables."""
     grid = spark.createDataFrame([(d, name) for d in dates for name in REPORTS],
                                  "business_date date, report string")
     parts = None
     for name, measure in REPORTS.items():
-        t = (read_published(spark, root, name, schemas[name])
+        t = (published_table(spark, root, name)
              .filter(F.col("business_date").isin(list(dates)))
              .groupBy("business_date")
              .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.expr(measure)).cast(WIDE_CENTS).alias("amount"))
@@ -112,25 +157,30 @@ def published_summary(spark: SparkSession, root: str, dates: Sequence[date],
 
 
 def reconcile_business_dates(r: Reconciliation, root: str, check_ready: bool = True) -> DataFrame:
-    """Publish every report for the requested dates and return the per-date summary."""
-    r.share_inputs()
-    schemas = {name: frame.schema for name, frame in report_frames(r).items()}
-    dates = publish_reconciliation(r, root, check_ready=check_ready,
+    """Publish every report for the run's dates and return the per-date summary.
+
+    Dates asked for by name must have complete files. A run over every date includes those
+    that do not, and logs a warning for each.
+    """
+    dates = publish_reconciliation(r.share_inputs(), root, check_ready=check_ready,
                                    drawdown_csv=table_path(root, "drawdown_csv"), with_inputs=True)
-    return published_summary(r.tables.network.sparkSession, root, dates, schemas)
+    return published_summary(r.tables.network.sparkSession, root, dates)
 
 
 def rerun_business_dates(r: Reconciliation, root: str, check_ready: bool = True) -> DataFrame:
-    """Re-run the requested dates into existing published tables; return rows per table and date."""
-    r.share_inputs()
-    schemas = {name: frame.schema for name, frame in report_frames(r).items()}
-    dates = publish_reconciliation(r, root, check_ready=check_ready)
+    """Re-run the run's dates into existing published tables; return rows per report table and date.
+
+    Everything that a first run publishes is renewed: reports, current feeds, file controls
+    and the drawdown's CSV files.
+    """
+    dates = publish_reconciliation(r.share_inputs(), root, check_ready=check_ready,
+                                   drawdown_csv=table_path(root, "drawdown_csv"), with_inputs=True)
     spark = r.tables.network.sparkSession
-    grid = spark.createDataFrame([(name, d) for name in schemas for d in dates],
+    grid = spark.createDataFrame([(name, d) for name in SCHEMAS for d in dates],
                                  "table_name string, business_date date")
     parts = None
-    for name, schema in schemas.items():
-        t = (read_published(spark, root, name, schema)
+    for name in SCHEMAS:
+        t = (published_table(spark, root, name)
              .filter(F.col("business_date").isin(dates))
              .groupBy("business_date").agg(F.count(F.lit(1)).alias("rows"))
              .withColumn("table_name", F.lit(name)))

@@ -1,8 +1,8 @@
 """The daily reconciliation of the network feed against the ledger, as one lazy plan.
 
 :class:`Reconciliation` builds every intermediate table once, lazily, and hands out
-the reports. Nothing runs until an output is written or collected. When several
-reports are produced the intermediate results are shared: the lineage is cut (by a
+the reports. Building a report runs the cascade up to its last lineage cut; the report
+itself runs when it is written or collected. Intermediate results are shared: the lineage is cut (by a
 reliable checkpoint) after the exact pass, before pairing, after pairing and after
 the merchant re-match. Only the exact pass touches the full volume; every later cut
 holds the residue, the few percent of rows that did not agree.
@@ -104,7 +104,7 @@ class Reconciliation:
         """
         if self._network_current is not None:
             return self._for_dates(self._network_current)
-        cur = self._for_dates(current_network_feed(self.tables.network, NETWORK_USED))
+        cur = current_network_feed(self.tables.network, NETWORK_USED, self.dates)
         return materialize(cur) if self.reuse_inputs else cur
 
     @cached_property
@@ -112,7 +112,7 @@ class Reconciliation:
         """Current ledger rows (the columns in ``LEDGER_USED``); see :attr:`network_current`."""
         if self._ledger_current is not None:
             return self._for_dates(self._ledger_current)
-        cur = self._for_dates(current_ledger_feed(self.tables.ledger, LEDGER_USED))
+        cur = current_ledger_feed(self.tables.ledger, LEDGER_USED, self.dates)
         return materialize(cur) if self.reuse_inputs else cur
 
     def _current(self, side: str, columns: Sequence[str]) -> DataFrame:
@@ -125,8 +125,8 @@ class Reconciliation:
         if self.reuse_inputs or self._network_current is not None or self._ledger_current is not None:
             return self.network_current if side == "network" else self.ledger_current
         if side == "network":
-            return self._for_dates(current_network_feed(self.tables.network, columns))
-        return self._for_dates(current_ledger_feed(self.tables.ledger, columns))
+            return current_network_feed(self.tables.network, columns, self.dates)
+        return current_ledger_feed(self.tables.ledger, columns, self.dates)
 
     @cached_property
     def network_matching_current(self) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ LEDGER_COLUMNS = [
 
 LOAD_COLUMNS = ["file_name", "line_no", "loaded_at"]
 
+# One row per load of a feed file, as its sender declared it.
+LOAD_SCHEMA = "file_name string, feed string, business_date date, loaded_at timestamp, declared_rows bigint"
+
 # Loads per file are metadata: one row per file, growing with file segments, never
 # with row volume. Broadcast the latest-load table only below this many files.
 MAX_FILES_BROADCAST = 2_000_000
@@ -100,20 +104,34 @@ def current_loads(df: DataFrame, columns: Sequence[str] | None = None, date_of=N
     return current.join(latest, ["file_name", "loaded_at"], "inner").distinct()
 
 
-def _current_feed(df: DataFrame, all_columns: list[str], columns, date_of) -> DataFrame:
+def loads_for_dates(df: DataFrame, dates: Sequence[date] | None, date_of) -> DataFrame:
+    """Rows of the files whose names carry one of ``dates``, filtered where the table is scanned.
+
+    Only the file names are read to find them. They become a plain filter on ``file_name``,
+    which a Parquet scan uses to skip the rest of the history.
+    """
+    if dates is None:
+        return df
+    names = df.select("file_name").distinct().filter(date_of("file_name").isin(list(dates)))
+    return df.filter(F.col("file_name").isin([r.file_name for r in collect_bounded(names, MAX_FILES_BROADCAST)]))
+
+
+def _current_feed(df: DataFrame, all_columns: list[str], columns, date_of, dates) -> DataFrame:
     cols = all_columns if columns is None else [c for c in all_columns if c in set(columns)]
-    cur = current_loads(df, cols, date_of)
+    cur = current_loads(loads_for_dates(df, dates, date_of), cols, date_of)
     return cur.select("business_date", "file_name", "line_no", "loaded_at", *[F.col(f"`{c}`") for c in cols])
 
 
-def current_network_feed(network: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The current network feed with its business date taken from the file name."""
-    return _current_feed(network, NETWORK_COLUMNS, columns, network_file_date)
+def current_network_feed(network: DataFrame, columns: Sequence[str] | None = None,
+                         dates: Sequence[date] | None = None) -> DataFrame:
+    """The current network feed (all of it, or some dates) with its business date taken from the file name."""
+    return _current_feed(network, NETWORK_COLUMNS, columns, network_file_date, dates)
 
 
-def current_ledger_feed(ledger: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """The current ledger feed with its business date taken from the file name."""
-    return _current_feed(ledger, LEDGER_COLUMNS, columns, ledger_file_date)
+def current_ledger_feed(ledger: DataFrame, columns: Sequence[str] | None = None,
+                         dates: Sequence[date] | None = None) -> DataFrame:
+    """The current ledger feed (all of it, or some dates) with its business date taken from the file name."""
+    return _current_feed(ledger, LEDGER_COLUMNS, columns, ledger_file_date, dates)
 
 
 def alias_rules(program_aliases: DataFrame, applies_to: str) -> list[tuple[str, str, str]]:

@@ -3,17 +3,16 @@
 Both feeds are read as file streams (one or more Parquet files per landed load, in
 arrival order). Each micro-batch:
 
-1. merges its rows into a *current-rows store* per feed: a Parquet table partitioned
-   by business date that holds the latest load of every file, one copy per line.
-   Only the dates the batch touches are rewritten;
-2. re-runs the reconciliation for exactly those dates, reading the stores, and
-   republishes every report for them.
-
-A late or re-sent file therefore reopens its business date, and a superseded load
-disappears from the store. Both steps replace whole date partitions with values
-computed from everything landed so far, so a micro-batch replayed after a stop gives
-the same tables; Structured Streaming's checkpoint records which files were taken,
-so nothing is lost or counted twice across restarts.
+1. adds its rows to a *store* per feed, in a folder of its own, split by business date.
+   Nothing that earlier batches wrote is changed;
+2. re-runs the reconciliation for exactly the dates the batch touches, reading the latest
+   load of each file from the stores, and republishes the reports asked for.
+
+A late or re-sent file therefore reopens its business date, and a superseded load no
+longer counts. A micro-batch stopped at any point is replayed under the same number: its
+folder is written anew and its dates are published again from everything landed so far.
+Structured Streaming's checkpoint records which files were taken, so nothing is lost or
+counted twice across restarts.
 """
 
 from __future__ import annotations
@@ -27,11 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.functions.dates import ledger_file_date, network_file_date
-from tieout.plans.publish import published_summary, report_frames
-from tieout.plans.reconcile import Reconciliation
+from tieout.plans.publish import FRAMES, published_summary, published_table
+from tieout.plans.reconcile import LEDGER_USED, NETWORK_USED, Reconciliation
 from tieout.session import materialize
 from tieout.sources.sinks import publish_dates, read_published, table_path
-from tieout.sources.tables import FeedTables, current_loads, ledger_schema, network_schema
+from tieout.sources.tables import LOAD_COLUMNS, LOAD_SCHEMA, FeedTables, current_loads, ledger_schema, network_schema
 
 FEED_DATE = {"network": network_file_date, "ledger": ledger_file_date}
 
@@ -40,42 +39,24 @@ def _schema(spark: SparkSession, ddl: str) -> StructType:
     return spark.createDataFrame([], ddl).schema
 
 
-def store_schema(spark: SparkSession, feed: str) -> StructType:
-    """Schema of a current-rows store: business_date, load columns, feed columns."""
-    base = _schema(spark, network_schema() if feed == "network" else ledger_schema())
-    cols = ["business_date date", "file_name string", "line_no bigint", "loaded_at timestamp"]
-    cols += [f"`{f.name}` {f.dataType.simpleString()}" for f in base.fields
-             if f.name not in ("file_name", "line_no", "loaded_at")]
-    return _schema(spark, ", ".join(cols))
-
-
 @dataclass
-class CurrentRowsStore:
-    """The current rows of one feed, kept as a table partitioned by business date."""
+class BatchStore:
+    """Landed rows, kept as a table with a folder per micro-batch and business date."""
 
     spark: SparkSession
-    root: str
-    feed: str
-
-    @property
-    def name(self) -> str:
-        return f"current_{self.feed}"
-
-    def read(self) -> DataFrame:
-        return read_published(self.spark, self.root, self.name, store_schema(self.spark, self.feed))
-
-    def merge(self, rows: DataFrame) -> list[date]:
-        """Fold newly landed rows into the store; return the business dates rewritten."""
-        dated = rows.withColumn("business_date", FEED_DATE[self.feed]("file_name"))
-        touched = sorted(r[0] for r in dated.select("business_date").distinct().collect() if r[0] is not None)
-        if not touched:
-            return []
-        cols = store_schema(self.spark, self.feed).fieldNames()
-        existing = self.read().filter(F.col("business_date").isin(touched))
-        combined = existing.unionByName(dated.select(*[F.col(f"`{c}`") for c in cols]))
-        current = materialize(current_loads(combined, cols).select(*[F.col(f"`{c}`") for c in cols]))
-        publish_dates(current, self.root, self.name, touched)
-        return touched
+    path: str
+    schema: StructType  # of the rows, without business_date
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Write the rows (with business_date) of one batch, replacing what a stopped try left of it."""
+        rows.write.mode("overwrite").partitionBy("business_date").parquet(f"{self.path}/batch={batch_id}")
+
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """Rows of all batches for some dates, or all; other dates' folders are not read."""
+        keys = StructType().add("batch", "long").add("business_date", "date")
+        parent, _, name = self.path.rpartition("/")
+        rows = read_published(self.spark, parent, name, StructType([*self.schema.fields, *keys.fields])).drop("batch")
+        return rows if dates is None else rows.filter(F.col("business_date").isin(list(dates)))
 
 
 def as_pattern(path: str) -> str:
@@ -114,36 +95,34 @@ class StreamingReconciliation:
     spark: SparkSession
     reference: FeedTables          # bank_bins, program_aliases and feed_files (static)
     bank: str
-    state_root: str                # current-rows stores
+    state_root: str                # stores of landed rows
     publish_root: str              # published reports
     reports: Sequence[str] | None = None  # report names to publish (default: all)
 
-    def stores(self) -> dict[str, CurrentRowsStore]:
-        return {f: CurrentRowsStore(self.spark, self.state_root, f) for f in ("network", "ledger")}
+    def stores(self) -> dict[str, BatchStore]:
+        return {feed: BatchStore(self.spark, table_path(self.state_root, feed), _schema(self.spark, ddl))
+                for feed, ddl in (("network", network_schema()), ("ledger", ledger_schema()))}
 
-    def reconciliation(self, dates: Sequence[date] | None) -> Reconciliation:
-        s = self.stores()
-        return Reconciliation(self.reference, bank=self.bank, dates=dates,
-                              network_current=s["network"].read(), ledger_current=s["ledger"].read())
+    def reconciliation(self, dates: Sequence[date]) -> Reconciliation:
+        """The reconciliation of some dates over everything landed so far."""
+        def current(feed: str, used: Sequence[str]) -> DataFrame:
+            cols = [*LOAD_COLUMNS, "business_date", *used]
+            return materialize(current_loads(self.stores()[feed].read(dates), cols).select(*cols))
 
-    def schemas(self) -> dict[str, StructType]:
-        return {name: f.schema for name, f in report_frames(self.reconciliation(None)).items()
-                if self.reports is None or name in self.reports}
+        return Reconciliation(self.reference, bank=self.bank, dates=dates, network_current=current("network", NETWORK_USED),
+                              ledger_current=current("ledger", LEDGER_USED))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        stores = self.stores()
-        touched: set[date] = set()
-        for feed, store in stores.items():
-            side = "n" if feed == "network" else "l"
-            rows = batch.filter(F.col("feed") == feed).select(f"{side}.*")
-            touched.update(store.merge(rows))
-        if not touched:
-            return
-        dates = sorted(touched)
-        r = self.reconciliation(dates)
-        for name, frame in report_frames(r).items():
-            if self.reports is None or name in self.reports:
-                publish_dates(materialize(frame), self.publish_root, name, dates)
+        dates: set[date] = set()
+        for feed, store in self.stores().items():
+            rows = (batch.filter(F.col("feed") == feed).select(f"{'n' if feed == 'network' else 'l'}.*")
+                    .withColumn("business_date", FEED_DATE[feed]("file_name")).filter("business_date is not null"))
+            store.add(rows, batch_id)
+            dates.update(r[0] for r in rows.select("business_date").distinct().collect())
+        if dates:
+            r = self.reconciliation(sorted(dates))
+            for name in self.reports or FRAMES:
+                publish_dates(materialize(FRAMES[name](r)), self.publish_root, name, dates)
 
     def run(self, network: DataFrame, ledger: DataFrame, checkpoint: str,
             trigger: dict | None = None) -> None:
@@ -157,20 +136,18 @@ class StreamingReconciliation:
             query.awaitTermination()
 
     def all_dates(self) -> list[date]:
-        s = self.stores()
-        both = s["network"].read().select("business_date").unionByName(s["ledger"].read().select("business_date"))
-        return sorted(r[0] for r in both.distinct().collect() if r[0] is not None)
+        network, ledger = (store.read().select("business_date") for store in self.stores().values())
+        return sorted(r[0] for r in network.unionByName(ledger).distinct().collect())
 
     def summary(self) -> DataFrame:
-        return published_summary(self.spark, self.publish_root, self.all_dates(), self.schemas())
+        return published_summary(self.spark, self.publish_root, self.all_dates())
 
     def published(self, name: str) -> DataFrame:
-        return read_published(self.spark, self.publish_root, name, self.schemas()[name])
+        return published_table(self.spark, self.publish_root, name)
 
 
 # ---- file arrival monitor ------------------------------------------------------------------
 
-LOAD_SCHEMA = "file_name string, feed string, business_date date, loaded_at timestamp, declared_rows bigint"
 MONITOR_SCHEMA = ("feed string, loads bigint, files bigint, late_loads bigint, resent_files bigint, "
                   "first_loaded_at timestamp, last_loaded_at timestamp, business_date date")
 LATE_AFTER_HOURS = 48
@@ -197,18 +174,14 @@ class ArrivalMonitor:
     state_root: str
     publish_root: str
 
-    def loads(self) -> DataFrame:
-        return read_published(self.spark, self.state_root, "loads", _schema(self.spark, LOAD_SCHEMA))
-
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        fields = [f for f in _schema(self.spark, LOAD_SCHEMA).fields if f.name != "business_date"]
+        store = BatchStore(self.spark, table_path(self.state_root, "loads"), StructType(fields))
+        store.add(batch.filter("business_date is not null"), batch_id)
         touched = sorted(r[0] for r in batch.select("business_date").distinct().collect() if r[0] is not None)
-        if not touched:
-            return
-        existing = self.loads().filter(F.col("business_date").isin(touched))
-        merged = materialize(existing.unionByName(batch.select(*LOAD_SCHEMA_COLS)).distinct())
-        publish_dates(merged, self.state_root, "loads", touched)
-        summary = materialize(arrival_summary(merged))
-        publish_dates(summary, self.publish_root, "arrivals", touched)
+        if touched:
+            summary = materialize(arrival_summary(store.read(touched).distinct()))
+            publish_dates(summary, self.publish_root, "arrivals", touched)
 
     def run(self, feed_files: DataFrame, checkpoint: str) -> None:
         (feed_files.writeStream.option("checkpointLocation", checkpoint)
@@ -220,9 +193,6 @@ class ArrivalMonitor:
                           "first_loaded_at", "last_loaded_at")
 
 
-LOAD_SCHEMA_COLS = ["file_name", "feed", "business_date", "loaded_at", "declared_rows"]
-
-
 def run_landed(spark: SparkSession, tables_dir: str, make: Callable[[str, str], StreamingReconciliation],
                scratch: str, max_files_per_trigger: int | None = None) -> StreamingReconciliation:
     """Stream a folder's network and ledger tables through a :class:`StreamingReconciliation`."""
