@@ -69,3 +69,16 @@ RUNS = [
 @pytest.mark.parametrize("job,sql", RUNS, ids=[c[0].__name__ for c in RUNS])
 def test_runs_match_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
+
+
+AUDITS = [
+    (jobs.row_outcomes, ref.ROW_OUTCOMES),
+    (jobs.exception_source_records, ref.EXCEPTION_SOURCE_RECORDS),
+    (jobs.drawdown_restatements, ref.DRAWDOWN_RESTATEMENTS),
+    (jobs.reversed_after_settlement, ref.REVERSED_AFTER_SETTLEMENT),
+]
+
+
+@pytest.mark.parametrize("job,sql", AUDITS, ids=[c[0].__name__ for c in AUDITS])
+def test_audits_match_reference_sql(spark, sf001, job, sql):
+    assert assert_same(job(spark, sf001), sql, sf001) > 0

@@ -2,8 +2,9 @@
 
 The folder holds ``network_txns``, ``ledger_postings``, ``feed_files``,
 ``bank_bins`` and ``program_aliases`` as Parquet. Every job returns a lazy
-DataFrame; nothing is computed until the caller writes or collects it (a few jobs
-that publish tables write them first and return a summary read back from them).
+DataFrame. Lineage cuts on the way to it are computed at once, and the last step when the
+caller writes or collects it. Jobs that publish tables write them first and return a
+summary read back from them.
 
 The drawdown and control totals cover one bank, taken from the Spark setting
 ``spark.tieout.bank`` (default :data:`DRAWDOWN_BANK`). Jobs that publish tables write
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.plans import analytics as an
-from tieout.plans import investigation, publish
+from tieout.plans import audit, investigation, publish
 from tieout.plans.reconcile import Reconciliation
-from tieout.session import scratch_path
+from tieout.session import materialize, scratch_path
 from tieout.sources import controls
+from tieout.sources.sinks import publish_dates, read_published
 from tieout.sources.tables import FeedTables, current_ledger_feed, current_network_feed
 from tieout.streaming import landed
 from tieout.streaming.landed import landed_stream
@@ -159,17 +161,13 @@ def full_run(spark: SparkSession, tables_dir: str) -> Reconciliation:
 def reconcile_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every report for every business date and return the per-date summary.
 
-    Dates whose files declare more rows than landed are reconciled too; use
-    :func:`tieout.plans.publish.reconcile_business_dates` with explicit dates to have the
-    run refuse dates whose input is not ready.
+    Dates whose files declare more rows than landed are reconciled too, with a warning.
     """
-    return publish.reconcile_business_dates(full_run(spark, tables_dir), publish_root(spark),
-                                            check_ready=False)
+    return publish.reconcile_business_dates(full_run(spark, tables_dir), publish_root(spark))
 
 
 def rerun_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return publish.rerun_business_dates(full_run(spark, tables_dir), publish_root(spark),
-                                        check_ready=False)
+    return publish.rerun_business_dates(full_run(spark, tables_dir), publish_root(spark))
 
 
 def weekly_reconciliation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,6 +310,34 @@ def exception_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return investigation.exception_risk_model(reconciliation(spark, tables_dir))
 
 
+# ---- audit -----------------------------------------------------------------------------
+
+def row_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the outcome of every current row, by business date, and return the table."""
+    rows = materialize(audit.row_outcomes(full_run(spark, tables_dir)))
+    root = publish_root(spark)
+    publish_dates(rows, root, "row_outcomes", [r[0] for r in rows.select("business_date").distinct().collect()])
+    return read_published(spark, root, "row_outcomes", rows.schema)
+
+
+def exception_source_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.exception_source_records(reconciliation(spark, tables_dir))
+
+
+def drawdown_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.drawdown_restatements(FeedTables.from_folder(spark, tables_dir))
+
+
+def reversed_after_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return audit.reversed_after_settlement(Reconciliation(
+        FeedTables.from_folder(spark, tables_dir), bank=configured_bank(spark), ledger_extra=("reversal", "reversalid")))
+
+
+def settled_by_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed-to-post transactions and the sets of postings and corrections that make them up."""
+    return audit.settled_by_parts(reconciliation(spark, tables_dir), spark.read.parquet(f"{tables_dir.rstrip('/')}/ledger_corrections.parquet"))
+
+
 # ---- approximate statistics ---------------------------------------------------------
 
 def approx_distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -759,3 +759,64 @@ r AS (
               WHEN p.program = a.from_value THEN a.to_value ELSE p.program END AS renamed_to, p.rows
   FROM program_aliases a CROSS JOIN progs p)
 SELECT rule_id, applies_to, program, renamed_to, rows FROM r WHERE renamed_to <> program"""
+
+ROW_OUTCOMES = PRELUDE + """,
+every AS (SELECT 'network' AS side, file_name, line_no, business_date, outcome FROM net_o
+          UNION ALL SELECT 'ledger', file_name, line_no, business_date, outcome FROM led_o),
+reported AS (
+  SELECT 'network' AS side, file_name, line_no, 1 AS kind FROM ftp
+  UNION ALL SELECT 'ledger', file_name, line_no, 2 FROM ovp
+  UNION ALL SELECT 'network', network_file_name, network_line_no, 3 FROM fees
+  UNION ALL SELECT 'ledger', ledger_file_name, ledger_line_no, 3 FROM fees),
+per_row AS (SELECT side, file_name, line_no, min(kind) AS kind, count(*) AS n FROM reported GROUP BY ALL)
+SELECT side, file_name, line_no, business_date,
+       CASE WHEN outcome <> 'kept' THEN outcome
+            WHEN (side, file_name, line_no) NOT IN (SELECT (side, file_name, line_no) FROM ex) THEN 'cleared_exact'
+            WHEN (side, file_name, line_no) NOT IN (SELECT (side, file_name, line_no) FROM rx) THEN 'cleared_relaxed'
+            WHEN side = 'ledger' AND (file_name, line_no) NOT IN (SELECT (file_name, line_no) FROM rv_l) THEN 'reversed'
+            WHEN kind = 1 THEN 'failed_to_post' WHEN kind = 2 THEN 'overpost' WHEN kind = 3 THEN 'fee_difference'
+            ELSE 'paired' END AS outcome,
+       coalesce(n, 0) AS report_rows
+FROM every LEFT JOIN per_row USING (side, file_name, line_no)"""
+
+_FIRST_DRAWDOWN = DRAWDOWN_ALL_BANKS.replace("max(loaded_at)", "min(loaded_at)")
+DRAWDOWN_RESTATEMENTS = f"""
+SELECT business_date, bank, program, {', '.join(f'CAST(coalesce(a.{c}, 0) AS DECIMAL(38,2)) AS first_{c}' for c in ('network_total', 'ledger_total', 'net'))},
+       {', '.join(f'CAST(coalesce(b.{c}, 0) AS DECIMAL(38,2)) AS {c}' for c in ('network_total', 'ledger_total', 'net'))},
+       CAST(coalesce(b.net, 0) - coalesce(a.net, 0) AS DECIMAL(38,2)) AS adjustment
+FROM ({_FIRST_DRAWDOWN}) a FULL JOIN ({DRAWDOWN_ALL_BANKS}) b USING (business_date, bank, program)
+WHERE coalesce(a.network_total, 0) <> coalesce(b.network_total, 0) OR coalesce(a.ledger_total, 0) <> coalesce(b.ledger_total, 0)"""
+
+REVERSED_AFTER_SETTLEMENT = PRELUDE + """,
+rev AS (SELECT v.*, c.reversalid FROM rv_l v JOIN cur_led c USING (file_name, line_no)
+        WHERE c.reversal = 'Y' AND c.reversalid IS NOT NULL),
+open_l AS (
+  SELECT file_name, line_no FROM (
+    SELECT *, sum(CASE side WHEN 'network' THEN signed_total ELSE -signed_total END) OVER w AS net,
+           count(*) FILTER (side = 'network') OVER w AS partners
+    FROM fl WINDOW w AS (PARTITION BY business_date, program, last_four, stan))
+  WHERE side = 'ledger' AND (net <> 0 OR partners = 0))
+SELECT r.business_date, r.file_name AS reversal_file_name, r.line_no AS reversal_line_no,
+       o.business_date AS original_date, o.file_name AS original_file_name, o.line_no AS original_line_no,
+       r.reversalid AS posting_id, r.bank, r.program, r.last_four, -o.signed_total AS original_total,
+       -r.signed_total AS reversal_total, -o.signed_total - r.signed_total AS remaining_total
+FROM rev r JOIN nl o ON o.posting_id = r.reversalid AND (o.file_name, o.line_no) <> (r.file_name, r.line_no)
+WHERE (o.file_name, o.line_no) NOT IN (SELECT (file_name, line_no) FROM open_l)"""
+
+
+def _source_records(report: str, rows: str, network: bool, ledger: bool) -> str:
+    """Exceptions of one report with all source columns; a side it lacks is null."""
+    n, l = (("network_", "ledger_") if network and ledger else ("", ""))
+    ends = [f"{'r.' + p + c if here else 'NULL'} AS {side}_{c}" for side, here, p in (("network", network, n), ("ledger", ledger, l))
+            for c in ("file_name", "line_no")]
+    totals = [f"{'r.' + side + '_total' if here else 'NULL'} AS {side}_total" for side, here in (("network", network), ("ledger", ledger))]
+    joins = "".join(f" LEFT JOIN {t} {a} ON " + (f"{a}.file_name = r.{p}file_name AND {a}.line_no = r.{p}line_no" if here else "false")
+                    for t, a, here, p in (("cur_net", "n", network, n), ("cur_led", "l", ledger, l)))
+    source = [f'{a}."{c}"' + (f" AS {side}_{c}" if c in ("program", "stan") else "")
+              for a, side, columns in (("n", "network", NETWORK_SOURCE), ("l", "ledger", LEDGER_SOURCE)) for c in columns]
+    return f"SELECT '{report}' AS report, r.business_date, {', '.join([*ends, *totals, *source])} FROM {rows} r{joins}"
+
+
+EXCEPTION_SOURCE_RECORDS = PRELUDE + " UNION ALL ".join([
+    _source_records("failed_to_post", "ftp", True, False), _source_records("overposts", "ovp", False, True),
+    _source_records("fee_differences", "fees", True, True)])

@@ -81,8 +81,8 @@ class FeedTables:
         )
 
 
-def current_loads(df: DataFrame, columns: Sequence[str] | None = None, date_of=None) -> DataFrame:
-    """Rows of the latest load of each file, loader repeats counted once.
+def current_loads(df: DataFrame, columns: Sequence[str] | None = None, date_of=None, pick=F.max) -> DataFrame:
+    """Rows of the latest load of each file (with ``pick=F.min``, the first), loader repeats counted once.
 
     The latest ``loaded_at`` per file is a small aggregate (one row per file), so it is
     broadcast after a size check and the big table is filtered map-side without a
@@ -93,7 +93,7 @@ def current_loads(df: DataFrame, columns: Sequence[str] | None = None, date_of=N
     ``columns`` (default: all) limits the columns read and compared; the load columns
     are always kept.
     """
-    latest = df.groupBy("file_name").agg(F.max("loaded_at").alias("loaded_at"))
+    latest = df.groupBy("file_name").agg(pick("loaded_at").alias("loaded_at"))
     if date_of is not None:
         latest = latest.withColumn("business_date", date_of("file_name"))
     latest = bounded_broadcast(latest, MAX_FILES_BROADCAST)
@@ -116,22 +116,28 @@ def loads_for_dates(df: DataFrame, dates: Sequence[date] | None, date_of) -> Dat
     return df.filter(F.col("file_name").isin([r.file_name for r in collect_bounded(names, MAX_FILES_BROADCAST)]))
 
 
-def _current_feed(df: DataFrame, all_columns: list[str], columns, date_of, dates) -> DataFrame:
+def _current_feed(df: DataFrame, all_columns: list[str], columns, date_of, dates, pick) -> DataFrame:
     cols = all_columns if columns is None else [c for c in all_columns if c in set(columns)]
-    cur = current_loads(loads_for_dates(df, dates, date_of), cols, date_of)
+    cur = current_loads(loads_for_dates(df, dates, date_of), cols, date_of, pick)
     return cur.select("business_date", "file_name", "line_no", "loaded_at", *[F.col(f"`{c}`") for c in cols])
 
 
 def current_network_feed(network: DataFrame, columns: Sequence[str] | None = None,
-                         dates: Sequence[date] | None = None) -> DataFrame:
-    """The current network feed (all of it, or some dates) with its business date taken from the file name."""
-    return _current_feed(network, NETWORK_COLUMNS, columns, network_file_date, dates)
+                         dates: Sequence[date] | None = None, pick=F.max) -> DataFrame:
+    """The current network feed (all of it, or some dates) with its business date taken from the file name.
+
+    ``pick=F.min`` gives the feed as its files first landed.
+    """
+    return _current_feed(network, NETWORK_COLUMNS, columns, network_file_date, dates, pick)
 
 
 def current_ledger_feed(ledger: DataFrame, columns: Sequence[str] | None = None,
-                         dates: Sequence[date] | None = None) -> DataFrame:
-    """The current ledger feed (all of it, or some dates) with its business date taken from the file name."""
-    return _current_feed(ledger, LEDGER_COLUMNS, columns, ledger_file_date, dates)
+                         dates: Sequence[date] | None = None, pick=F.max) -> DataFrame:
+    """The current ledger feed (all of it, or some dates) with its business date taken from the file name.
+
+    ``pick=F.min`` gives the feed as its files first landed.
+    """
+    return _current_feed(ledger, LEDGER_COLUMNS, columns, ledger_file_date, dates, pick)
 
 
 def alias_rules(program_aliases: DataFrame, applies_to: str) -> list[tuple[str, str, str]]:
