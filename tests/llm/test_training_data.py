@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import os
 import random
@@ -308,6 +309,23 @@ def test_payloads_begin_after_http_headers_of_any_length():
     assert rows[0]["digest"] == hashlib.sha256(b"body\r\n\r\nend").hexdigest() and rows[0]["payload_bytes"] == 11
 
 
+def test_archives_from_elsewhere(spark, tmp_path):
+    """Revisits without an HTTP head or a length in it, one gzip member per record, and an archive that was cut off."""
+    http = "Content-Type: application/http; msgtype=response"
+    records = [archive_record("warcinfo", "<i:1>", b"software: made up"), archive_record("revisit", "<r:1>", b"", "WARC-Payload-Digest: sha256:ab"),
+               archive_record("revisit", "<r:2>", b"HTTP/1.1 304 Not Modified\r\n\r\n", http), archive_record("response", "<r:3>", b"HTTP/1.1 200 OK\r\n\r\nbody", http)]
+    whole = b"".join(gzip.compress(r) for r in records)
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.warc.gz").write_bytes(whole)
+    (tmp_path / "in/b.warc.gz").write_bytes(whole[:-12])
+    (tmp_path / "in/c.warc").write_bytes(b"".join(records)[:-12])
+    got = Counter((r.record_id, r.payload_bytes, r.payload) for r in warc_captures.read_archives(spark, str(tmp_path / "in")).collect())
+    one = {("<i:1>", 17, b"software: made up"): 3, ("<r:1>", None, b""): 3, ("<r:2>", None, b""): 3, ("<r:3>", 4, b"body"): 1}
+    assert got == one
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert not warc_captures.archived_pages(spark, f"{tmp_path}/none").count()
+
+
 def test_captures_find_companions_that_either_record_names(spark, tmp_path):
     to = "WARC-Concurrent-To: {}".format
     (tmp_path / "made.txt").write_bytes(b"".join([

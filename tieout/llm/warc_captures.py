@@ -11,7 +11,11 @@ from __future__ import annotations
 import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
+from contextlib import suppress
+from io import BytesIO
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +25,10 @@ from tieout.session import bounded_broadcast, materialize, scratch_path
 
 #: Shorter payloads are always kept, as a revisit record would save nothing.
 LEAST_REVISIT_BYTES = 100
-#: Archives hold about so many pages each; a reader takes one archive into memory at a time.
+#: Archives hold up to so many pages each, all from one partition of the input.
 PAGES_PER_ARCHIVE = 4000
+#: Bytes of payload that a reader collects before it hands them on.
+MOST_HELD_BYTES = 16 << 20
 #: Groups of equal payloads up to this count are broadcast; more are joined by shuffle.
 BROADCAST_GROUPS = 200_000
 _CRLF = "\r\n"
@@ -77,49 +83,65 @@ def write_archives(pages: DataFrame, path: str, date: str = "2025-01-01T00:00:00
      .write.option("lineSep", _CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", 3 * PAGES_PER_ARCHIVE).text(path))
 
 
-def _records(archive: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:
-    """Headers and block of each record, found by the lengths that the records state."""
-    view, at = memoryview(archive), 0
-    while (start := archive.find(b"WARC/", at)) >= 0:
-        end = archive.index(b"\r\n\r\n", start)
-        lines = archive[start:end].decode("utf-8", "replace").split(_CRLF)[1:]
-        fields = [(k.strip().lower(), v.strip()) for k, _, v in (line.partition(":") for line in lines)]
-        headers = dict(fields)
-        headers["warc-concurrent-to"] = " ".join(v for k, v in fields if k == "warc-concurrent-to")  # the one that may be repeated
-        at = end + 4 + int(headers["content-length"])
-        yield headers, view[end + 4:at]
+def _records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and block of each record, one at a time. An archive ends at a record that is cut off or states no length."""
+    with suppress(EOFError, zlib.error):  # compressed data that ends too early
+        while line := stream.readline():
+            if not line.startswith(b"WARC/"):
+                continue
+            fields = []
+            while (line := stream.readline()).strip():
+                name, _, value = line.decode("utf-8", "replace").partition(":")
+                fields.append((name.strip().lower(), value.strip()))
+            headers = dict(fields)
+            headers["warc-concurrent-to"] = " ".join(v for k, v in fields if k == "warc-concurrent-to")  # the one that may be repeated
+            size = headers.get("content-length", "")
+            block = stream.read(int(size)) if size.isdigit() else b""
+            if not size.isdigit() or len(block) < int(size):
+                return
+            yield headers, block
 
 
 def _parse(batches: Iterator[pa.RecordBatch], with_payload: bool) -> Iterator[pa.RecordBatch]:
     names = [x.split()[0] for x in _RECORD_SCHEMA.split(", ")]
     kinds = [pa.string()] * 2 + [pa.list_(pa.string())] + [pa.string()] * 4 + [pa.int64(), pa.binary()]
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], names)
+
     for content in (x for batch in batches for x in batch.column("content")):
         data = content.as_py()
-        rows = []
-        for headers, block in _records(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data):
-            payload, size, digest = block, len(block), None
+        rows, held = [], 0
+        for headers, block in _records(gzip.open(BytesIO(data)) if data[:2] == b"\x1f\x8b" else BytesIO(data)):
+            kind, head, payload, digest = headers.get("warc-type"), b"", block, None
             if headers.get("content-type", "").startswith("application/http"):
-                blank = re.search(rb"\r\n\r\n", block)
-                head, payload = (block[:blank.start()], block[blank.end():]) if blank else (block, block[len(block):])
-                size = len(payload)
-            if headers["warc-type"] == "revisit":
+                head, _, payload = block.partition(b"\r\n\r\n")
+            size = len(payload)
+            if kind == "revisit":
                 digest = headers.get("warc-payload-digest", "").removeprefix("sha256:")
-                size = int(re.search(rb"(?i)content-length: *(\d+)", head)[1])
-            elif headers["warc-type"] == "response":
+                stated = re.search(rb"(?i)content-length: *(\d+)", head)
+                size = int(stated[1]) if stated else None
+            elif kind == "response":
                 digest = hashlib.sha256(payload).hexdigest()
-            keep = with_payload or headers["warc-type"] == "metadata"
-            rows.append((headers["warc-record-id"], headers["warc-type"], headers["warc-concurrent-to"].split(), headers.get("warc-refers-to"),
-                         headers.get("warc-target-uri"), headers.get("warc-date"), digest, size, bytes(payload) if keep else None))
-            if len(rows) == 500:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], names)
-                rows = []
+            keep = with_payload or kind == "metadata"
+            rows.append((headers.get("warc-record-id"), kind, headers["warc-concurrent-to"].split(), headers.get("warc-refers-to"),
+                         headers.get("warc-target-uri"), headers.get("warc-date"), digest, size, payload if keep else None))
+            held += len(payload) if keep else 0
+            if len(rows) == 500 or held > MOST_HELD_BYTES:
+                yield batch_of(rows)
+                rows, held = [], 0
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds, strict=True)], names)
+            yield batch_of(rows)
 
 
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
-    """One row per record of the archives under ``path``; digests of responses are computed anew from what was read."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt*").load(path).select("content")
+    """One row per record of the archives under ``path``, plain or gzipped, named ``.warc`` or, as written here, ``.txt``.
+
+    Digests of responses are computed anew from what was read. A revisit record that does
+    not state its payload's length has null ``payload_bytes``. A record that is cut off is
+    left out, as is the rest of its archive. Archives are unpacked record by record.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{txt,warc}*").load(path).select("content")
     return files.mapInArrow(lambda batches: _parse(batches, with_payload), _RECORD_SCHEMA)
 
 
@@ -155,6 +177,9 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
             F.when(page_id != "", page_id).cast(pages.schema["page_id"].dataType).alias("page_id"), "record_id",
             "response.payload_bytes", "response.digest", "response.type", "response.refers_to"))
     first = captures.where(F.col("type") == "response").select(F.col("record_id").alias("refers_to"), F.col("page_id").alias("first_page")).distinct()
-    return captures.join(first, "refers_to", "left").select(
+    # Responses refer to nothing; only revisits look for the page that has their content.
+    revisits = captures.where("refers_to is not null").join(first, "refers_to", "left")
+    responses = captures.where("refers_to is null").withColumn("first_page", F.lit(None).cast(pages.schema["page_id"].dataType))
+    return responses.unionByName(revisits).select(
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
         F.col("first_page").alias("refers_to"))
