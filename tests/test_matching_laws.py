@@ -6,6 +6,7 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -65,3 +66,11 @@ def test_partition_count_does_not_change_results(spark):
     base = sorted(m.net_match(n, led, KEYS)[0].collect())
     spread = sorted(m.net_match(n.repartition(7), led.repartition(3), KEYS)[0].collect())
     assert base == spread
+
+
+def test_a_key_with_too_many_pairs_is_named_before_any_join(spark):
+    n = _frame(spark, [("A", None, "000001", "10:00:00", Decimal("5.00"))] * 4, "n")
+    led = _frame(spark, [("A", None, "000001", "10:00:00", Decimal("5.00"))] * 3, "l")
+    m.check_fan_out(n, led, m.REVERSAL_KEY, most=12)
+    with pytest.raises(m.FanOutError, match="stan 000001, local_time 10:00:00: 12 pairs"):
+        m.check_fan_out(n, led, m.REVERSAL_KEY, most=11)

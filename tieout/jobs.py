@@ -306,6 +306,10 @@ def open_breaks_rollforward(spark: SparkSession, tables_dir: str) -> DataFrame:
     return investigation.open_breaks_rollforward(reconciliation(spark, tables_dir))
 
 
+def suggest_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return investigation.suggest_matches(reconciliation(spark, tables_dir))
+
+
 def exception_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return investigation.exception_risk_model(reconciliation(spark, tables_dir))
 

@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 
 NULL_SAFE = ("last_four",)
 
+# Rows that agree on a pairing key are few; a key with more pairs than this points at a broken feed.
+MOST_PAIRS_PER_KEY = 100_000_000
+
 EXACT_KEY = ["business_date", "program", "last_four", "stan", "local_time", "signed_total"]
 RELAXED_KEY = ["business_date", "program", "last_four", "stan"]
 REVERSAL_KEY = ["business_date", "program", "last_four", "stan", "local_time"]
@@ -106,6 +109,23 @@ def eliminate_reversals(ledger: DataFrame, keys: Sequence[str] = REVERSAL_KEY) -
     return keep_keys(ledger, sums, keys)
 
 
+class FanOutError(RuntimeError):
+    """A key whose rows would form too many pairs."""
+
+
+def check_fan_out(network: DataFrame, ledger: DataFrame, keys: Sequence[str], most: int = MOST_PAIRS_PER_KEY) -> None:
+    """Raise :class:`FanOutError`, naming the worst keys, where a many-to-many join would make over ``most`` pairs for one.
+
+    The pairs of a key are the product of two counts, so nothing has to be joined to know them.
+    """
+    both = (network.select(*keys, F.lit(1).alias("_n"), F.lit(0).alias("_l"))
+            .unionByName(ledger.select(*keys, F.lit(0).alias("_n"), F.lit(1).alias("_l"))))
+    pairs = both.groupBy(*keys).agg((F.sum("_n") * F.sum("_l")).alias("pairs")).filter(F.col("pairs") > most)
+    worst = [", ".join(f"{k} {r[k]}" for k in keys) + f": {r.pairs} pairs" for r in pairs.orderBy(F.desc("pairs")).limit(3).collect()]
+    if worst:
+        raise FanOutError(f"more than {most} pairs for one key; " + "; ".join(worst))
+
+
 def prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(prefix + c) for c in df.columns],
                      F.lit(True).alias(prefix + "here"))

@@ -200,6 +200,7 @@ class Reconciliation:
     def pairs(self) -> DataFrame:
         """Classified pairs, network columns ``n_*`` and ledger columns ``l_*``."""
         n, led = self._pairing_inputs
+        m.check_fan_out(n, led, m.PAIRING_KEY)
         return materialize(m.classify_pairs(m.outer_pairs(n, led, m.PAIRING_KEY)))
 
     @cached_property
