@@ -56,6 +56,7 @@ def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 @dataclass
 class ToxicityModel:
     evidence: np.ndarray  # bucket x unit kind: how far toxic texts hold it more often
+    without_own: np.ndarray  # label x bucket x unit kind: the same, as seen from a labelled text that holds it
     embedding: np.ndarray
     gates: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # input, state and bias of each direction
     attend: np.ndarray
@@ -65,9 +66,10 @@ class ToxicityModel:
     trained: bool = True
     _kept: dict = field(default_factory=dict, repr=False)
 
-    def inputs(self, units: np.ndarray) -> np.ndarray:
-        """Vectors of words from their buckets."""
-        known = np.stack([self.evidence[units[..., k], k] for k in range(UNITS)], axis=-1)
+    def inputs(self, units: np.ndarray, own: np.ndarray | None = None) -> np.ndarray:
+        """Vectors of words from their buckets; for texts that the evidence comes from, ``own`` holds their labels."""
+        known = np.stack([self.evidence[units[..., k], k] if own is None else self.without_own[own, units[..., k], k]
+                          for k in range(UNITS)], axis=-1)
         return np.concatenate([self.embedding[units].sum(axis=-2), known], axis=-1)
 
     def direction(self, x: np.ndarray, real: np.ndarray, d: int, keep: bool = False) -> np.ndarray:
@@ -125,24 +127,32 @@ class ToxicityModel:
 
 
 def _new_model(units: np.ndarray, bounds: np.ndarray, y: np.ndarray, rng: np.random.Generator) -> ToxicityModel:
-    """Random weights, and for each bucket how surprising its share of toxic texts is."""
-    evidence = np.zeros((BUCKETS, UNITS), np.float32)
+    """Random weights, and for each bucket how surprising its share of toxic texts is.
+
+    A text must not learn from its own label: where it is trained on, it does not count.
+    """
+    evidence, without_own = np.zeros((BUCKETS, UNITS), np.float32), np.zeros((2, BUCKETS, UNITS), np.float32)
     owner, share = np.repeat(np.arange(len(y)), np.diff(bounds)), (y.sum() + 1) / (len(y) + 2)
+
+    def surprise(toxic: np.ndarray, every: np.ndarray) -> np.ndarray:
+        return np.clip((toxic - share * every) / np.sqrt(share * (1 - share) * every + 2), -2, 6) / 3
+
     for k in range(UNITS):
         seen = np.unique(owner * BUCKETS + units[:, k])
-        all_texts = np.bincount(seen % BUCKETS, minlength=BUCKETS)
+        every = np.bincount(seen % BUCKETS, minlength=BUCKETS)
         toxic = np.bincount(seen % BUCKETS, y[seen // BUCKETS], BUCKETS)
-        surprise = (toxic - share * all_texts) / np.sqrt(share * (1 - share) * all_texts + 2)
-        evidence[:, k] = np.clip(surprise, -2, 6) / 3
+        evidence[:, k] = surprise(toxic, every)
+        for label in (0, 1):
+            without_own[label, :, k] = surprise(np.maximum(toxic - label, 0), np.maximum(every - 1, 0))
     draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-    return ToxicityModel(evidence, draw(BUCKETS, EMBED) * 0.03,
+    return ToxicityModel(evidence, without_own, draw(BUCKETS, EMBED) * 0.03,
                          [(draw(INPUT, 3 * HIDDEN), draw(HIDDEN, 3 * HIDDEN), np.zeros(3 * HIDDEN, np.float32)) for _ in (0, 1)],
                          draw(2 * HIDDEN), draw(2 * HIDDEN), np.zeros(1, np.float32))
 
 
 def _step(model: ToxicityModel, units: np.ndarray, real: np.ndarray, y: np.ndarray, moments: dict, rate: float) -> None:
     """One gradient step (Adam) on windows given as step x window x unit."""
-    x = model.inputs(units)
+    x = model.inputs(units, y.astype(np.int64))
     vectors = np.concatenate([x @ w + b for w, _, b in model.gates], axis=-1)
     raw = model.forward(vectors, real, keep=True)
     error = ((_sigmoid(raw) - y) / len(y)).astype(np.float32)
