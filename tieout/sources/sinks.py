@@ -2,8 +2,8 @@
 
 Publishing a set of dates leaves every other date untouched and leaves each
 requested date holding exactly the new rows, also when there are none. New rows go
-in with dynamic partition overwrite (Spark swaps in only the partitions it writes);
-a requested date without new rows is overwritten with an empty partition. Each step
+in with dynamic partition overwrite (Spark swaps in only the partitions it writes); a
+requested date that has rows from before and none now is overwritten with an empty one. Each step
 replaces whole partitions, so repeating a run after a stop converges to the same
 tables.
 """
@@ -38,13 +38,15 @@ def publish_dates(df: DataFrame, root: str, name: str, dates: Iterable[date],
     source = present_dates if present_dates is not None else rows.select(PARTITION)
     present = {r[0] for r in source.filter(F.col(PARTITION).isin(wanted)).distinct().collect()}
     path = table_path(root, name)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    published = read_published(df.sparkSession, root, name, df.schema).filter(F.col(PARTITION).isin(wanted))
+    outdated = {r[0] for r in published.select(PARTITION).distinct().collect()} - present
+    # Brought together by date first, so a date gets a few files of a good size, not one from every task.
+    (rows.hint("rebalance", F.col(PARTITION)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
     data_schema = StructType([f for f in df.schema.fields if f.name != PARTITION])
     empty = df.sparkSession.createDataFrame([], data_schema)
-    for d in wanted:
-        if d not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/{PARTITION}={d.isoformat()}")
+    for d in sorted(outdated):
+        empty.write.mode("overwrite").parquet(f"{path}/{PARTITION}={d.isoformat()}")
 
 
 def read_published(spark: SparkSession, root: str, name: str, schema: StructType) -> DataFrame:
