@@ -82,3 +82,15 @@ AUDITS = [
 @pytest.mark.parametrize("job,sql", AUDITS, ids=[c[0].__name__ for c in AUDITS])
 def test_audits_match_reference_sql(spark, sf001, job, sql):
     assert assert_same(job(spark, sf001), sql, sf001) > 0
+
+
+RULES = [
+    (jobs.derive_rules, ref.DERIVED_RULES),
+    (jobs.rule_change_impact, ref.RULE_CHANGE_IMPACT),
+    (jobs.report_versions, ref.REPORT_VERSIONS),
+]
+
+
+@pytest.mark.parametrize("job,sql", RULES, ids=[c[0].__name__ for c in RULES])
+def test_rules_and_versions_match_reference_sql(spark, sf001, job, sql):
+    assert assert_same(job(spark, sf001), sql, sf001) > 0

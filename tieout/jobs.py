@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.plans import analytics as an
-from tieout.plans import audit, investigation, publish
+from tieout.plans import audit, investigation, publish, rules, versions
 from tieout.plans.reconcile import Reconciliation
 from tieout.session import materialize, scratch_path
 from tieout.sources import controls
@@ -342,6 +342,23 @@ def settled_by_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.settled_by_parts(reconciliation(spark, tables_dir), spark.read.parquet(f"{tables_dir.rstrip('/')}/ledger_corrections.parquet"))
 
 
+def report_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the reports as they stood after each day's loads, and return rows and amount of each."""
+    root = f"{publish_root(spark)}/versions"
+    versions.publish_versions(FeedTables.from_folder(spark, tables_dir), configured_bank(spark), root)
+    return versions.version_summary(spark, root)
+
+
+def rule_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changes in the reports if matching applies every alias rule, those of the drawdown too."""
+    tables = FeedTables.from_folder(spark, tables_dir)
+    return rules.rule_change_impact(tables, tables.program_aliases.withColumn("applies_to", F.lit("matching")))
+
+
+def derive_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.derive_rules(FeedTables.from_folder(spark, tables_dir))
+
+
 # ---- approximate statistics ---------------------------------------------------------
 
 def approx_distinct_cards(spark: SparkSession, tables_dir: str) -> DataFrame:

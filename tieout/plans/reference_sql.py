@@ -95,16 +95,18 @@ def _prefixed(alias: str, prefix: str, cols: list[str]) -> str:
 
 _PAIR_COLS = (f"{_prefixed('n', 'n_', N_COLS)}, {_prefixed('l', 'l_', L_COLS)}")
 
+# Business date in the name of a file of each feed.
+NETWORK_DATE = "CAST(strptime(regexp_extract(t.file_name, '([0-9]{8})', 1), '%Y%m%d') AS DATE)"
+LEDGER_DATE = "CAST(strptime(regexp_extract(t.file_name, '([0-9]{4}_[0-9]{2}_[0-9]{2})', 1), '%Y_%m_%d') AS DATE)"
+
 PRELUDE = f"""WITH RECURSIVE
 net_latest AS (SELECT file_name, max(loaded_at) AS loaded_at FROM network_txns GROUP BY file_name),
 cur_net AS (
-  SELECT DISTINCT CAST(strptime(regexp_extract(t.file_name, '([0-9]{{8}})', 1), '%Y%m%d') AS DATE)
-           AS business_date, t.file_name, t.line_no, t.loaded_at, {', '.join('t.' + chr(34) + c + chr(34) for c in NETWORK_SOURCE)}
+  SELECT DISTINCT {NETWORK_DATE} AS business_date, t.file_name, t.line_no, t.loaded_at, {', '.join('t.' + chr(34) + c + chr(34) for c in NETWORK_SOURCE)}
   FROM network_txns t JOIN net_latest USING (file_name, loaded_at)),
 led_latest AS (SELECT file_name, max(loaded_at) AS loaded_at FROM ledger_postings GROUP BY file_name),
 cur_led AS (
-  SELECT DISTINCT CAST(strptime(regexp_extract(t.file_name, '([0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}})', 1), '%Y_%m_%d')
-           AS DATE) AS business_date, t.file_name, t.line_no, t.loaded_at, {', '.join('t.' + chr(34) + c + chr(34) for c in LEDGER_SOURCE)}
+  SELECT DISTINCT {LEDGER_DATE} AS business_date, t.file_name, t.line_no, t.loaded_at, {', '.join('t.' + chr(34) + c + chr(34) for c in LEDGER_SOURCE)}
   FROM ledger_postings t JOIN led_latest USING (file_name, loaded_at)),
 {_alias_ctes('match_alias', 'matching', 'cur_net')},
 {_alias_ctes('dd_alias', 'drawdown', 'cur_net')},
@@ -172,9 +174,11 @@ rx AS (
               OVER (PARTITION BY business_date, program, last_four, stan) AS r_net FROM fl)
   WHERE r_net <> 0),
 rx_n AS (SELECT n.*, f.is_duplicate FROM nn n JOIN rx f ON f.side = 'network'
+         AND f.business_date = n.business_date
          AND f.file_name = n.file_name AND f.line_no = n.line_no),
 rx_l_all AS (SELECT l.*, f.is_duplicate FROM nl l JOIN rx f ON f.side = 'ledger'
-             AND f.file_name = l.file_name AND f.line_no = l.line_no),
+             AND f.business_date = l.business_date
+         AND f.file_name = l.file_name AND f.line_no = l.line_no),
 rv_l AS (
   SELECT * EXCLUDE (g) FROM (
     SELECT *, sum(signed_total) OVER (PARTITION BY business_date, program, last_four, stan, local_time)
@@ -820,3 +824,52 @@ def _source_records(report: str, rows: str, network: bool, ledger: bool) -> str:
 EXCEPTION_SOURCE_RECORDS = PRELUDE + " UNION ALL ".join([
     _source_records("failed_to_post", "ftp", True, False), _source_records("overposts", "ovp", False, True),
     _source_records("fee_differences", "fees", True, True)])
+
+
+RULE_CHANGE_REPORTS = PRELUDE + """
+SELECT 'failed_to_post' AS report, business_date, file_name AS nf, line_no AS nl, NULL AS lf, NULL AS ll, network_total AS amount FROM ftp
+UNION ALL SELECT 'overposts', business_date, NULL, NULL, file_name, line_no, ledger_total FROM ovp
+UNION ALL SELECT 'fee_differences', business_date, network_file_name, network_line_no, ledger_file_name, ledger_line_no,
+                 network_total + ledger_total FROM fees
+UNION ALL SELECT 'network_duplicates', n_business_date, n_file_name, n_line_no, NULL, NULL, n_signed_total FROM eq WHERE n_is_duplicate"""
+RULE_CHANGE_IMPACT = f"""
+SELECT report, business_date, nf AS network_file_name, nl AS network_line_no, lf AS ledger_file_name, ll AS ledger_line_no,
+       count(*) FILTER (run = 1) AS rows_before, count(*) FILTER (run = 2) AS rows_after, CAST(max(amount) AS DECIMAL(18,2)) AS amount
+FROM (SELECT 1 AS run, * FROM ({RULE_CHANGE_REPORTS})
+      UNION ALL SELECT 2, * FROM ({RULE_CHANGE_REPORTS.replace("WHERE applies_to = 'matching'", "")}))
+GROUP BY ALL HAVING rows_before <> rows_after"""
+
+DERIVED_RULES = PRELUDE + """,
+both_sides AS (
+  SELECT 1 AS n, business_date, lastFour AS last_four, stan, right(locDateTime, 8) AS local_time, signed_total, program,
+         CAST(bin AS VARCHAR) AS owner FROM net_o WHERE outcome = 'kept' AND lastFour IS NOT NULL
+  UNION ALL SELECT 0, business_date, last_four, stan, local_time, signed_total, program, bank FROM nl WHERE last_four IS NOT NULL),
+alone AS (SELECT * FROM both_sides WINDOW w AS (PARTITION BY business_date, last_four, stan, local_time, signed_total)
+          QUALIFY count(*) OVER w = 2 AND sum(n) OVER w = 1),
+twin AS (SELECT a.program AS np, b.program AS lp, a.owner AS bin, b.owner AS bank
+         FROM alone a JOIN alone b USING (business_date, last_four, stan, local_time, signed_total) WHERE a.n = 1 AND b.n = 0),
+links AS (SELECT 'program' AS kind, np AS network_value, lp AS ledger_value, count(*) AS twins FROM twin GROUP BY ALL
+          UNION ALL SELECT 'bin', bin, bank, count(*) FROM twin GROUP BY ALL)
+SELECT kind, network_value, ledger_value, twins, twins / sum(twins) OVER (PARTITION BY kind, network_value) AS share,
+       row_number() OVER (PARTITION BY kind, network_value ORDER BY twins DESC, ledger_value) = 1 AS best,
+       CASE kind WHEN 'program' THEN (SELECT renamed FROM match_alias WHERE program = network_value) = ledger_value
+            ELSE (network_value, ledger_value) IN (SELECT (CAST(bin AS VARCHAR), bank) FROM bank_bins) END AS known
+FROM links"""
+
+# The summary of a run, with the version (business date d as known at the end of day v) in place of the business date.
+REPORT_VERSIONS = RECONCILE_SUMMARY.replace("WITH RECURSIVE", f"""WITH RECURSIVE
+loads AS (SELECT DISTINCT 1 AS feed, {NETWORK_DATE} AS d, file_name, loaded_at FROM network_txns t
+          UNION ALL SELECT DISTINCT 2, {LEDGER_DATE}, file_name, loaded_at FROM ledger_postings t),
+landed AS (SELECT DISTINCT d, CAST(loaded_at AS DATE) AS v FROM loads),
+as_of AS (SELECT {{'d': landed.d, 'v': v}} AS version, feed, file_name, max(loaded_at) AS loaded_at
+          FROM landed JOIN loads ON loads.d = landed.d AND CAST(loaded_at AS DATE) <= v GROUP BY ALL),
+whole AS (SELECT version FROM as_of GROUP BY version HAVING count(DISTINCT feed) = 2),""", 1)
+for _feed, _table, _date in ((1, "network_txns", NETWORK_DATE), (2, "ledger_postings", LEDGER_DATE)):
+    REPORT_VERSIONS = REPORT_VERSIONS.replace(
+        f"SELECT file_name, max(loaded_at) AS loaded_at FROM {_table} GROUP BY file_name",
+        f"SELECT version, file_name, loaded_at FROM as_of JOIN whole USING (version) WHERE feed = {_feed}", 1).replace(
+        f"{_date} AS business_date", "version AS business_date", 1)
+REPORT_VERSIONS = f"""
+SELECT business_date.d AS business_date, business_date.v AS version_date, report, rows, amount,
+       business_date.v = max(business_date.v) OVER (PARTITION BY business_date.d) AS is_current
+FROM ({REPORT_VERSIONS})"""
