@@ -18,7 +18,8 @@ from tokenizers import Tokenizer
 
 from tieout.llm import (benchmark_windows, boosted_rules, coded_tokens, factor_machine, jaccard_regions,
                         license_diagonals, preference_format, source_mixture, toxic_windows, warc_captures)
-from tieout.llm.document_stats import statistics
+from tieout.llm import wordbytes
+from tieout.llm.document_stats import features, statistics
 
 SPACED, LETTERS = "[^\x20\x09-\x0D]+", "[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -87,6 +88,31 @@ def test_rules_give_a_row_for_every_row(documents, empty):
     assert boosted_rules.apply_rules(empty, trees).count() == 0
 
 
+def test_rules_match_plain_python(documents):
+    """Limits from plain counts, and each tree walked node by node."""
+    rng = np.random.default_rng(2)
+    rows = documents.collect()
+    x = features(statistics(pa.array([r.text for r in rows])))
+    trees = boosted_rules.fit_trees(x, (x[:, 8] + rng.normal(0, 0.1, len(x)) > np.median(x[:, 8])).astype(float), np.zeros(x.shape[1]))
+    want = Counter()
+    for r, f in zip(rows, x, strict=True):
+        words = re.findall(SPACED, r.text or "")
+        runs = list(zip(words, words[1:], words[2:]))
+        counts = Counter(runs)
+        again = {j + k for j, g in enumerate(runs) if counts[g] > 1 for k in range(3)}
+        total = trees.start
+        for feature, threshold, value in zip(trees.feature, trees.threshold, trees.value, strict=True):
+            node = 0
+            while node < len(feature):
+                node = 2 * node + (2 if f[feature[node]] > threshold[node] else 1)
+            total += value[node - len(feature)]
+        failed = len(words) < 50 or 100 * len(again) > 50 * len(words)
+        want[r.doc_id, len(re.findall(r"[#*$%&|<>]", r.text or "")), failed, not failed and total >= 0] += 1
+    got = boosted_rules.apply_rules(documents, trees, ("doc_id", "score"))
+    assert got.columns.count("score") == 1 and len({k[3] for k in want}) == 2
+    assert Counter(map(tuple, got.select("doc_id", "n_symbols", "base_failed", "kept").collect())) == want
+
+
 def test_factor_machine_scores_all_pairs_in_linear_time():
     texts = pa.array(["good plain words here"] * 30 + ["BAD ## $$ words"] * 30)
     y = np.repeat([1.0, 0.0], 30)
@@ -112,6 +138,56 @@ def test_toxicity_learns_planted_words_and_finds_them_late_in_a_text(documents,
     assert kept.columns == documents.columns and toxic_windows.drop_toxic(empty, model).count() == 0
 
 
+def test_quality_is_learnt_from_word_pairs_of_other_texts():
+    """Neither word tells alone; only the two together mark a good text."""
+    rng = random.Random(4)
+    draw = lambda: (rng.random() < 0.5, rng.random() < 0.5)
+    marks = [draw() for _ in range(1200)]
+    texts = pa.array([f"{'red' if a else 'blue'} {'square' if b else 'circle'}" for a, b in marks])
+    y, length = np.array([float(a == b) for a, b in marks]), pa.array([12] * len(marks))
+    model = factor_machine.fit_factor_machine(texts[:900], length[:900], y[:900])
+    assert ((model.score(texts[900:], length[900:]) > 0.5) == (y[900:] > 0.5)).mean() > 0.95
+
+
+def test_gradients_of_the_recurrent_network():
+    """Each gradient against the slope of the loss between two close weights."""
+    rng = np.random.default_rng(6)
+    units = rng.integers(0, 50, (60, toxic_windows.UNITS)).astype(np.int32)
+    y = np.array([1.0, 0.0, 1.0, 0.0])
+    model = toxic_windows._new_model(units, np.array([0, 15, 30, 45, 60]), y, rng)
+    model.gates = [tuple(p.astype(float) for p in gate) for gate in model.gates]
+    model.attend, model.out, model.bias = (p.astype(float) for p in (model.attend, model.out, model.bias))
+    windows = units[rng.integers(0, 60, (9, 4))]
+    real = np.arange(9)[:, None] < np.array([9, 4, 1, 7])
+
+    def loss():
+        x = model.inputs(windows, y.astype(np.int64))
+        p = toxic_windows._sigmoid(model.forward(np.concatenate([x @ w + b for w, _, b in model.gates], axis=-1), real))
+        return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
+
+    moments = {}
+    toxic_windows._step(model, windows, real, y, moments, 0.0)
+    params = {"bias": model.bias, "out": model.out, "attend": model.attend}
+    for d, gate in enumerate(model.gates):
+        params |= dict(zip((f"w{d}", f"u{d}", f"b{d}"), gate, strict=True))
+    for name, p in params.items():
+        for at in rng.integers(0, p.size, 6):
+            before = p.flat[at]
+            p.flat[at] = before + 1e-5
+            above = loss()
+            p.flat[at] = before - 1e-5
+            slope = (above - loss()) / 2e-5
+            p.flat[at] = before
+            assert np.isclose(moments[name][0].flat[at] * 10, slope, rtol=1e-3, atol=1e-6), name
+
+
+def test_words_have_the_same_hashes_in_runs_of_any_size(texts, monkeypatch):
+    words = wordbytes.split(pa.array(texts), wordbytes.LETTERS, lower=True)
+    whole, parts = words.hashes(), words.hashes((2, 5))
+    monkeypatch.setattr(wordbytes, "HASH_BYTES", 7)
+    assert (words.hashes() == whole).all() and all((a == b).all() for a, b in zip(words.hashes((2, 5)), parts, strict=True))
+
+
 def test_windows_cover_every_word():
     bounds = np.array([0, 0, 5, 5 + 64, 69 + 300])
     text, first, length = toxic_windows.windows(bounds)
@@ -213,6 +289,32 @@ def test_targets_fill_up_and_taken_words_follow(spark, documents, empty):
     assert source_mixture.mix_documents(empty).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 1000])
+def test_blocks_are_shuffled_without_repeats_or_runs(spark, size):
+    numbers = spark.range(size).select("id", *[source_mixture.shuffled(F.col("id"), F.lit(size), F.lit(k)).alias(k) for k in "ab"])
+    rows = sorted(map(tuple, numbers.collect()))
+    for order in ([r[1] for r in rows], [r[2] for r in rows]):
+        assert sorted(order) == list(range(size))
+        if size == 1000:  # the first half is spread evenly, and next numbers are at no fixed distance
+            assert all(30 <= sum(100 * k <= x < 100 * (k + 1) for x in order[:500]) <= 70 for k in range(10))
+            assert Counter(np.diff(order).tolist()).most_common(1)[0][1] < 12
+    assert size < 1000 or sum(a == b for _, a, b in rows) < 10
+
+
+def test_words_taken_match_a_walk_through_the_blocks(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    packed = source_mixture.pack(spark.read.parquet(f"{tmp_path}/documents.parquet"))
+    owners = {}
+    for r in packed.where("size > 0").orderBy("source", "start").collect():
+        owners.setdefault(r.source, []).extend([(r.doc_id, r.start)] * r.size)
+    taken = Counter()
+    for slot in source_mixture.fill_slots(source_mixture.source_targets(packed)).collect():
+        taken.update((slot.source, *x) for x in owners[slot.source][slot.block * 256:(slot.block + 1) * 256])
+    want = Counter((r.doc_id, r.size, taken[r.source, r.doc_id, r.start] if r["size"] else 0) for r in packed.collect())
+    got = source_mixture.source_mixture(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r["size"], r.taken) for r in got) == want and all(r.taken <= 2 * r["size"] for r in got)
+
+
 def test_small_sources_reach_their_targets(spark):
     rows = [(1, "w " * 50, "a"), (2, "w " * 300, "b"), (3, "w " * 9000, "c")]
     packed = source_mixture.pack(spark.createDataFrame(rows, "doc_id long, text string, source string"))
@@ -270,6 +372,20 @@ def test_preferences_share_their_longest_prefix(spark):
     assert rows[2].prompt_turns == 1 and rows[2].chosen == [] and rows[3].rejected is None
 
 
+def test_preferences_of_odd_rows(spark):
+    """Null ids, rows that are there twice, equal turn numbers and empty tables."""
+    schema = "pair_id long, turn long, role string, text string"
+    table = lambda rows: spark.createDataFrame(rows, schema)
+    chosen = table([(None, 0, "user", "a"), (None, 1, "assistant", "b"), (1, 0, "user", "x"), (1, 0, "user", "x"), (1, 0, "assistant", "y")])
+    rejected = table([(None, 0, "user", "a"), (1, 0, "assistant", "y"), (1, 0, "user", "x")])
+    rows = {r.pair_id: r for r in preference_format.format_preferences(chosen, rejected).collect()}
+    assert set(rows) == {None, 1} and rows[None].prompt_turns == 1 and rows[None].rejected == []
+    assert rows[1].prompt_turns == 2 and [x.text for x in rows[1].chosen] == ["<|user|>\nx\n"]
+    alone = preference_format.format_preferences(chosen, table([])).collect()
+    assert len(alone) == 2 and all(r.prompt == "" and r.rejected is None for r in alone)
+    assert preference_format.format_preferences(table([]), table([])).count() == 0
+
+
 def test_edited_notices_are_found_on_close_diagonals(spark, documents, empty):
     notice = license_diagonals.NOTICES[0][1].replace("any person obtaining", "natural persons with").upper()
     rows = [(1, f"some code {notice} more"), (2, "Under the MIT\nlicense; mit license"), (3, None), (4, notice[:60])]
@@ -281,6 +397,20 @@ def test_edited_notices_are_found_on_close_diagonals(spark, documents, empty):
     assert license_diagonals.scan_licenses(empty).count() == 0
 
 
+def test_phrases_match_a_search_by_words(spark):
+    rng = random.Random(8)
+    parts = [*license_diagonals.PHRASES, "GNU", "general", "license,", "mit", "cc", "-by-", "é"]
+    rows = [(i, rng.choice([" ", "\n", "-"]).join(rng.choice(parts) for _ in range(rng.randrange(30)))) for i in range(200)]
+    got = {r.doc_id: r for r in license_diagonals.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows:
+        w = re.findall(LETTERS, lower(text))
+        at = [(k, label) for phrase, label in license_diagonals.PHRASES.items() for k in range(len(w)) if w[k:k + len(phrase.split())] == phrase.split()]
+        places = [k for k, _ in at]
+        assert (got[i].n_words, got[i].n_base, got[i].first_word, got[i].last_word, got[i].base_labels) == (
+            len(w), len(at), min(places, default=None), max(places, default=None), ",".join(sorted({x for _, x in at})))
+        assert set(filter(None, got[i].base_labels.split(","))) <= set(got[i].labels.split(","))
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     same = "<p>é\r\n\r\nWARC/1.1\r\n" + "x" * 100
     rows = [(5, "u5", same), (3, "u3", same), (9, "u\n9", same), (7, "u7", None), (8, "u8", ""), (4, "u4", "short"), (6, None, "short")]

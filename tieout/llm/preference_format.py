@@ -6,8 +6,9 @@ its completion, as segments marked by whether a model should learn them (only wh
 assistant says, never what the user or a tool says).
 
 Turns are taken in order of ``turn``; equal turn numbers follow role and text. Null roles
-and texts are rendered as empty, and two nulls count as equal. Pairs that have only one of
-the two conversations get null for the other completion.
+and texts are rendered as empty, and two nulls count as equal. A row that is there twice is
+two turns. Rows without a pair id form one pair of their own. Pairs that have only one of the
+two conversations get null for the other completion.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
 
     Both inputs have a row per turn with ``pair_id``, ``turn``, ``role`` and ``text``.
     """
-    pairs = _turns(chosen, "a").join(_turns(rejected, "b"), "pair_id", "full")
+    other = _turns(rejected, "b").withColumnRenamed("pair_id", "_pair")
+    pairs = (_turns(chosen, "a").join(other, F.col("pair_id").eqNullSafe(F.col("_pair")), "full")
+             .withColumn("pair_id", F.coalesce("pair_id", "_pair")))
     alike = F.zip_with("a", "b", lambda x, y: x.eqNullSafe(y))
     differs = F.array_position(alike, False)
     common = F.when(F.col("a").isNull() | F.col("b").isNull(), 0).when(differs > 0, differs - 1).otherwise(F.size("a"))

@@ -29,8 +29,8 @@ MIX_SHARE, MOST_REPEATS = 1.5, 2
 _RUN_DOCUMENTS = 20_000
 #: Block slots are listed in pieces of this size, so no row holds a long list.
 _SLOT_RUN = 1 << 16
-#: Primes just below 2 to the power of 31; multiplying by one permutes the block numbers of a source.
-_PRIMES = (2147483647, 2147483629, 2147483587, 2147483579)
+#: Rounds of swaps that put the blocks of a source in a pseudorandom order.
+_SWAP_ROUNDS = 32
 
 
 def source_targets(sizes: DataFrame, share: float = MIX_SHARE, most: float = MOST_REPEATS) -> DataFrame:
@@ -85,15 +85,26 @@ def count_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
     return targets.withColumn("slots", slots).withColumn("blocks", blocks).withColumn("shards", F.ceil(total / SHARD_BLOCKS))
 
 
+def shuffled(number: Column, size: Column, key: Column, rounds: int = _SWAP_ROUNDS) -> Column:
+    """``number`` under a pseudorandom permutation of the numbers below ``size``, one for each ``key``.
+
+    Each round pairs the numbers that have the same sum and swaps about half of the pairs, so
+    it is a permutation at every size and needs neither a sort nor a table.
+    """
+    def swap(x: Column, i: Column) -> Column:
+        partner = F.pmod(F.pmod(F.xxhash64(key, i), size) - x, size)
+        return F.when(F.xxhash64(key, i, F.greatest(x, partner)) % 2 == 0, x).otherwise(partner)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), number, swap)
+
+
 def fill_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per block slot of the mix: ``shard``, ``source``, ``repeat`` (0 at first use) and ``block``."""
     runs = (count_slots(targets, block_words).where(F.col("slots") > 0)
             .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_SLOT_RUN).cast("long"))))
             .repartition("source", "first"))
     each = runs.withColumn("slot", F.explode(F.sequence("first", F.least(F.col("first") + _SLOT_RUN, F.col("slots")) - 1)))
-    factor = F.element_at(F.array(*[F.lit(p) for p in _PRIMES]), (F.pmod(F.xxhash64("source"), F.lit(len(_PRIMES))) + 1).cast("int"))
-    shift = F.pmod(F.xxhash64("source", F.lit("shift")), F.col("blocks"))
-    number = F.pmod(F.pmod(F.col("slot"), F.col("blocks")) * factor + shift, F.col("blocks"))
+    number = shuffled(F.pmod("slot", "blocks"), F.col("blocks"), F.col("source"))
     return each.select(F.pmod(F.xxhash64("source", "slot"), F.col("shards")).alias("shard"), "source",
                        F.floor(F.col("slot") / F.col("blocks")).alias("repeat"), number.alias("block"))
 

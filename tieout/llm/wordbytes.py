@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 CHUNK_BYTES = 2 << 20
+#: Words are hashed in runs of about so many bytes, so that a very long text takes little memory besides its own.
+HASH_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -58,16 +61,21 @@ class Words:
 
     def hashes(self, prefixes: Sequence[int] = ()) -> np.ndarray | list[np.ndarray]:
         """A 64-bit hash of each word; with ``prefixes``, also one of its first bytes for each length."""
-        lengths = self.end - self.start
-        if not len(lengths):
-            none = np.zeros(0, dtype=np.uint64)
-            return [none] * (len(prefixes) + 1) if prefixes else none
+        none = np.zeros(0, dtype=np.uint64)
+        cuts = np.flatnonzero(np.diff(np.cumsum(self.end - self.start) // HASH_BYTES)) + 1
+        parts = [self._hashes(slice(a, b), prefixes) for a, b in pairwise([0, *cuts.tolist(), len(self.start)]) if b > a]
+        kinds = [np.concatenate([none, *(part[k] for part in parts)]) for k in range(len(prefixes) + 1)]
+        return kinds if prefixes else kinds[0]
+
+    def _hashes(self, some: slice, prefixes: Sequence[int]) -> list[np.ndarray]:
+        start = self.start[some]
+        lengths = self.end[some] - start
         first = np.cumsum(lengths) - lengths
         within = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
         powers = np.cumprod(np.full(int(lengths.max()), _BASE, dtype=np.uint64))
-        values = (self.data[within + np.repeat(self.start, lengths)].astype(np.uint64) + np.uint64(1)) * powers[within]
+        values = (self.data[within + np.repeat(start, lengths)].astype(np.uint64) + np.uint64(1)) * powers[within]
         if not prefixes:
-            return mix(np.add.reduceat(values, first))
+            return [mix(np.add.reduceat(values, first))]
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
         return [mix(sums[first + np.minimum(lengths, most)] - sums[first] + np.uint64(salt))
                 for salt, most in enumerate([int(lengths.max()), *prefixes])]
@@ -126,8 +134,10 @@ def derive_columns(documents: DataFrame, keep: Sequence[str], text: str, fields:
     """``keep`` plus one computed column per field, from the rows' whole texts.
 
     ``compute`` gets a record batch with ``keep`` and ``text`` and returns an array for
-    each field. It runs inside the scan's tasks; nothing is shuffled.
+    each field. It runs inside the scan's tasks; nothing is shuffled. A computed column
+    takes the place of a kept one of the same name.
     """
+    keep = [c for c in keep if c not in {f.name for f in fields}]
     schema = StructType([documents.schema[c] for c in keep] + list(fields))
     names = [f.name for f in schema]
 
