@@ -100,9 +100,10 @@ def shuffled(number: Column, size: Column, key: Column, rounds: int = _SWAP_ROUN
 
 def fill_slots(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """One row per block slot of the mix: ``shard``, ``source``, ``repeat`` (0 at first use) and ``block``."""
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a fixed number, as few short rows become many
     runs = (count_slots(targets, block_words).where(F.col("slots") > 0)
             .withColumn("first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_SLOT_RUN).cast("long"))))
-            .repartition("source", "first"))
+            .repartition(tasks, "source", "first"))
     each = runs.withColumn("slot", F.explode(F.sequence("first", F.least(F.col("first") + _SLOT_RUN, F.col("slots")) - 1)))
     number = shuffled(F.pmod("slot", "blocks"), F.col("blocks"), F.col("source"))
     return each.select(F.pmod(F.xxhash64("source", "slot"), F.col("shards")).alias("shard"), "source",
