@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tieout.llm import (benchmark_windows, boosted_rules, coded_tokens, factor_machine, jaccard_regions,
-                        license_diagonals, preference_format, source_mixture, toxic_windows, warc_captures)
+                        license_diagonals, listed_keys, preference_format, source_mixture, toxic_windows, warc_captures)
 from tieout.llm import wordbytes
 from tieout.llm.document_stats import features, statistics
 
@@ -242,6 +242,25 @@ def test_linked_sets_share_as_many_slices_as_asked(size):
         assert any(len(x & y) >= max(m, n) for x, m in a for y, n in b)
 
 
+def test_near_copies_meet_in_one_region(spark):
+    """Copies that each differ from the others in a place of their own share slices in many ways, but need to meet only once."""
+    base = [f"w{i}" for i in range(200)]
+    rows = [(" ".join([*base[:9 * k], f"new{k}", *base[9 * k + 1:]]),) for k in range(20)]
+    members = jaccard_regions.region_members(spark.createDataFrame(rows, "text string"), 3, 90, 4000)
+    assert (members.count(), members.select("region").distinct().count()) == (20, 1)
+
+
+@pytest.mark.parametrize("pages", [8192, 1])
+def test_every_listed_key_is_marked_and_few_others(spark, monkeypatch, pages):
+    """Also where the list is longer than its bitmap was made for."""
+    monkeypatch.setattr(listed_keys, "MOST_PAGES", pages)
+    rows = spark.range(40_000)
+    marked = listed_keys.mark_listed(rows, F.xxhash64("id"), rows.where("id % 10 = 0").select(F.xxhash64("id")))
+    right, others = marked.where("_listed").agg(F.count_if(F.col("id") % 10 == 0), F.count_if(F.col("id") % 10 != 0)).first()
+    assert marked.count() == 40_000 and right == 4000 and others < (1200 if pages > 1 else 6000)
+    assert not listed_keys.mark_listed(rows, F.xxhash64("id"), rows.where("id < 0").select(F.xxhash64("id"))).where("_listed").count()
+
+
 def test_no_documents_have_no_groups(empty):
     assert jaccard_regions.similar_documents(empty).count() == 0
 

@@ -33,7 +33,8 @@ from pyspark.sql.types import ArrayType, LongType, StructField
 
 from tieout.llm import wordbytes as wb
 from tieout.llm.components import connected_components
-from tieout.session import bounded_broadcast, materialize
+from tieout.llm.listed_keys import mark_listed
+from tieout.session import materialize
 
 #: Regions whose sets have up to this many shingles in all are joined in one task.
 LEAF_SHINGLES = 500_000
@@ -47,8 +48,8 @@ SPARE_SLICES = 3
 BUCKET_SHINGLES = 4_000_000
 #: Bytes kept of a key within its bucket.
 KEY_BYTES = 5
-#: Tables up to this many rows are broadcast; larger ones are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
+#: The number of keys to be shared is cut to this, so that it fits two bytes.
+MOST_LEAST = 32_767
 _RING = 1.5
 
 
@@ -141,72 +142,71 @@ def _short_keys(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (((keys >> bits) % np.uint64(buckets) << bits) | (keys & ((np.uint64(1) << bits) - np.uint64(1)))).view(np.int64)
 
 
-def shared_keys(documents: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
-    """Slice keys that different sets have in common: ``key`` and the smallest of those sets, ``region``.
+def shared_slices(documents: DataFrame, n: int, percent: int, buckets: int) -> DataFrame:
+    """Every slice key that a set has in common with another: its name ``a``, how many it must share, ``least``, and ``region``.
 
-    Keys travel packed, a row for each bucket and run of texts. A run gives only the smallest
-    and the largest set of each key, so a key that very many texts share stays small.
+    The region is the smallest set with that key. Keys travel packed, a row for each bucket and
+    run of texts; copies of a set within a run travel once.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text")
             for start, end in wb.runs(texts):
                 grams, bounds = shingle_sets(texts.slice(start, end - start), n)
-                keys, key_bounds, text, _ = slice_keys(grams, bounds, percent)
+                keys, key_bounds, text, least = slice_keys(grams, bounds, percent)
                 if not len(keys):
                     continue
-                keys, names = _short_keys(keys, buckets), np.repeat(_set_names(grams, bounds)[0][text], np.diff(key_bounds))
-                order = np.lexsort((names, keys))
-                keys, names = keys[order], names[order]
-                edge = np.append(True, keys[1:] != keys[:-1])
-                ends = np.append(edge[1:], True) & ~(edge & np.append(edge[1:], True))
-                keys, names = keys[edge | ends], names[edge | ends]
+                each = np.diff(key_bounds)
+                keys, names = _short_keys(keys, buckets), np.repeat(_set_names(grams, bounds)[0][text], each)
+                least = np.repeat(np.minimum(least, MOST_LEAST), each).astype(np.int16)
                 bucket = keys >> (8 * KEY_BYTES)
-                order = np.lexsort((names, bucket))  # runs of equal names take little room in a shuffle
-                keys, names, bucket = keys[order], names[order], bucket[order]
+                order = np.lexsort((keys, names, bucket))  # runs of equal names take little room in a shuffle
+                keys, names, least, bucket = keys[order], names[order], least[order], bucket[order]
+                new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))
+                keys, names, least, bucket = keys[new], names[new], least[new], bucket[new]
                 cuts = np.append(np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])), len(keys))
                 packed = np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(bucket[cuts[:-1]]), pa.array([packed[i:j].tobytes() for i, j in zip(cuts, cuts[1:], strict=False)]),
-                    pa.ListArray.from_arrays(cuts.astype(np.int32), names)], ["bucket", "keys", "names"])
+                parts = [pa.array([x[i:j].tobytes() for i, j in zip(cuts, cuts[1:], strict=False)]) for x in (packed, names, least)]
+                yield pa.RecordBatch.from_arrays([pa.array(bucket[cuts[:-1]]), *parts], ["bucket", "keys", "names", "least"])
 
     def find(rows: pd.DataFrame) -> pd.DataFrame:
         packed = np.frombuffer(b"".join(rows["keys"]), np.uint8).reshape(-1, KEY_BYTES)
         keys = np.zeros((len(packed), 8), np.uint8)
         keys[:, :KEY_BYTES] = packed
-        keys, names = keys.view(np.int64).ravel(), np.concatenate(rows["names"].to_list())
+        keys, names = keys.view(np.int64).ravel(), np.frombuffer(b"".join(rows["names"]), np.int64)
         order = np.lexsort((names, keys))
-        keys, names = keys[order], names[order]
-        edge = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        low, high = names[edge], names[np.append(edge[1:], len(keys)) - 1]
-        several = low < high
-        return pd.DataFrame({"key": keys[edge][several] + (int(rows["bucket"].iloc[0]) << 8 * KEY_BYTES), "region": low[several]})
+        keys, names, least = keys[order], names[order], np.frombuffer(b"".join(rows["least"]), np.int16)[order]
+        new = np.append(True, (keys[1:] != keys[:-1]) | (names[1:] != names[:-1]))
+        keys, names, least = keys[new], names[new], least[new]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        holders = np.diff(np.append(first, len(keys)))
+        several = np.repeat(holders > 1, holders)
+        return pd.DataFrame({"a": names[several], "least": least[several], "region": np.repeat(names[first], holders)[several]})
 
-    return (documents.select("text").mapInArrow(pack, "bucket long, keys binary, names array<long>")
-            .groupBy("bucket").applyInPandas(find, "key long, region long"))
+    return (documents.select("text").mapInArrow(pack, "bucket long, keys binary, names binary, least binary")
+            .groupBy("bucket").applyInPandas(find, "a long, least short, region long"))
 
 
-def region_members(documents: DataFrame, n: int, percent: int, shingles: int) -> DataFrame:
-    """The regions of all sets that may link with another: ``region``, ``a`` and ``size``."""
-    buckets = 1 + shingles // BUCKET_SHINGLES
+def _without_contained(members: DataFrame) -> DataFrame:
+    """``members`` without the regions whose sets all meet in one larger region too.
 
-    def slicings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text")
-            for start, end in wb.runs(texts):
-                grams, bounds = shingle_sets(texts.slice(start, end - start), n)
-                keys, key_bounds, text, least = slice_keys(grams, bounds, percent)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(_set_names(grams, bounds)[0][text]), pa.array(np.diff(bounds)[text]), pa.array(least),
-                     _lists(_short_keys(keys, buckets), key_bounds)], ["a", "size", "least", "keys"])
+    A region is compared with the largest one that its own pivot is in. Of equal regions one stays.
+    """
+    sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
+    largest = members.join(sizes, "region").groupBy("a").agg(F.max(F.struct("n", "region"))["region"].alias("home"))
+    homes = materialize(largest.where("a != home").withColumnRenamed("a", "region"))
+    outside = (members.join(homes, "region").join(members.select(F.col("region").alias("home"), "a"), ["home", "a"], "left_anti")
+               .select("region").distinct())
+    return members.join(homes.join(outside, "region", "left_anti"), "region", "left_anti")
 
-    keys = (documents.select("text").mapInArrow(slicings, "a long, size long, least long, keys array<long>")
-            .withColumn("slicing", F.monotonically_increasing_id()).withColumn("key", F.explode("keys")).drop("keys"))
-    shared = materialize(shared_keys(documents, n, percent, buckets))
-    found = keys.join(shared.hint("merge"), "key")  # many keys: joined by shuffle at every size
-    enough = F.count(F.lit(1)) >= F.max("least")
-    return materialize(found.groupBy("slicing", "a", "size").agg(F.collect_set("region").alias("regions"), enough.alias("enough"))
-                       .where("enough").select(F.explode("regions").alias("region"), "a", "size").distinct())
+
+def region_members(documents: DataFrame, n: int, percent: int, shingles: int) -> DataFrame:
+    """The regions of all sets that may link with another: ``region`` and ``a``."""
+    # slicings of a set that must share equally many keys are counted as one, which sets aside no more than counting them apart
+    found = shared_slices(documents, n, percent, 1 + shingles // BUCKET_SHINGLES).groupBy("a", "least").agg(
+        F.count(F.lit(1)).alias("found"), F.collect_set("region").alias("regions"))
+    return materialize(_without_contained(materialize(
+        found.where("found >= least").select(F.explode("regions").alias("region"), "a").distinct())))
 
 
 def _join_region(sets: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -289,15 +289,16 @@ def similar_documents(documents: DataFrame, n: int = 5, percent: int = 80) -> Da
     profile = materialize(profile_sets(documents, n).withColumn("set_id", F.concat_ws("-", F.hex("a"), F.hex("b"))))
     shingles = profile.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     members = region_members(documents, n, percent, shingles)
-    live = profile.join(bounded_broadcast(members.select("a").distinct(), BROADCAST_ROWS), "a", "left_semi")
-    texts = materialize(live.groupBy("set_id").agg(F.min("text_key").alias("text_key")).select("text_key").distinct())
+    live = materialize(profile.join(members.select("a").distinct(), "a", "left_semi")
+                       .groupBy("set_id", "a").agg(F.min("text_key").alias("text_key"), F.max("n_shingles").alias("size")))
+    members = members.join(live.groupBy("a").agg(F.max("size").alias("size")), "a")
 
     def sets_of(batch: pa.RecordBatch) -> list:
         grams, bounds = shingle_sets(batch.column("text"), n)
         return [*_set_names(grams, bounds), _lists(grams, bounds)]
 
-    found = (documents.select("text", F.xxhash64("text").alias("text_key"))
-             .join(bounded_broadcast(texts, BROADCAST_ROWS), "text_key", "left_semi"))
+    # a text that is let through by chance adds a set that no region asks for
+    found = mark_listed(documents.select("text"), F.xxhash64("text"), live.select("text_key")).where("_listed").select("text")
     fields = [StructField("a", LongType()), StructField("b", LongType()), StructField("shingles", ArrayType(LongType()))]
     sets = materialize(wb.derive_columns(found, (), "text", fields, sets_of).dropDuplicates(["a", "b"])
                        .withColumn("set_id", F.concat_ws("-", F.hex("a"), F.hex("b"))))
@@ -321,12 +322,16 @@ def keep_first(documents: DataFrame, n: int = 5, percent: int = 80) -> DataFrame
     first = each.groupBy("group").agg(F.min(F.struct("doc_id", "text_key")).alias("first"))
     same = (F.col("group") == F.col("g")) & F.struct("doc_id", "text_key").eqNullSafe(F.col("first"))
     judged = materialize(each.join(first.withColumnRenamed("group", "g"), same, "left")
-                         .select(F.col("doc_id").alias("_d"), F.col("text_key").alias("_t"), F.col("first").isNull().alias("drop"), "rows")
-                         .where("drop or rows > 1"))
+                         .select(F.col("doc_id").alias("_d"), F.col("text_key").alias("_t"), F.col("first").isNull().alias("_drop"), "rows")
+                         .where("_drop or rows > 1"))
+    # only rows that may be judged are shuffled with their texts
+    marked = mark_listed(documents, F.xxhash64("doc_id", F.xxhash64("text")), judged.select(F.xxhash64("_d", "_t")))
     here = F.col("doc_id").eqNullSafe(F.col("_d")) & (F.xxhash64("text") == F.col("_t"))
-    rest = documents.join(bounded_broadcast(judged.drop("rows", "drop"), BROADCAST_ROWS), here, "left_anti")
-    repeated = documents.join(bounded_broadcast(judged.where("not drop").drop("rows", "drop"), BROADCAST_ROWS), here, "left_semi")
-    return rest.unionAll(repeated.dropDuplicates(["doc_id", "text"]))
+    looked_up = marked.where("_listed").join(judged.drop("rows"), here, "left")
+    columns = [F.col(f"`{c}`") for c in documents.columns]
+    return (marked.where("not _listed").select(*columns)
+            .unionAll(looked_up.where("_drop is null").select(*columns))
+            .unionAll(looked_up.where("not _drop").select(*columns).dropDuplicates(["doc_id", "text"])))
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:

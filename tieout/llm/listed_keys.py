@@ -1,0 +1,29 @@
+"""Marks the rows whose key may be in a long list, without shuffling the rows or sending the list to every task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+#: Bits for each key of the list: about one in so many other rows is marked by chance.
+BITS = 64
+#: Bits in a page, as Spark's bitmap functions make them.
+PAGE_BITS = 8 * 4096
+#: At most so many pages, 32 MB, are broadcast. Longer lists mark more rows by chance.
+MOST_PAGES = 8192
+
+
+def mark_listed(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``_listed``: true wherever ``key`` is in ``keys``, and for a few other rows.
+
+    ``key`` and the only column of ``keys`` are 64-bit hashes. ``keys`` is read twice.
+    """
+    pages = min(MOST_PAGES, 1 + keys.count() * BITS // PAGE_BITS)
+    bit = F.pmod(F.col(f"`{keys.columns[0]}`"), F.lit(pages * PAGE_BITS))
+    bitmap = (keys.select(F.floor(bit / PAGE_BITS).alias("_page"), (bit % PAGE_BITS).alias("_bit"))
+              .groupBy("_page").agg(F.bitmap_construct_agg("_bit").alias("_bits")))
+    bit = F.pmod(key, F.lit(pages * PAGE_BITS))
+    byte = F.conv(F.hex(F.substring("_bits", (bit % PAGE_BITS / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    listed = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return (rows.join(F.broadcast(bitmap), F.floor(bit / PAGE_BITS) == F.col("_page"), "left")
+            .withColumn("_listed", listed).drop("_page", "_bits"))
