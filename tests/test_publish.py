@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.fixtures import GOLDEN_LEDGER, GOLDEN_NETWORK, golden_tables, ledger_frame, network_frame, tables
+from tieout.operators.drawdown import drawdown_by_bank
+from tieout.plans import reconcile
 from tieout.plans.publish import FRAMES, SCHEMAS, published_table, reconcile_business_dates, rerun_business_dates
 from tieout.plans.reconcile import Reconciliation
 from tieout.sources.controls import FeedNotReady
@@ -99,3 +101,12 @@ def test_one_day_reads_only_its_files(spark, tmp_path):
     assert f"EqualTo(file_name,{N2})" in plan or f"In(file_name, [{N2}])" in plan
     every = Reconciliation(stored, bank="BankA").network_matching_current
     assert sorted(rows.collect()) == sorted(every.filter(F.col("business_date") == D2).collect())
+
+
+def test_a_run_makes_its_drawdown_once(spark, monkeypatch):
+    """The drawdown table, its CSV files and the control totals all read the same rows."""
+    made = []
+    monkeypatch.setattr(reconcile, "drawdown_by_bank", lambda *a: made.append(a) or drawdown_by_bank(*a))
+    r = Reconciliation(golden_tables(spark), bank="BankA")
+    reconcile_business_dates(r, tempfile.mkdtemp(prefix="tieout-publish-"), check_ready=False)
+    assert len(made) == 1

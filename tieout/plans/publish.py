@@ -97,11 +97,11 @@ def run_dates(r: Reconciliation) -> list[date]:
 def publish_inputs(r: Reconciliation, root: str, dates: Sequence[date]) -> None:
     """Publish the current feeds (every column) and the file controls for ``dates``."""
     t = r.tables
-    # The dates present come from a narrow plan (load columns only), not the full feed.
+    # The dates present come from the run's own shared feeds, which are materialised, not from the full ones.
     publish_dates(current_network_feed(t.network, dates=r.dates), root, "current_network", dates,
-                  current_network_feed(t.network, [], r.dates).select("business_date"))
+                  r.network_current.select("business_date"))
     publish_dates(current_ledger_feed(t.ledger, dates=r.dates), root, "current_ledger", dates,
-                  current_ledger_feed(t.ledger, [], r.dates).select("business_date"))
+                  r.ledger_current.select("business_date"))
     publish_dates(materialize(feed_file_controls(t.feed_files, t.network, t.ledger)), root,
                   "feed_file_controls", dates)
 
@@ -128,8 +128,8 @@ def publish_reconciliation(r: Reconciliation, root: str, check_ready: bool = Tru
         check_readiness(r)
     if with_inputs:
         publish_inputs(r, root, dates)
-    # Each report reads materialised inputs (current feeds, pairs, merchant breaks), so
-    # reading it twice (dates present, then rows) costs no recomputation of the cascade.
+    # Each report is materialised or reads small materialised inputs (pairs, merchant breaks), so
+    # reading it twice (dates present, then rows) repeats no pass over the feeds.
     for name, frame in FRAMES.items():
         rows = frame(r)
         publish_dates(rows, root, name, dates)
