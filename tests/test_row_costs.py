@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from tests.fixtures import golden_tables
+from tieout.operators import matching as m
 from tieout.operators.drawdown import network_drawdown_rows
 from tieout.operators.normalize import normalize_ledger, normalize_network, rejected_rows
 from tieout.plans.reconcile import LEDGER_USED, NETWORK_USED
@@ -25,3 +26,12 @@ def test_feed_steps_are_short_enough_to_be_compiled(spark, tmp_path, capsys):
         step.explain("codegen")
         sizes = [int(x) for x in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
         assert sizes and max(sizes) <= LONGEST_COMPILED
+
+
+def test_rows_of_closed_keys_are_not_shuffled(spark, tmp_path):
+    spark.range(20_000).selectExpr("id", "cast(1 as decimal(18,2)) as signed_total").write.parquet(f"{tmp_path}/n")
+    network = spark.read.parquet(f"{tmp_path}/n")
+    kept, _ = m.net_match(network, network.filter("id >= 20"), ["id"])
+    assert sorted(r.id for r in kept.collect()) == list(range(20))
+    likely = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "_listed" in likely or "getbit" in likely

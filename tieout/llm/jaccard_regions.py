@@ -33,7 +33,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField
 
 from tieout.llm import wordbytes as wb
 from tieout.llm.components import connected_components
-from tieout.llm.listed_keys import mark_listed
+from tieout.operators.listed_keys import mark_listed
 from tieout.session import materialize
 
 #: Regions whose sets have up to this many shingles in all are joined in one task.

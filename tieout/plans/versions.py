@@ -60,9 +60,10 @@ def _feed_of_versions(feed: DataFrame, columns: Sequence[str], used: DataFrame,
     """Rows of the loads in ``used``, once for each version that reads them, with the version as ``business_date``."""
     dates = [r[0] for r in collect_bounded(used.select("business_date").distinct())]
     wanted = used.groupBy("file_name", "loaded_at").agg(F.sort_array(F.collect_list(F.struct(*EDITION))).alias("versions"))
-    rows = loads_for_dates(feed, dates, date_of).select(*LOAD_COLUMNS, *columns).join(
-        bounded_broadcast(wanted, MAX_FILES_BROADCAST), ["file_name", "loaded_at"]).distinct()
-    return rows.withColumn("business_date", F.explode("versions")).drop("versions")
+    wanted, load = bounded_broadcast(materialize(wanted), MAX_FILES_BROADCAST), ["file_name", "loaded_at"]
+    # The versions come last, so that the shuffle which removes loader repeats does not carry them.
+    rows = loads_for_dates(feed, dates, date_of).select(*LOAD_COLUMNS, *columns).join(wanted, load, "left_semi").distinct()
+    return rows.join(wanted, load).withColumn("business_date", F.explode("versions")).drop("versions")
 
 
 def _read_log(spark: SparkSession, root: str) -> DataFrame:
