@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.fixtures import golden_tables
 from tieout.operators import matching as m
 from tieout.operators.drawdown import network_drawdown_rows
 from tieout.operators.normalize import normalize_ledger, normalize_network, rejected_rows
-from tieout.plans.reconcile import LEDGER_USED, NETWORK_USED
+from tieout.plans import reconcile
+from tieout.plans.publish import reconcile_business_dates
+from tieout.plans.reconcile import LEDGER_USED, NETWORK_USED, Reconciliation
 
 # Java does not compile longer methods, in bytes.
 LONGEST_COMPILED = 8000
@@ -35,3 +38,11 @@ def test_rows_of_closed_keys_are_not_shuffled(spark, tmp_path):
     assert sorted(r.id for r in kept.collect()) == list(range(20))
     likely = kept._jdf.queryExecution().optimizedPlan().toString()
     assert "_listed" in likely or "getbit" in likely
+
+
+def test_a_run_finds_its_current_rows_once(spark, tmp_path, monkeypatch):
+    """The reports read the feeds that the run has published."""
+    for name in ("current_network_feed", "current_ledger_feed"):
+        monkeypatch.setattr(reconcile, name, lambda *_: pytest.fail("the current rows were looked for again"))
+    run = reconcile_business_dates(Reconciliation(golden_tables(spark), bank="BankA"), f"{tmp_path}/out", check_ready=False)
+    assert {r.report: r.rows for r in run.collect()}["failed_to_post"] == 6

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.functions.dates import ledger_file_date, network_file_date
 from tieout.functions.money import WIDE_CENTS
 from tieout.plans.reconcile import Reconciliation
 from tieout.session import collect_bounded, materialize
-from tieout.sources.controls import daily_file_readiness, feed_file_controls, require_ready
+from tieout.sources.controls import feed_file_controls, readiness_of, require_ready
 from tieout.sources.sinks import export_csv_per_date, publish_dates, read_published, table_path
 from tieout.sources.tables import current_ledger_feed, current_network_feed
 
@@ -94,22 +95,29 @@ def run_dates(r: Reconciliation) -> list[date]:
                   if row.business_date is not None)
 
 
-def publish_inputs(r: Reconciliation, root: str, dates: Sequence[date]) -> None:
-    """Publish the current feeds (every column) and the file controls for ``dates``."""
+def publish_inputs(r: Reconciliation, root: str, dates: Sequence[date], controls: DataFrame) -> Reconciliation:
+    """Publish the current feeds (every column) and the file controls for ``dates``.
+
+    Returns the reconciliation that reads the published feeds, so that no report has to find
+    the current rows again.
+    """
     t = r.tables
-    # The dates present come from the run's own shared feeds, which are materialised, not from the full ones.
-    publish_dates(current_network_feed(t.network, dates=r.dates), root, "current_network", dates,
-                  r.network_current.select("business_date"))
-    publish_dates(current_ledger_feed(t.ledger, dates=r.dates), root, "current_ledger", dates,
-                  r.ledger_current.select("business_date"))
-    publish_dates(materialize(feed_file_controls(t.feed_files, t.network, t.ledger)), root,
-                  "feed_file_controls", dates)
 
+    def published(feed: DataFrame, name: str, table: DataFrame, date_of) -> DataFrame:
+        # A file with rows has current rows, so the names of the files tell which dates have any.
+        publish_dates(feed, root, name, dates, table.select("file_name").distinct().select(date_of("file_name").alias("business_date")))
+        return read_published(table.sparkSession, root, name, feed.schema)
+
+    network = published(current_network_feed(t.network, dates=r.dates), "current_network", t.network, network_file_date)
+    ledger = published(current_ledger_feed(t.ledger, dates=r.dates), "current_ledger", t.ledger, ledger_file_date)
+    publish_dates(controls, root, "feed_file_controls", dates)
+    return Reconciliation(t, bank=r.bank, dates=dates, network_current=network, ledger_current=ledger,
+                          ledger_extra=r.ledger_extra, reuse_inputs=True)
 
-def check_readiness(r: Reconciliation) -> None:
+
+def check_readiness(r: Reconciliation, controls: DataFrame) -> None:
     """Refuse requested dates whose files are missing or incomplete; only report them where every date runs."""
-    t = r.tables
-    readiness = daily_file_readiness(t.feed_files, t.network, t.ledger)
+    readiness = readiness_of(r.tables.feed_files, controls)
     if r.dates is not None:
         require_ready(readiness, r.dates)
         return
@@ -124,10 +132,12 @@ def publish_reconciliation(r: Reconciliation, root: str, check_ready: bool = Tru
     ``with_inputs`` also publishes the current feeds and file controls of those dates.
     """
     dates = run_dates(r)
+    if check_ready or with_inputs:
+        controls = materialize(feed_file_controls(r.tables.feed_files, r.tables.network, r.tables.ledger))
     if check_ready:
-        check_readiness(r)
+        check_readiness(r, controls)
     if with_inputs:
-        publish_inputs(r, root, dates)
+        r = publish_inputs(r, root, dates, controls)
     # Each report is materialised or reads small materialised inputs (pairs, merchant breaks), so
     # reading it twice (dates present, then rows) repeats no pass over the feeds.
     for name, frame in FRAMES.items():

@@ -54,7 +54,11 @@ def feed_file_controls(feed_files: DataFrame, network: DataFrame, ledger: DataFr
 
 def daily_file_readiness(feed_files: DataFrame, network: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per business date (every date from first to last) and feed: is the day's input complete?"""
-    controls = feed_file_controls(feed_files, network, ledger)
+    return readiness_of(feed_files, feed_file_controls(feed_files, network, ledger))
+
+
+def readiness_of(feed_files: DataFrame, controls: DataFrame) -> DataFrame:
+    """:func:`daily_file_readiness` from file controls that were already made."""
     span = feed_files.agg(F.min("business_date").alias("lo"), F.max("business_date").alias("hi"))
     grid = span.select(F.explode(F.sequence("lo", "hi")).alias("business_date")).select(
         "business_date", F.explode(F.array(*[F.lit(f) for f in FEEDS])).alias("feed"))

@@ -36,7 +36,7 @@ def publish_dates(df: DataFrame, root: str, name: str, dates: Iterable[date],
     wanted = sorted(set(dates))
     rows = df.filter(F.col(PARTITION).isin(wanted))
     source = present_dates if present_dates is not None else rows.select(PARTITION)
-    present = {r[0] for r in source.filter(F.col(PARTITION).isin(wanted)).distinct().collect()}
+    present = {r[0] for r in source.distinct().collect()} & set(wanted)
     path = table_path(root, name)
     published = read_published(df.sparkSession, root, name, df.schema).filter(F.col(PARTITION).isin(wanted))
     outdated = {r[0] for r in published.select(PARTITION).distinct().collect()} - present
