@@ -524,6 +524,28 @@ def test_ids_equal_those_of_the_library(monkeypatch):
         assert got == [[*known.tokenizer.encode(t, add_special_tokens=False).ids, 2] for t in texts]
 
 
+def test_known_pieces_take_bounded_memory(monkeypatch):
+    """Text without spaces is one long piece, so the ids count too; and few pieces are with the tokenizer at once."""
+    monkeypatch.setattr(coded_tokens.Pieces, "MOST_IDS", 2_000, raising=False)
+    monkeypatch.setattr(coded_tokens.Pieces, "ENCODED", 7, raising=False)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        known = coded_tokens.Pieces(f.read())
+    whole, at_once = known.tokenizer, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            at_once.append(len(texts))
+            return whole.encode_batch_fast(texts, **options)
+
+    known.tokenizer = Counting()
+    for i in range(20):
+        texts = [f"{i}-" + "日本x" * 200, " ".join(f"w{i}q{j}" for j in range(20))]
+        ids, bounds = coded_tokens.token_ids(pa.array(texts), known, 2)
+        assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == [[*whole.encode(t, add_special_tokens=False).ids, 2] for t in texts]
+        assert known.n_ids <= 2_000 + len(ids)
+    assert max(at_once) <= 7
+
+
 def test_runs_without_phrases_keep_the_column_types():
     columns = [license_diagonals._phrase_columns(pa.RecordBatch.from_pydict({"text": [text]})) for text in ("no phrase", "mit license")]
     assert columns[0][-1].type == columns[1][-1].type == pa.list_(pa.string())

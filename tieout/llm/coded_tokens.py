@@ -18,7 +18,7 @@ import os
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -91,27 +91,37 @@ class Pieces:
     Natural text repeats most of its words, so few pieces ever reach the tokenizer. New
     pieces form a store of their own; a store is merged with the one before it once it has
     grown to half its size, so there are few stores and each piece is seldom copied. Beyond
-    ``MOST`` pieces all start over.
+    ``MOST`` pieces or ``MOST_IDS`` ids all start over: text without spaces has few pieces, but
+    long ones.
     """
 
-    MOST = 3_000_000
+    MOST = 2_000_000
+    MOST_IDS = 16_000_000
+    #: Pieces given to the tokenizer at once. What it returns takes far more room than the ids.
+    ENCODED = 5_000
 
     def __init__(self, spec: str) -> None:
         self.tokenizer = Tokenizer.from_str(spec)
+        self.id_type = np.dtype(_packing(self.tokenizer.get_vocab_size()))
         self.clear()
 
     def clear(self) -> None:
         self.stores: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # sorted hashes, start and size of their ids
-        self.ids, self.n_ids = np.zeros(1 << 16, np.int32), 0
-
-    def _add(self, hashes: np.ndarray, texts: list[str]) -> None:
-        lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        size = np.fromiter(map(len, lists), np.int64, len(lists))
-        start, end = self.n_ids + np.cumsum(size) - size, self.n_ids + int(size.sum())
-        if end > len(self.ids):
-            self.ids = np.concatenate([self.ids[:self.n_ids], np.zeros(2 * end - self.n_ids, np.int32)])
-        self.ids[self.n_ids:end], self.n_ids = np.fromiter(chain.from_iterable(lists), np.int32, end - self.n_ids), end
-        self.stores.append((hashes, start, size))
+        self.ids, self.n_ids = np.zeros(1 << 16, self.id_type), 0
+
+    def _add(self, hashes: np.ndarray, texts: Iterator[str]) -> None:
+        first, sizes = self.n_ids, []
+        while some := list(islice(texts, self.ENCODED)):
+            lists = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, lists), np.uint32, len(lists)))
+            end = self.n_ids + int(sizes[-1].sum())
+            if end > len(self.ids):
+                longer = np.zeros(2 * end, self.id_type)
+                longer[:self.n_ids] = self.ids[:self.n_ids]
+                self.ids = longer
+            self.ids[self.n_ids:end], self.n_ids = np.fromiter(chain.from_iterable(lists), self.id_type, end - self.n_ids), end
+        size = np.concatenate(sizes)
+        self.stores.append((hashes, (first + np.cumsum(size, dtype=np.int64) - size).astype(np.uint32), size))
         while len(self.stores) > 1 and len(self.stores[-2][0]) < 2 * len(self.stores[-1][0]):
             last, before = self.stores.pop(), self.stores.pop()
             order = np.argsort(np.concatenate([before[0], last[0]]), kind="stable")
@@ -119,12 +129,12 @@ class Pieces:
 
     def look_up(self, hashes: np.ndarray, text: Callable[[int], str]) -> tuple[np.ndarray, np.ndarray]:
         """Where in ``ids`` each piece's ids begin and how many they are; ``text(i)`` is piece ``i``, ``hashes`` are sorted."""
-        if sum(len(known) for known, _, _ in self.stores) > self.MOST:
+        if sum(len(known) for known, _, _ in self.stores) > self.MOST or self.n_ids > self.MOST_IDS:
             self.clear()
         begin, size, rest = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64), np.arange(len(hashes))
         for new in (False, True):
             if new and len(rest):
-                self._add(hashes[rest], [text(i) for i in rest.tolist()])
+                self._add(hashes[rest], map(text, rest.tolist()))
             for known, starts, sizes in self.stores:
                 at = np.minimum(np.searchsorted(known, hashes[rest]), len(known) - 1)
                 found = known[at] == hashes[rest]
