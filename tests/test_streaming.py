@@ -83,3 +83,20 @@ def test_a_stream_of_drawdowns_matches_nothing(spark, tmp_path, monkeypatch):
     job.run(landed_stream(spark, f"{tmp_path}/network", network_schema()),
             landed_stream(spark, f"{tmp_path}/ledger", ledger_schema()), f"{tmp_path}/checkpoint")
     assert sorted(job.published("drawdown").collect()) == sorted(Reconciliation(t, bank="BankA").drawdown().collect())
+
+
+def test_a_batch_is_read_once_for_each_feed(spark, tmp_path):
+    t = golden_tables(spark)
+    landed_rows = landed.tagged_feeds(t.network.select(*spark.createDataFrame([], network_schema()).columns),
+                                      t.ledger.select(*spark.createDataFrame([], ledger_schema()).columns))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    batch = spark.createDataFrame(landed_rows.rdd.map(counted), landed_rows.schema)
+    job = StreamingReconciliation(spark, t, "BankA", f"{tmp_path}/state", f"{tmp_path}/out", ["drawdown"])
+    job.process_batch(batch, 0)
+    assert read.value == 2 * landed_rows.count()
+    assert sorted(job.published("drawdown").collect()) == sorted(Reconciliation(t, bank="BankA").drawdown().collect())

@@ -47,9 +47,16 @@ class BatchStore:
     path: str
     schema: StructType  # of the rows, without business_date
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Write the rows (with business_date) of one batch, replacing what a stopped try left of it."""
-        rows.write.mode("overwrite").partitionBy("business_date").parquet(f"{self.path}/batch={batch_id}")
+    def add(self, rows: DataFrame, batch_id: int) -> list[date]:
+        """Write the rows (with business_date) of one batch, replacing what a stopped try left of it; return their dates.
+
+        The dates are read from the folders just written: a batch is read anew, with all its
+        columns, each time that it is used.
+        """
+        name = f"batch={batch_id}"
+        rows.write.mode("overwrite").partitionBy("business_date").parquet(f"{self.path}/{name}")
+        written = read_published(self.spark, self.path, name, StructType().add("business_date", "date"))
+        return sorted(r[0] for r in written.distinct().collect())
 
     def read(self, dates: Sequence[date] | None = None) -> DataFrame:
         """Rows of all batches for some dates, or all; other dates' folders are not read."""
@@ -117,8 +124,7 @@ class StreamingReconciliation:
         for feed, store in self.stores().items():
             rows = (batch.filter(F.col("feed") == feed).select(f"{'n' if feed == 'network' else 'l'}.*")
                     .withColumn("business_date", FEED_DATE[feed]("file_name")).filter("business_date is not null"))
-            store.add(rows, batch_id)
-            dates.update(r[0] for r in rows.select("business_date").distinct().collect())
+            dates.update(store.add(rows, batch_id))
         if dates:
             r = self.reconciliation(sorted(dates))
             for name in self.reports or FRAMES:
@@ -177,8 +183,7 @@ class ArrivalMonitor:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         fields = [f for f in _schema(self.spark, LOAD_SCHEMA).fields if f.name != "business_date"]
         store = BatchStore(self.spark, table_path(self.state_root, "loads"), StructType(fields))
-        store.add(batch.filter("business_date is not null"), batch_id)
-        touched = sorted(r[0] for r in batch.select("business_date").distinct().collect() if r[0] is not None)
+        touched = store.add(batch.filter("business_date is not null"), batch_id)
         if touched:
             summary = materialize(arrival_summary(store.read(touched).distinct()))
             publish_dates(summary, self.publish_root, "arrivals", touched)
