@@ -23,7 +23,7 @@ from tieout.plans.reconcile import Reconciliation
 from tieout.session import collect_bounded, materialize
 from tieout.sources.controls import feed_file_controls, readiness_of, require_ready
 from tieout.sources.sinks import export_csv_per_date, publish_dates, read_published, table_path
-from tieout.sources.tables import current_ledger_feed, current_network_feed
+from tieout.sources.tables import current_ledger_feed, current_network_feed, file_names
 
 # Report tables and the measure summed into the returned amount.
 REPORTS = {
@@ -105,11 +105,12 @@ def publish_inputs(r: Reconciliation, root: str, dates: Sequence[date], controls
 
     def published(feed: DataFrame, name: str, table: DataFrame, date_of) -> DataFrame:
         # A file with rows has current rows, so the names of the files tell which dates have any.
-        publish_dates(feed, root, name, dates, table.select("file_name").distinct().select(date_of("file_name").alias("business_date")))
+        publish_dates(feed, root, name, dates, file_names(table).select(date_of("file_name").alias("business_date")),
+                      together=True)
         return read_published(table.sparkSession, root, name, feed.schema)
 
-    network = published(current_network_feed(t.network, dates=r.dates), "current_network", t.network, network_file_date)
-    ledger = published(current_ledger_feed(t.ledger, dates=r.dates), "current_ledger", t.ledger, ledger_file_date)
+    network = published(current_network_feed(t.network, dates=r.dates, together=True), "current_network", t.network, network_file_date)
+    ledger = published(current_ledger_feed(t.ledger, dates=r.dates, together=True), "current_ledger", t.ledger, ledger_file_date)
     publish_dates(controls, root, "feed_file_controls", dates)
     return Reconciliation(t, bank=r.bank, dates=dates, network_current=network, ledger_current=ledger,
                           ledger_extra=r.ledger_extra, reuse_inputs=True)

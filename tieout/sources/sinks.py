@@ -26,12 +26,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def publish_dates(df: DataFrame, root: str, name: str, dates: Iterable[date],
-                  present_dates: DataFrame | None = None) -> None:
+                  present_dates: DataFrame | None = None, together: bool = False) -> None:
     """Make table ``name`` under ``root`` hold exactly ``df``'s rows for each of ``dates``.
 
     The dates that have rows are read before writing: from ``present_dates`` (a
     one-column DataFrame, for inputs costly to compute twice) or else from ``df``,
-    which should then be cheap to read twice (materialised).
+    which should then be cheap to read twice (materialised). ``together`` says that each
+    date's rows are in a few tasks already.
     """
     wanted = sorted(set(dates))
     rows = df.filter(F.col(PARTITION).isin(wanted))
@@ -41,7 +42,8 @@ def publish_dates(df: DataFrame, root: str, name: str, dates: Iterable[date],
     published = read_published(df.sparkSession, root, name, df.schema).filter(F.col(PARTITION).isin(wanted))
     outdated = {r[0] for r in published.select(PARTITION).distinct().collect()} - present
     # Brought together by date first, so a date gets a few files of a good size, not one from every task.
-    (rows.hint("rebalance", F.col(PARTITION)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = rows if together else rows.hint("rebalance", F.col(PARTITION))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
     data_schema = StructType([f for f in df.schema.fields if f.name != PARTITION])
     empty = df.sparkSession.createDataFrame([], data_schema)
